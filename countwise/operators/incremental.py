@@ -1,21 +1,28 @@
 """A persistent merged-count table, kept current by upserting load batches.
 
-Layout under the table folder:
+The table is merge-on-read, the layout of log-structured tables:
 
-* ``versions/<n>-<id>/`` -- one Parquet snapshot of the totals per applied batch
+* ``deltas/<run>/part=<i>/`` -- per-key totals of one load batch
   (``key, count, first_loaded_at, last_loaded_at``);
-* ``applied/`` -- the commit log, one small Parquet file per applied batch
-  (``seq, batch, version``).
-
-A batch is first written as a new snapshot and then committed by appending its
-log row.  A restart reads the log, continues from the last committed snapshot
-and applies only later batches, so no batch is applied twice and a snapshot
-left half-written by a stop is simply never referenced.  Every snapshot is read
-back from storage, which also cuts the lineage between batches.
+* ``snapshots/<seq>-<id>/`` -- the full totals after commit ``seq``, written
+  every ``compact_every`` commits so reads never merge more than a few deltas;
+* ``log/<seq>.json`` -- the commit log, one small JSON file per applied
+  batch (``seq, batch, delta, snapshot``), created only if absent, so two
+  writers cannot both commit the same sequence number.
+
+Applying pending loads takes one pass over the input: valid records are
+pre-aggregated per (batch, key) and written as deltas in one job.  The batches
+are then committed one by one in load order by appending their log rows.  A
+batch counts as applied only once its log row exists, so a restart reads the
+log, skips the applied batches and applies each remaining one exactly once;
+deltas or snapshots left behind by a stop are never referenced.  The current
+totals are the last snapshot plus the later deltas, summed per key.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,79 +39,146 @@ TOTALS_SCHEMA = T.StructType(
         T.StructField("last_loaded_at", T.TimestampType()),
     ]
 )
-LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("seq", T.LongType()),
-        T.StructField("batch", T.TimestampType()),
-        T.StructField("version", T.StringType()),
-    ]
-)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hadoop_path = _fs(spark, path)
+    return bool(fs.exists(hadoop_path))
+
+
+def _create_file(spark: SparkSession, path: str, text: str) -> None:
+    """Create ``path`` with ``text``; fails if it already exists."""
+    fs, hadoop_path = _fs(spark, path)
+    stream = fs.create(hadoop_path, False)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()
+
+
+def _read_files(spark: SparkSession, folder: str) -> list[str]:
+    fs, hadoop_path = _fs(spark, folder)
+    if not fs.exists(hadoop_path):
+        return []
+    jvm = spark.sparkContext._jvm
+    texts = []
+    for status in fs.listStatus(hadoop_path):
+        name = status.getPath().getName()
+        if not name.endswith(".json"):
+            continue
+        stream = fs.open(status.getPath())
+        try:
+            texts.append(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+    return texts
+
+
+def _entry(seq: int, batch, delta: str | None, snapshot: str | None) -> T.Row:
+    return T.Row(seq=seq, batch=batch, delta=delta, snapshot=snapshot)
+
+
+def _batch_totals(records: DataFrame, *group: str) -> DataFrame:
+    return (
+        records.filter(F.col("valid"))
+        .groupBy(*group, "key")
+        .agg(
+            F.sum(F.col("count").cast("long")).alias("count"),
+            F.min("loaded_at").alias("first_loaded_at"),
+            F.max("loaded_at").alias("last_loaded_at"),
+        )
+    )
 
 
 class CountTotalsTable:
     """Totals per composite key, upserted one load batch at a time."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, compact_every: int = 8):
         self.spark = spark
         self.path = path.rstrip("/")
-
-    def _log(self) -> list:
-        try:
-            log = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.path}/applied")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
-        # One row per applied batch: a small commit log, not data.
-        return sorted(log.collect(), key=lambda r: r.seq)
+        self.compact_every = max(1, int(compact_every))
+        self._entries = self._read_log()
+
+    def _read_log(self) -> list:
+        entries = []
+        for text in _read_files(self.spark, f"{self.path}/log"):
+            data = json.loads(text)
+            batch = dt.datetime.fromisoformat(data["batch"]) if data["batch"] else None
+            if batch is not None and batch.tzinfo is not None:
+                batch = batch.astimezone().replace(tzinfo=None)
+            entries.append(_entry(data["seq"], batch, data["delta"], data["snapshot"]))
+        return sorted(entries, key=lambda r: r.seq)
 
     def applied_batches(self) -> list:
         """Load times of the batches already applied, in order."""
-        return [row.batch for row in self._log()]
+        return [row.batch for row in self._entries]
 
     def current(self) -> DataFrame:
         """The totals after the last committed batch (empty before the first)."""
-        log = self._log()
-        if not log:
+        if not self._entries:
             return self.spark.createDataFrame([], TOTALS_SCHEMA)
-        return self.spark.read.schema(TOTALS_SCHEMA).parquet(f"{self.path}/versions/{log[-1].version}")
-
-    def upsert(self, records: DataFrame, batch) -> str:
-        """Add one batch of parsed records (``valid, count, key, loaded_at``)."""
-        log = self._log()
-        if log and batch <= log[-1].batch:
-            raise ValueError(f"batch {batch} is not after the last applied batch {log[-1].batch}")
-        delta = (
-            records.filter(F.col("valid"))
-            .groupBy("key")
-            .agg(
-                F.sum(F.col("count").cast("long")).alias("d_count"),
-                F.min("loaded_at").alias("d_first"),
-                F.max("loaded_at").alias("d_last"),
-            )
-        )
-        merged = self.current().join(delta, "key", "full_outer").select(
-            "key",
-            (F.coalesce("count", F.lit(0)) + F.coalesce("d_count", F.lit(0))).alias("count"),
-            F.least("first_loaded_at", "d_first").alias("first_loaded_at"),
-            F.greatest("last_loaded_at", "d_last").alias("last_loaded_at"),
+        start, paths = 0, []
+        for i, row in enumerate(self._entries):
+            if row.snapshot:
+                start, paths = i + 1, [row.snapshot]
+        paths += [row.delta for row in self._entries[start:] if row.delta]
+        if not paths:
+            return self.spark.createDataFrame([], TOTALS_SCHEMA)
+        parts = self.spark.read.schema(TOTALS_SCHEMA).parquet(*paths)
+        if len(paths) == 1 and self._entries[start - 1 if start else 0].snapshot == paths[0]:
+            return parts
+        return parts.groupBy("key").agg(
+            F.sum("count").alias("count"),
+            F.min("first_loaded_at").alias("first_loaded_at"),
+            F.max("last_loaded_at").alias("last_loaded_at"),
         )
-        seq = len(log) + 1
-        version = f"{seq:06d}-{uuid.uuid4().hex[:8]}"
-        merged.write.parquet(f"{self.path}/versions/{version}")
-        entry = self.spark.createDataFrame([(seq, batch, version)], LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(f"{self.path}/applied")
-        return version
+
+    def _commit(self, batch, delta: str | None) -> None:
+        last = self._entries[-1].batch if self._entries else None
+        if last is not None and batch <= last:
+            raise ValueError(f"batch {batch} is not after the last applied batch {last}")
+        seq = len(self._entries) + 1
+        snapshot = None
+        if seq % self.compact_every == 0:
+            pending = self._entries + [_entry(seq, batch, delta, None)]
+            snapshot = f"{self.path}/snapshots/{seq:06d}-{uuid.uuid4().hex[:8]}"
+            saved, self._entries = self._entries, pending
+            try:
+                self.current().write.parquet(snapshot)
+            finally:
+                self._entries = saved
+        stamp = batch.astimezone(dt.timezone.utc).isoformat() if batch is not None else None
+        record = {"seq": seq, "batch": stamp, "delta": delta, "snapshot": snapshot}
+        _create_file(self.spark, f"{self.path}/log/{seq:020d}.json", json.dumps(record))
+        self._entries.append(_entry(seq, batch, delta, snapshot))
+
+    def upsert(self, records: DataFrame, batch) -> None:
+        """Apply one batch of parsed records (``valid, count, key, loaded_at``)."""
+        delta = f"{self.path}/deltas/{uuid.uuid4().hex[:12]}/part=0"
+        _batch_totals(records).write.parquet(delta)
+        self._commit(batch, delta)
 
     def apply_loads(self, lines: DataFrame, line_col: str = "line", batch_col: str = "loaded_at") -> DataFrame:
         """Upsert every load batch of ``lines`` not yet applied, in load order."""
         records = parse_count_records(lines, line_col).withColumnRenamed(batch_col, "loaded_at")
-        done = self.applied_batches()
-        last = done[-1] if done else None
-        pending = records.select("loaded_at").distinct()
-        if last is not None:
-            pending = pending.filter(F.col("loaded_at") > F.lit(last))
-        # The list of pending load times: one value per load batch.
-        for row in pending.orderBy("loaded_at").collect():
-            self.upsert(records.filter(F.col("loaded_at") == F.lit(row.loaded_at)), row.loaded_at)
+        applied = self.applied_batches()
+        if applied:
+            records = records.filter(F.col("loaded_at") > F.lit(applied[-1]))
+        # The pending load times: one value per load batch.
+        pending = [r.loaded_at for r in records.select("loaded_at").distinct().orderBy("loaded_at").collect()]
+        if not pending:
+            return self.current()
+        index = F.create_map(*[x for i, b in enumerate(pending) for x in (F.lit(b), F.lit(i))])
+        run = f"{self.path}/deltas/{uuid.uuid4().hex[:12]}"
+        staged = _batch_totals(records.withColumn("part", index[F.col("loaded_at")]), "part")
+        staged.write.partitionBy("part").parquet(run)
+        for i, batch in enumerate(pending):
+            delta = f"{run}/part={i}"
+            self._commit(batch, delta if _path_exists(self.spark, delta) else None)
         return self.current()
