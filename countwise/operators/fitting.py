@@ -13,7 +13,7 @@ aggregate over the cached input.
 
 from __future__ import annotations
 
-from collections.abc import Generator
+from collections.abc import Callable, Generator
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -68,26 +68,48 @@ def mean_loss(usable: DataFrame, point: Column, col: str = "v") -> DataFrame:
     )
 
 
-def numeric_gradient(usable: DataFrame, point: Column, step: float = 1e-4, col: str = "v") -> DataFrame:
+def numeric_gradient(
+    usable: DataFrame,
+    point: Column,
+    step: float = 1e-4,
+    col: str = "v",
+    loss: Callable[[Column], Column] | None = None,
+) -> DataFrame:
     """``dim, n, gradient`` by central differences of the mean loss.
 
-    For every coordinate ``j`` the loss is evaluated at ``point +- step e_j``
-    (loss values only), averaged per length in one pass, and differenced.
+    For every coordinate ``j`` the mean loss is evaluated at
+    ``point +- step * e_j`` (loss values only, no gradient formula), in one
+    pass for all ``2d`` points, and differenced.  ``loss`` maps a point column
+    to a per-row loss; by default it is the squared distance to ``col``, whose
+    value at a shifted point is the value at ``point`` plus the change of the
+    one coordinate term that moves, so the ``2d`` values cost O(d) per row.  A
+    custom ``loss`` is evaluated afresh at every shifted point, O(d^2) per row.
     """
     h = float(step)
+    p = F.col("__p")
+    if loss is None:
+        def term(x: Column, t: Column) -> Column:
+            return (x - t) * (x - t)
 
-    def shifted(sign: float) -> Column:
-        # Array over j of the loss at point + sign * h * e_j.
-        return F.transform(
-            F.col("__p"),
-            lambda _, j: squared_distance_value(
-                F.transform(F.col("__p"), lambda x, i: F.when(i == j, x + F.lit(sign * h)).otherwise(x)), col
-            ),
-        )
+        base = squared_distance_value(p, col)
+
+        def shifted(sign: float) -> Column:
+            moved = F.zip_with(
+                p, F.col(col), lambda x, t: term(x + F.lit(sign * h), t) - term(x, t)
+            )
+            return F.transform(moved, lambda change: F.col("__base") + change)
+
+        staged = usable.withColumn("__p", point).withColumn("__base", base)
+    else:
+        def shifted(sign: float) -> Column:
+            return F.transform(
+                p,
+                lambda _, j: loss(F.transform(p, lambda x, i: F.when(i == j, x + F.lit(sign * h)).otherwise(x))),
+            )
 
+        staged = usable.withColumn("__p", point)
     sums = (
-        usable.filter(F.col("dim") >= F.lit(1))
-        .withColumn("__p", point)
+        staged.filter(F.col("dim") >= F.lit(1))
         .groupBy("dim")
         .agg(
             F.count(F.lit(1)).alias("n"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from countwise.functions.text import split_fields as split_column
 from countwise.operators import counting, sketches
-from countwise.session import table_path
+from countwise.sources.tables import read_table
 
 TOP_WORDS_K = 100
 HEAVY_HITTER_SHARE = 0.001
@@ -19,7 +19,8 @@ HEAVY_HITTER_ERROR = 0.0001
 
 
 def corpus_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, "corpus_lines"))
+    """The corpus, spread over all cores when stored as too few row groups."""
+    return read_table(spark, tables_dir, "corpus_lines", spread_rows=True)
 
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:

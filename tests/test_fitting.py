@@ -97,3 +97,17 @@ def test_lbfgs_on_a_skewed_quadratic():
 @pytest.mark.parametrize("name", ["squared_distance_objective", "mean_loss", "mean_loss_and_gradient"])
 def test_plans_match_sql(spark, odd_dir, name):
     assert_same_rows(getattr(plans, name)(spark, odd_dir), getattr(plans, name.upper() + "_SQL"), odd_dir)
+
+
+def test_numeric_gradient_generic_loss_agrees(spark):
+    rows = [[1.0, 2.0, 3.0], [5.0, 4.0, 3.0], [0.5, -1.0, 2.0]]
+    usable = fitting.usable_vectors(_targets(spark, rows))
+    from countwise.functions.objectives import squared_distance_value
+
+    fast = fitting.numeric_gradient(usable, constant_point("v", 3.0)).first()
+    generic = fitting.numeric_gradient(
+        usable, constant_point("v", 3.0), loss=lambda p: squared_distance_value(p, "v")
+    ).first()
+    exact = 2 * (3.0 - np.array(rows).mean(axis=0))
+    assert np.allclose(fast.gradient, exact, atol=1e-7)
+    assert np.allclose(generic.gradient, exact, atol=1e-7)
