@@ -63,3 +63,38 @@ def tokens_per_line_stats(df: DataFrame, line_col: str = "line", by: str = "path
         F.avg(n).alias("mean_tokens"),
         F.var_samp(n).alias("var_tokens"),
     )
+
+
+def word_file_frequency(df: DataFrame, line_col: str = "line", by: str = "path") -> DataFrame:
+    """``word, files, count``: in how many distinct ``by`` values each word occurs, and how often.
+
+    Two aggregates: per (word, file) with a partial count in every task, then
+    per word, so a word found in every file costs one row per file and task.
+    """
+    per_file = (
+        df.select(by, F.explode(tokens(line_col)).alias("word"))
+        .groupBy("word", by)
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return per_file.groupBy("word").agg(F.count(F.lit(1)).alias("files"), F.sum("n").alias("count"))
+
+
+def top_words_per_group(df: DataFrame, k: int, line_col: str = "line", by: str = "path") -> DataFrame:
+    """``by, rank, word, count``: the ``k`` most frequent words of every group.
+
+    The rank filter becomes a per-group limit applied before the shuffle, so a
+    group holding a third of all rows still sends only ``k`` rows per task.
+    """
+    from pyspark.sql import Window
+
+    counts = (
+        df.select(by, F.explode(tokens(line_col)).alias("word"))
+        .groupBy(by, "word")
+        .agg(F.count(F.lit(1)).alias("count"))
+    )
+    best = Window.partitionBy(by).orderBy(F.col("count").desc(), F.col("word").asc())
+    return (
+        counts.withColumn("rank", F.row_number().over(best))
+        .filter(F.col("rank") <= F.lit(k))
+        .select(by, F.col("rank").cast("int").alias("rank"), "word", "count")
+    )

@@ -66,3 +66,21 @@ def top_keys(merged: DataFrame, k: int = 20) -> DataFrame:
     """
     ranked = top_k(merged, [F.col("count").desc(), F.col("key").asc()], k)
     return ranked.select(F.col("rank").cast("int").alias("rank"), "key", "count")
+
+
+def prefix_rollup(merged: DataFrame) -> DataFrame:
+    """``depth, prefix, count``: totals for every leading part of the composite keys.
+
+    Depth 0 is the grand total, depth 1 the totals per first field, and so
+    on down to the full keys.  It works on the merged totals (one row per
+    key), each of which contributes to its ``len(key) + 1`` prefixes.
+    """
+    prefixes = merged.select(
+        F.posexplode(F.transform(F.sequence(F.lit(0), F.size("key")), lambda n: F.slice("key", 1, n))).alias(
+            "depth", "prefix"
+        ),
+        "count",
+    )
+    return prefixes.groupBy(F.col("depth").cast("int").alias("depth"), "prefix").agg(
+        F.sum("count").alias("count")
+    )

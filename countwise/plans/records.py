@@ -37,6 +37,12 @@ def count_merge_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.apply_loads(count_lines(spark, tables_dir))
 
 
+def count_key_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merged totals for every key prefix: grand total, per channel, per channel and verb, ..."""
+    merged = records.merge_counts(records.parse_count_records(count_lines(spark, tables_dir)))
+    return records.prefix_rollup(merged)
+
+
 # DuckDB check: fields by the JVM split rule, then the validity test.
 _FIELDS_SQL = (
     "CASE WHEN line = '' THEN [''] WHEN rtrim(line, ',') = '' THEN []::VARCHAR[] "
@@ -69,3 +75,9 @@ SELECT f[2:] AS key, sum(TRY_CAST(f[1] AS INTEGER))::BIGINT AS count,
        min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
 FROM ({_PARSED_SQL}) WHERE valid GROUP BY f[2:]
 """
+
+COUNT_KEY_ROLLUP_SQL = f"""
+SELECT n::INTEGER AS depth, key[1:n] AS prefix, sum(count)::BIGINT AS count
+FROM (SELECT key, count, unnest(range(len(key) + 1)) AS n FROM ({COUNT_RECORD_MERGE_SQL}))
+GROUP BY n, key[1:n]
+"""

@@ -14,6 +14,7 @@ from countwise.operators import counting, sketches
 from countwise.sources.tables import read_table
 
 TOP_WORDS_K = 100
+TOP_WORDS_PER_FILE = 10
 HEAVY_HITTER_SHARE = 0.001
 HEAVY_HITTER_ERROR = 0.0001
 
@@ -71,6 +72,16 @@ def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def word_file_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per token: the number of files it occurs in and its total count."""
+    return counting.word_file_frequency(corpus_lines(spark, tables_dir))
+
+
+def top_words_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most frequent tokens of every file, ranked."""
+    return counting.top_words_per_group(corpus_lines(spark, tables_dir), TOP_WORDS_PER_FILE)
+
+
 # DuckDB expression for the token list of a line, for the SQL checks below.
 _TOKENS_SQL = (
     "CASE WHEN line IS NULL THEN NULL WHEN line = '' THEN [''] "
@@ -118,3 +129,17 @@ SELECT path,
 FROM (SELECT path, line, CASE WHEN line IS NULL THEN NULL ELSE len({_TOKENS_SQL}) END AS n FROM corpus_lines)
 GROUP BY path
 """
+
+WORD_FILE_FREQUENCY_SQL = f"""
+SELECT word, count(DISTINCT path)::BIGINT AS files, count(*)::BIGINT AS count
+FROM (SELECT path, unnest({_TOKENS_SQL}) AS word FROM corpus_lines)
+GROUP BY word
+"""
+
+TOP_WORDS_PER_FILE_SQL = f"""
+SELECT path, rank::INTEGER AS rank, word, count FROM (
+  SELECT path, word, count, row_number() OVER (PARTITION BY path ORDER BY count DESC, word ASC) AS rank
+  FROM (SELECT path, word, count(*)::BIGINT AS count
+        FROM (SELECT path, unnest({_TOKENS_SQL}) AS word FROM corpus_lines) GROUP BY path, word))
+WHERE rank <= {TOP_WORDS_PER_FILE}
+"""

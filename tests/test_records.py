@@ -44,7 +44,7 @@ def test_top_keys_order(spark):
     assert [(r.rank, r.key, r["count"]) for r in top] == [(1, ["a"], 10), (2, ["z"], 9), (3, ["a", "b"], 5)]
 
 
-@pytest.mark.parametrize("name", ["count_record_merge", "count_record_rejects", "count_merge_ranked"])
+@pytest.mark.parametrize("name", ["count_record_merge", "count_record_rejects", "count_merge_ranked", "count_key_rollup"])
 def test_plans_match_sql(spark, odd_dir, name):
     assert_same_rows(getattr(plans, name)(spark, odd_dir), getattr(plans, name.upper() + "_SQL"), odd_dir)
 
@@ -101,3 +101,13 @@ def test_incremental_restart_applies_each_batch_once(spark, sf_small):
     # Applying the same input again changes nothing.
     again = CountTotalsTable(spark, path).apply_loads(lines)
     assert again.exceptAll(result).count() == 0
+
+
+def test_prefix_rollup(spark):
+    df = _lines(spark, ["3,web,GET,/", "2,web,PUT", "5,api", "1"])
+    rolled = records.prefix_rollup(records.merge_counts(records.parse_count_records(df)))
+    got = {(r.depth, tuple(r.prefix)): r["count"] for r in rolled.collect()}
+    assert got == {
+        (0, ()): 11, (1, ("web",)): 5, (1, ("api",)): 5, (2, ("web", "GET")): 3,
+        (2, ("web", "PUT")): 2, (3, ("web", "GET", "/")): 3,
+    }

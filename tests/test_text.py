@@ -69,7 +69,7 @@ def test_all_null_path_has_zero_lines(spark):
 @pytest.mark.parametrize(
     "name",
     ["word_count", "ranked_word_count", "top_words", "split_fields", "line_tokens",
-     "word_frequency_spectrum", "tokens_per_line_stats"],
+     "word_frequency_spectrum", "tokens_per_line_stats", "word_file_frequency", "top_words_per_file"],
 )
 def test_plans_match_sql(spark, odd_dir, name):
     assert_same_rows(getattr(text, name)(spark, odd_dir), getattr(text, name.upper() + "_SQL"), odd_dir)
@@ -147,3 +147,13 @@ def test_read_lines_numbers_lines(spark):
     assert sorted(by_input[1]) == [(i + 1, f"line {i}") for i in range(500)]
     with pytest.raises(ValueError):
         read_lines(spark)
+
+
+def test_per_file_queries(spark):
+    df = spark.createDataFrame(
+        [("a", "x y x"), ("a", "z"), ("b", "x"), ("b", None)], "path string, line string"
+    )
+    freq = {r.word: (r.files, r["count"]) for r in counting.word_file_frequency(df).collect()}
+    assert freq == {"x": (2, 3), "y": (1, 1), "z": (1, 1)}
+    top = [(r.path, r.rank, r.word) for r in counting.top_words_per_group(df, 2).orderBy("path", "rank").collect()]
+    assert top == [("a", 1, "x"), ("a", 2, "y"), ("b", 1, "x")]
