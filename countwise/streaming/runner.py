@@ -101,6 +101,12 @@ def drain(stream: DataFrame, keys: Sequence[str], folder: str, columns: Sequence
 
 
 def preview(batch: DataFrame, batch_id: int, n: int = 10) -> None:
-    """Console preview of a batch: its id and first ``n`` rows (``foreachBatch`` form)."""
-    print(f"-------- batch {batch_id} --------")
-    batch.show(n, truncate=False)
+    """Console preview of a batch: its time, id and first ``n`` rows (``foreachBatch`` form)."""
+    import datetime as dt
+
+    stamp = dt.datetime.now(dt.timezone.utc).isoformat(timespec="milliseconds")
+    print("-" * 48)
+    print(f"Time: {stamp}  batch {batch_id}")
+    print("-" * 48)
+    for row in batch.take(n):
+        print("(" + ",".join(str(v) for v in row) + ")")
