@@ -70,11 +70,12 @@ def test_ieee_edge_cases(spark):
     ceil = one(df, vec.ceil("a"))
     assert math.isnan(ceil[0]) and ceil[1:3] == [1.0, -inf] and ceil[3] == 1.0
     assert ceil[4] == 0.0 and math.copysign(1, ceil[4]) == -1 and ceil[5] == 1e300
-    assert one(df, vec.maximum("a")) != one(df, vec.maximum("a"))  # NaN is the largest
+    assert math.isnan(one(df, vec.maximum("a")))
     assert one(df, vec.argmax("a")) == 0
     assert one(df, vec.maximum("b")) is None
     assert one(df, vec.total("b")) is None
-    assert one(df, vec.sort_values("b"))[-2:] == [nan, None] or math.isnan(one(df, vec.sort_values("b"))[-2])
+    ordered = one(df, vec.sort_values("b"))
+    assert ordered[:4] == [0.0, 0.0, 1.0, 1.0] and math.isnan(ordered[4]) and ordered[5] is None
 
 
 def test_empty_vectors(spark):
