@@ -89,6 +89,12 @@ def linspace_points(lo: Column, hi: Column, n: int) -> Column:
     return F.transform(F.sequence(F.lit(0), F.lit(n - 1)), point)
 
 
+def linspace(spark, lo: float, hi: float, n: int = 100) -> DataFrame:
+    """``i, x``: ``n`` even points from ``lo`` to ``hi``, both ends included."""
+    grid = spark.range(1).select(F.explode(linspace_points(F.lit(float(lo)), F.lit(float(hi)), n)).alias("p"))
+    return grid.select(F.col("p.i").alias("i"), F.col("p.x").alias("x"))
+
+
 def grouped_linspace(df: DataFrame, value_col: str, by: str, n: int = 100) -> DataFrame:
     """``by, i, x``: ``n`` even points over each group's finite value range."""
     ranges = value_ranges(df, value_col, by)

@@ -173,32 +173,81 @@ def lbfgs(
     return x, f, False, max_iter
 
 
+Loss = Callable[[Column], tuple[Column, Column]]
+
+
+def squared_distance_loss(col: str = "v") -> Loss:
+    """Per-row value and gradient of the squared distance to ``col``."""
+    return lambda p: (squared_distance_value(p, col), squared_distance_gradient(p, col))
+
+
+def minimize_by_group(
+    data: DataFrame,
+    group: str,
+    starts: dict,
+    loss: Loss,
+    max_iter: int = 100,
+    memory: int = 3,
+) -> dict:
+    """Minimise the mean per-row ``loss`` separately for every value of ``group``.
+
+    ``starts`` maps each group value (an int or string) to its start point.
+    ``loss`` maps a point column to per-row ``(value, gradient)`` columns.  One
+    L-BFGS run per group lives on the driver; every round, the pending trial
+    points of all groups go out as one literal map and come back as one
+    aggregate (mean value and mean gradient per group).  Returns
+    ``{group: (point, value, converged, iterations)}``.
+    """
+    runs = {g: lbfgs(np.asarray(x0, dtype=float), max_iter, memory) for g, x0 in starts.items()}
+    trials = {g: next(run) for g, run in runs.items()}
+    results: dict = {}
+    while trials:
+        items = []
+        for g, point in sorted(trials.items()):
+            items += [F.lit(g), F.array(*[F.lit(float(x)) for x in point]).cast("array<double>")]
+        points = F.create_map(*items)
+        value, gradient = loss(F.col("__p"))
+        evaluated = (
+            data.withColumn("__p", F.element_at(points, F.col(group)))
+            .filter(F.col("__p").isNotNull())
+            .groupBy(group)
+            .agg(F.avg(value).alias("value"), mean_vector(gradient).alias("gradient"))
+        )
+        # One row per group still being fitted.
+        values = {row[group]: (row.value, np.array(row.gradient)) for row in evaluated.collect()}
+        next_trials = {}
+        for g in trials:
+            try:
+                next_trials[g] = runs[g].send(values[g])
+            except StopIteration as done:
+                results[g] = done.value
+        trials = next_trials
+    return results
+
+
+def fit(df: DataFrame, loss: Loss, w0, max_iter: int = 100, memory: int = 3) -> tuple[np.ndarray, float, bool, int]:
+    """Minimise the mean of a per-row loss over the whole table from ``w0``."""
+    data = df.withColumn("__all", F.lit(0)).persist()
+    try:
+        return minimize_by_group(data, "__all", {0: w0}, loss, max_iter, memory)[0]
+    finally:
+        data.unpersist()
+
+
 def fit_centroids(usable: DataFrame, max_iter: int = 100, memory: int = 3, col: str = "v") -> DataFrame:
     """``dim, n, point, loss, iterations, converged`` for every vector length.
 
     Minimises the mean squared distance to the rows of each length, starting
-    from the origin.  Each round evaluates the current trial point of every
-    length in one aggregate; the input is cached for the passes.
+    from the origin, all lengths in the same passes over the cached input.
     """
     spark: SparkSession = usable.sparkSession
     data = usable.filter(F.col("dim") >= F.lit(1)).select("dim", col).persist()
     try:
         # One row per vector length: the lengths are a handful of small integers.
         dims = {row.dim: row.n for row in data.groupBy("dim").agg(F.count(F.lit(1)).alias("n")).collect()}
-        runs = {d: lbfgs(np.zeros(d), max_iter, memory) for d in dims}
-        trials = {d: next(run) for d, run in runs.items()}
-        results: dict[int, tuple] = {}
-        while trials:
-            evaluated = loss_and_gradient(data, F.element_at(_points_by_dim({d: list(p) for d, p in trials.items()}), F.col("dim")), col)
-            # One row per active length.
-            values = {row.dim: (row.value, np.array(row.gradient)) for row in evaluated.collect()}
-            next_trials = {}
-            for d, point in trials.items():
-                try:
-                    next_trials[d] = runs[d].send(values[d])
-                except StopIteration as done:
-                    results[d] = done.value
-            trials = next_trials
+        results = minimize_by_group(
+            data, "dim", {d: np.zeros(d) for d in dims}, squared_distance_loss(col), max_iter, memory
+        )
         rows = [
             (int(d), int(dims[d]), [float(x) for x in p], float(f), int(it), bool(ok))
             for d, (p, f, ok, it) in sorted(results.items())

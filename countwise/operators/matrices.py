@@ -26,6 +26,25 @@ from countwise.operators.binning import tile_means
 KEYS = ["matrix_id", "row_id"]
 
 
+def zero_matrix(spark, rows: int, cols: int, dtype: str = "int", matrix_id: int = 0) -> DataFrame:
+    """A ``rows`` x ``cols`` matrix of zeros in row form."""
+    zero = F.lit(0).cast(dtype)
+    return spark.range(rows).select(
+        F.lit(matrix_id).cast("long").alias("matrix_id"),
+        F.col("id").alias("row_id"),
+        F.array_repeat(zero, F.lit(cols)).alias("vals"),
+    )
+
+
+def from_columns(df: DataFrame, matrix_col: str, row_col: str, cols: list[str]) -> DataFrame:
+    """Row form from a table with one numeric column per matrix column."""
+    return df.select(
+        F.col(matrix_col).cast("long").alias("matrix_id"),
+        F.col(row_col).cast("long").alias("row_id"),
+        F.array(*[F.col(c).cast("double") for c in cols]).alias("vals"),
+    )
+
+
 def distinct_rows(rows: DataFrame) -> DataFrame:
     """Drop exact repeated rows."""
     return rows.select("matrix_id", "row_id", "vals").dropDuplicates()

@@ -43,8 +43,31 @@ def record_line(count: Column, key: Column) -> Column:
     return F.concat_ws(RECORD_SEPARATOR, F.concat(F.array(count.cast("string")), key))
 
 
-def merge_counts(records: DataFrame) -> DataFrame:
-    """``key, count, line``: total count per composite key over valid records."""
+def concat_inputs(*dfs: DataFrame) -> DataFrame:
+    """All rows of two or more inputs, duplicates kept (UNION ALL by column name)."""
+    if len(dfs) < 2:
+        raise ValueError("need at least two inputs")
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df)
+    return out
+
+
+def merge_counts(records: DataFrame, on_error: str = "skip") -> DataFrame:
+    """``key, count, line``: total count per composite key over valid records.
+
+    ``on_error='skip'`` leaves invalid lines out (see :func:`reject_records`
+    to keep them aside); ``on_error='fail'`` stops the job at the first one.
+    """
+    if on_error not in ("skip", "fail"):
+        raise ValueError("on_error must be 'skip' or 'fail'")
+    if on_error == "fail":
+        records = records.withColumn(
+            "valid",
+            F.when(F.col("valid"), F.lit(True)).otherwise(
+                F.raise_error(F.concat(F.lit("not a count record: "), F.coalesce(F.col("line"), F.lit("NULL"))))
+            ),
+        )
     merged = (
         records.filter(F.col("valid"))
         .groupBy("key")

@@ -110,3 +110,15 @@ def preview(batch: DataFrame, batch_id: int, n: int = 10) -> None:
     print("-" * 48)
     for row in batch.take(n):
         print("(" + ",".join(str(v) for v in row) + ")")
+
+
+def start_console_preview(stream: DataFrame, n: int = 10, every: str = "5 seconds", output_mode: str = "append") -> StreamingQuery:
+    """Print up to ``n`` rows of every micro-batch to the console."""
+    return (
+        stream.writeStream.outputMode(output_mode)
+        .format("console")
+        .option("numRows", int(n))
+        .option("truncate", False)
+        .trigger(processingTime=every)
+        .start()
+    )

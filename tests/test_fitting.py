@@ -111,3 +111,37 @@ def test_numeric_gradient_generic_loss_agrees(spark):
     exact = 2 * (3.0 - np.array(rows).mean(axis=0))
     assert np.allclose(fast.gradient, exact, atol=1e-7)
     assert np.allclose(generic.gradient, exact, atol=1e-7)
+
+
+def test_generic_fit_of_a_linear_model(spark):
+    # Least squares written as a per-row loss; the fit must reach the exact solution.
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(200, 2))
+    y = 1.5 + x @ np.array([2.0, -3.0]) + rng.normal(scale=0.1, size=200)
+    df = spark.createDataFrame([([float(a), float(b)], float(t)) for (a, b), t in zip(x, y)], "x array<double>, y double")
+
+    def loss(w):
+        pred = w[0] + w[1] * F.col("x")[0] + w[2] * F.col("x")[1]
+        r = pred - F.col("y")
+        return r * r, F.array(2 * r, 2 * r * F.col("x")[0], 2 * r * F.col("x")[1])
+
+    point, value, converged, _ = fitting.fit(df, loss, np.zeros(3))
+    design = np.column_stack([np.ones(200), x])
+    exact, *_ = np.linalg.lstsq(design, y, rcond=None)
+    assert converged and np.allclose(point, exact, atol=1e-6)
+
+
+def test_constructors_and_helpers(spark):
+    from countwise.operators import binning, matrices, records
+
+    z = matrices.zero_matrix(spark, 5, 5)
+    shape = matrices.shape(z).first()
+    assert (shape.rows, shape.max_cols, shape.valid) == (5, 5, True)
+    grid = [r.x for r in binning.linspace(spark, 0.0, 1.0).orderBy("i").collect()]
+    assert len(grid) == 100 and grid[0] == 0.0 and grid[-1] == 1.0 and grid[1] == 1 / 99
+    a = spark.createDataFrame([("f", 1, "3,x")], "file_name string, line_no long, line string")
+    b = spark.createDataFrame([("g", 1, "oops")], "file_name string, line_no long, line string")
+    both = records.parse_count_records(records.concat_inputs(a, b))
+    assert records.merge_counts(both).count() == 1
+    with pytest.raises(Exception, match="not a count record"):
+        records.merge_counts(both, on_error="fail").collect()
