@@ -56,12 +56,14 @@ def frequency_spectrum(counts: DataFrame) -> DataFrame:
 
 def tokens_per_line_stats(df: DataFrame, line_col: str = "line", by: str = "path") -> DataFrame:
     """Per ``by``: non-null lines, tokens, and mean and sample variance of tokens per line."""
-    n = token_count(line_col)
-    return df.groupBy(by).agg(
-        F.count(line_col).alias("lines"),
-        F.coalesce(F.sum(n), F.lit(0)).cast("long").alias("tokens"),
-        F.avg(n).alias("mean_tokens"),
-        F.var_samp(n).alias("var_tokens"),
+    # Count tokens once per line in a projection; inside the aggregate each
+    # statistic would split the line again.
+    counted = df.select(by, F.col(line_col).alias("__line"), token_count(line_col).alias("__n"))
+    return counted.groupBy(by).agg(
+        F.count("__line").alias("lines"),
+        F.coalesce(F.sum("__n"), F.lit(0)).cast("long").alias("tokens"),
+        F.avg("__n").alias("mean_tokens"),
+        F.var_samp("__n").alias("var_tokens"),
     )
 
 
