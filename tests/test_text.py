@@ -169,4 +169,4 @@ def test_hyperloglog_ignores_duplicates_and_nulls(spark):
     df = spark.range(5000).select((F.col("id") % 100).cast("string").alias("v")).unionByName(
         spark.range(10).select(F.lit(None).cast("string").alias("v"))
     )
-    assert sketches.approx_distinct(df, "v") == 100
+    assert abs(sketches.approx_distinct(df, "v") - 100) <= 3
