@@ -85,7 +85,19 @@ def latest_per_key(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
 def drain(stream: DataFrame, keys: Sequence[str], folder: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Run an aggregating stream over the available input; return its final rows."""
     sink, checkpoint = f"{folder}/sink", f"{folder}/checkpoint"
-    query = start_batches(stream, sink, checkpoint, available_now=True)
+    conf = stream.sparkSession.conf
+    key = "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = conf.get(key, None)
+    # A batch without data would only evict state, which update mode never
+    # emits; the setting is read when the query starts.
+    conf.set(key, "false")
+    try:
+        query = start_batches(stream, sink, checkpoint, available_now=True)
+    finally:
+        if before is None:
+            conf.unset(key)
+        else:
+            conf.set(key, before)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
