@@ -75,3 +75,11 @@ def uniform_vector_like(v: Column | str, seed: int, key: Column | str, name: str
     """As long as ``v``: element ``j`` is a uniform keyed by (key, j)."""
     key = _col(key)
     return F.transform(_col(v), lambda x, j: keyed_uniform(seed, name, key, j))
+
+
+def uniform_vector(key: Column | str, n: int | Column, seed: int, name: str = "uniform_vector") -> Column:
+    """``n`` uniforms; element ``j`` is keyed by (key, j).  Empty when ``n`` is 0."""
+    key = _col(key)
+    size = n if isinstance(n, Column) else F.lit(int(n))
+    slots = F.array_repeat(F.lit(0), size)
+    return F.transform(slots, lambda _, j: keyed_uniform(seed, name, key, j))

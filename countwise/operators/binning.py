@@ -27,13 +27,23 @@ def bin_index(x: Column, lo: Column, hi: Column, bins: int) -> Column:
     return F.when(hi == lo, F.lit(0)).otherwise(F.least(raw, F.lit(bins - 1))).cast("int")
 
 
-def histogram(df: DataFrame, value_col: str, bins: int) -> DataFrame:
-    """``bin, lo, hi, count`` over the finite values of one column."""
+def histogram(df: DataFrame, value_col: str, bins: int, bounds: tuple[float, float] | None = None) -> DataFrame:
+    """``bin, lo, hi, count`` over the finite values of one column.
+
+    The range is the data's own, or ``bounds`` = (lo, hi), in which case
+    values outside it are left out.
+    """
     if bins < 1:
         raise ValueError("bins must be at least 1")
     values = df.select(F.col(value_col).alias("x")).filter(finite(F.col("x")))
-    bounds = values.select(F.struct(F.min("x").alias("lo"), F.max("x").alias("hi"))).scalar()
-    lo, hi = bounds["lo"], bounds["hi"]
+    if bounds is not None:
+        if not bounds[0] <= bounds[1]:
+            raise ValueError("bounds must be (lo, hi) with lo <= hi")
+        lo, hi = F.lit(float(bounds[0])), F.lit(float(bounds[1]))
+        values = values.filter(F.col("x").between(lo, hi))
+    else:
+        edges = values.select(F.struct(F.min("x").alias("lo"), F.max("x").alias("hi"))).scalar()
+        lo, hi = edges["lo"], edges["hi"]
     counts = values.groupBy(bin_index(F.col("x"), lo, hi, bins).alias("bin")).agg(
         F.count(F.lit(1)).alias("count")
     )

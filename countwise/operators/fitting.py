@@ -45,26 +45,41 @@ def _points_by_dim(points: dict[int, list[float]]) -> Column:
     return F.create_map(*items)
 
 
-def loss_and_gradient(usable: DataFrame, point: Column, col: str = "v") -> DataFrame:
-    """``dim, n, value, gradient`` of the mean squared distance at ``point``."""
+Loss = Callable[[Column], tuple[Column, Column]]
+
+
+def squared_distance_loss(col: str = "v") -> Loss:
+    """Per-row value and gradient of the squared distance to ``col``."""
+    return lambda p: (squared_distance_value(p, col), squared_distance_gradient(p, col))
+
+
+def loss_and_gradient(
+    usable: DataFrame, point: Column, col: str = "v", loss: Loss | None = None
+) -> DataFrame:
+    """``dim, n, value, gradient``: mean loss and mean gradient at ``point`` per length.
+
+    ``loss`` maps a point column to per-row ``(value, gradient)``; the default
+    is the squared distance to ``col``.
+    """
+    loss = loss or squared_distance_loss(col)
+    value, gradient = loss(F.col("__p"))
     return (
         usable.filter(F.col("dim") >= F.lit(1))
         .withColumn("__p", point)
         .groupBy("dim")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.avg(squared_distance_value("__p", col)).alias("value"),
-            mean_vector(squared_distance_gradient("__p", col)).alias("gradient"),
-        )
+        .agg(F.count(F.lit(1)).alias("n"), F.avg(value).alias("value"), mean_vector(gradient).alias("gradient"))
     )
 
 
-def mean_loss(usable: DataFrame, point: Column, col: str = "v") -> DataFrame:
-    """``dim, n, value``: mean squared distance at ``point`` per vector length."""
+def mean_loss(usable: DataFrame, point: Column, col: str = "v", loss: Loss | None = None) -> DataFrame:
+    """``dim, n, value``: mean loss at ``point`` per vector length (gradient-free)."""
+    loss = loss or squared_distance_loss(col)
+    value, _ = loss(F.col("__p"))
     return (
         usable.filter(F.col("dim") >= F.lit(1))
+        .withColumn("__p", point)
         .groupBy("dim")
-        .agg(F.count(F.lit(1)).alias("n"), F.avg(squared_distance_value(point, col)).alias("value"))
+        .agg(F.count(F.lit(1)).alias("n"), F.avg(value).alias("value"))
     )
 
 
@@ -173,14 +188,6 @@ def lbfgs(
     return x, f, False, max_iter
 
 
-Loss = Callable[[Column], tuple[Column, Column]]
-
-
-def squared_distance_loss(col: str = "v") -> Loss:
-    """Per-row value and gradient of the squared distance to ``col``."""
-    return lambda p: (squared_distance_value(p, col), squared_distance_gradient(p, col))
-
-
 def minimize_by_group(
     data: DataFrame,
     group: str,

@@ -55,3 +55,20 @@ def read_socket_lines(spark: SparkSession, host: str = "localhost", port: int =
         F.lit(f"{host}:{port}").alias("source"),
         F.col("value").alias("line"),
     )
+
+
+def read_line_stream(spark: SparkSession, format: str = "parquet", **options) -> DataFrame:
+    """A line stream from any streaming source.
+
+    ``format='socket'`` takes ``host`` and ``port``; file formats take
+    ``path`` plus reader options (``pathGlobFilter``, ``maxFilesPerTrigger``,
+    ...) and use :data:`LINE_STREAM_SCHEMA` unless ``schema`` is given.
+    """
+    if format == "socket":
+        return read_socket_lines(spark, options.get("host", "localhost"), int(options.get("port", 9999)))
+    path = options.pop("path")
+    schema = options.pop("schema", LINE_STREAM_SCHEMA)
+    reader = spark.readStream.format(format).schema(schema)
+    for key, value in options.items():
+        reader = reader.option(key, value)
+    return reader.load(path)

@@ -162,3 +162,13 @@ def test_random_plans_meet_checks(spark, odd_dir):
     assert len(expo) == n and abs(sum(expo) / n - 2) <= 10 / math.sqrt(n)
     gauss = plans.gaussian_random_column(spark, odd_dir)
     assert gauss.count() == spark.read.parquet(f"{odd_dir}/vectors.parquet").count()
+
+
+def test_fixed_bounds_histogram_and_uniform_vector(spark):
+    df = spark.createDataFrame([(x,) for x in [-1.0, 0.0, 0.5, 1.0, 2.0]], "x double")
+    rows = binning.histogram(df, "x", 2, bounds=(0.0, 1.0)).orderBy("bin").collect()
+    assert [(r.lo, r.hi, r["count"]) for r in rows] == [(0.0, 0.5, 1), (0.5, 1.0, 2)]
+    ids = spark.range(3).select(F.col("id"), rnd.uniform_vector(F.col("id"), 4, 9).alias("u"))
+    got = {r.id: r.u for r in ids.collect()}
+    assert all(len(u) == 4 and all(0 < x < 1 for x in u) for u in got.values())
+    assert spark.range(1).select(rnd.uniform_vector(F.col("id"), 0, 9).alias("u")).first().u == []
