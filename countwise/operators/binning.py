@@ -113,9 +113,12 @@ def grouped_linspace(df: DataFrame, value_col: str, by: str, n: int = 100) -> Da
     )
 
 
-def series_table(grid: DataFrame, x_col: str, curves: dict[str, Column], curve_col: str = "curve", y_col: str = "y") -> DataFrame:
-    """Long form of several curves over one x axis: one row per point and curve."""
-    keep = [c for c in grid.columns]
+def series_table(grid: DataFrame, curves: dict[str, Column], curve_col: str = "curve", y_col: str = "y") -> DataFrame:
+    """Long form of several curves over the rows of ``grid``: one row per point and curve.
+
+    ``curves`` maps a curve name to an expression of the grid's columns.
+    """
+    keep = list(grid.columns)
     wide = grid.select(*keep, *[expr.alias(f"__curve_{name}") for name, expr in curves.items()])
     return wide.unpivot(
         keep, [f"__curve_{name}" for name in curves], curve_col, y_col

@@ -7,7 +7,6 @@ mean over all vectors of one length is the loss of that length.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from countwise.functions.objectives import constant_point, squared_distance
 from countwise.operators import fitting

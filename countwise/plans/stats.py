@@ -90,7 +90,7 @@ def linspace_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 def power_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     grid = binning.grouped_linspace(observations(spark, tables_dir), "x", "series", GRID_POINTS)
     curves = {"square": F.pow("x", F.lit(2.0)), "cube": F.pow("x", F.lit(3.0))}
-    return binning.series_table(grid, "x", curves).select("series", "i", "x", "curve", "y")
+    return binning.series_table(grid, curves).select("series", "i", "x", "curve", "y")
 
 
 def normal_sample_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ Tokens are the space-separated fields of a line (see
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from countwise.functions.text import split_fields as split_column
 from countwise.operators import counting, sketches

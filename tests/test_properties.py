@@ -4,7 +4,6 @@ from collections import Counter
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from countwise.functions.text import split_fields
 from countwise.operators import binning, counting, records

@@ -139,7 +139,7 @@ def test_linspace_and_series(spark):
     assert len(s) == 100 and s[0] == 0.0 and s[-1] == 1.0
     assert all(abs(x - i / 99) < 1e-15 for i, x in enumerate(s))
     assert {r.x for r in grid.filter("series = 't'").collect()} == {5.0}
-    curves = binning.series_table(grid.filter("series = 's'"), "x", {"square": F.pow("x", 2.0), "cube": F.pow("x", 3.0)})
+    curves = binning.series_table(grid.filter("series = 's'"), {"square": F.pow("x", 2.0), "cube": F.pow("x", 3.0)})
     rows = curves.collect()
     assert len(rows) == 200
     assert {r.curve for r in rows} == {"square", "cube"}
