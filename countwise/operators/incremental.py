@@ -6,9 +6,14 @@ The table is merge-on-read, the layout of log-structured tables:
   (``key, count, first_loaded_at, last_loaded_at``);
 * ``snapshots/<seq>-<id>/`` -- the full totals after commit ``seq``, written
   every ``compact_every`` commits so reads never merge more than a few deltas;
+* ``rejects/<run>/part=<i>/`` -- the lines of one load batch that are not
+  valid records, with their file name and line number;
 * ``log/<seq>.json`` -- the commit log, one small JSON file per applied
-  batch (``seq, batch, delta, snapshot``), created only if absent, so two
-  writers cannot both commit the same sequence number.
+  batch (``seq, batch, delta, rejects, snapshot``), created only if absent,
+  so two writers cannot both commit the same sequence number.
+
+A batch is identified by an orderable key: its load time, or, for a stream,
+its micro-batch id (one table uses one kind).
 
 Applying pending loads takes one pass over the input: valid records are
 pre-aggregated per (batch, key) and written as deltas in one job.  The batches
@@ -80,8 +85,25 @@ def _read_files(spark: SparkSession, folder: str) -> list[str]:
     return texts
 
 
-def _entry(seq: int, batch, delta: str | None, snapshot: str | None) -> T.Row:
-    return T.Row(seq=seq, batch=batch, delta=delta, snapshot=snapshot)
+def _entry(seq: int, batch, delta: str | None, snapshot: str | None, rejects: str | None = None) -> T.Row:
+    return T.Row(seq=seq, batch=batch, delta=delta, snapshot=snapshot, rejects=rejects)
+
+
+def _encode_batch(batch) -> dict:
+    if isinstance(batch, dt.datetime):
+        if batch.tzinfo is None:
+            batch = batch.astimezone()
+        return {"kind": "timestamp", "value": batch.astimezone(dt.timezone.utc).isoformat()}
+    return {"kind": "int", "value": int(batch)}
+
+
+def _decode_batch(data: dict):
+    if data["kind"] == "timestamp":
+        return dt.datetime.fromisoformat(data["value"]).astimezone().replace(tzinfo=None)
+    return int(data["value"])
+
+
+REJECT_COLUMNS = ("file_name", "line_no", "line", "loaded_at")
 
 
 def _batch_totals(records: DataFrame, *group: str) -> DataFrame:
@@ -109,10 +131,9 @@ class CountTotalsTable:
         entries = []
         for text in _read_files(self.spark, f"{self.path}/log"):
             data = json.loads(text)
-            batch = dt.datetime.fromisoformat(data["batch"]) if data["batch"] else None
-            if batch is not None and batch.tzinfo is not None:
-                batch = batch.astimezone().replace(tzinfo=None)
-            entries.append(_entry(data["seq"], batch, data["delta"], data["snapshot"]))
+            entries.append(
+                _entry(data["seq"], _decode_batch(data["batch"]), data["delta"], data["snapshot"], data.get("rejects"))
+            )
         return sorted(entries, key=lambda r: r.seq)
 
     def applied_batches(self) -> list:
@@ -139,7 +160,14 @@ class CountTotalsTable:
             F.max("last_loaded_at").alias("last_loaded_at"),
         )
 
-    def _commit(self, batch, delta: str | None) -> None:
+    def rejects(self) -> DataFrame:
+        """Every line of the applied batches that was not a valid record."""
+        paths = [row.rejects for row in self._entries if row.rejects]
+        if not paths:
+            return self.spark.createDataFrame([], "file_name string, line_no bigint, line string, loaded_at timestamp")
+        return self.spark.read.parquet(*paths)
+
+    def _commit(self, batch, delta: str | None, rejects: str | None = None) -> None:
         last = self._entries[-1].batch if self._entries else None
         if last is not None and batch <= last:
             raise ValueError(f"batch {batch} is not after the last applied batch {last}")
@@ -153,20 +181,47 @@ class CountTotalsTable:
                 self.current().write.parquet(snapshot)
             finally:
                 self._entries = saved
-        stamp = batch.astimezone(dt.timezone.utc).isoformat() if batch is not None else None
-        record = {"seq": seq, "batch": stamp, "delta": delta, "snapshot": snapshot}
+        record = {"seq": seq, "batch": _encode_batch(batch), "delta": delta, "rejects": rejects, "snapshot": snapshot}
         _create_file(self.spark, f"{self.path}/log/{seq:020d}.json", json.dumps(record))
-        self._entries.append(_entry(seq, batch, delta, snapshot))
+        self._entries.append(_entry(seq, batch, delta, snapshot, rejects))
+
+    def _stage(self, records: DataFrame, part: F.Column | None) -> tuple[str, str]:
+        """Write per-key deltas and rejects of the records, by ``part``; return both folders."""
+        run = uuid.uuid4().hex[:12]
+        deltas, rejects = f"{self.path}/deltas/{run}", f"{self.path}/rejects/{run}"
+        staged = records.withColumn("part", part if part is not None else F.lit(0))
+        _batch_totals(staged, "part").write.partitionBy("part").parquet(deltas)
+        keep = [c for c in REJECT_COLUMNS if c in records.columns]
+        staged.filter(~F.col("valid")).select(*keep, "part").write.partitionBy("part").parquet(rejects)
+        return deltas, rejects
+
+    def _existing(self, folder: str, i: int) -> str | None:
+        path = f"{folder}/part={i}"
+        return path if _path_exists(self.spark, path) else None
+
+    def apply_batch(self, lines: DataFrame, batch, line_col: str = "line") -> bool:
+        """Apply all of ``lines`` as one batch keyed ``batch``; skip it if already applied.
+
+        Returns whether the batch was applied.  Replaying a batch key that is
+        not after the last applied one does nothing, which makes a replayed
+        stream micro-batch harmless.
+        """
+        if self._entries and batch <= self._entries[-1].batch:
+            return False
+        deltas, rejects = self._stage(parse_count_records(lines, line_col), None)
+        self._commit(batch, self._existing(deltas, 0), self._existing(rejects, 0))
+        return True
 
     def upsert(self, records: DataFrame, batch) -> None:
         """Apply one batch of parsed records (``valid, count, key, loaded_at``)."""
-        delta = f"{self.path}/deltas/{uuid.uuid4().hex[:12]}/part=0"
-        _batch_totals(records).write.parquet(delta)
-        self._commit(batch, delta)
+        deltas, rejects = self._stage(records, None)
+        self._commit(batch, self._existing(deltas, 0), self._existing(rejects, 0))
 
     def apply_loads(self, lines: DataFrame, line_col: str = "line", batch_col: str = "loaded_at") -> DataFrame:
         """Upsert every load batch of ``lines`` not yet applied, in load order."""
-        records = parse_count_records(lines, line_col).withColumnRenamed(batch_col, "loaded_at")
+        records = parse_count_records(lines, line_col)
+        if batch_col != "loaded_at":
+            records = records.withColumnRenamed(batch_col, "loaded_at")
         applied = self.applied_batches()
         if applied:
             records = records.filter(F.col("loaded_at") > F.lit(applied[-1]))
@@ -175,10 +230,7 @@ class CountTotalsTable:
         if not pending:
             return self.current()
         index = F.create_map(*[x for i, b in enumerate(pending) for x in (F.lit(b), F.lit(i))])
-        run = f"{self.path}/deltas/{uuid.uuid4().hex[:12]}"
-        staged = _batch_totals(records.withColumn("part", index[F.col("loaded_at")]), "part")
-        staged.write.partitionBy("part").parquet(run)
+        deltas, rejects = self._stage(records, index[F.col("loaded_at")])
         for i, batch in enumerate(pending):
-            delta = f"{run}/part={i}"
-            self._commit(batch, delta if _path_exists(self.spark, delta) else None)
+            self._commit(batch, self._existing(deltas, i), self._existing(rejects, i))
         return self.current()

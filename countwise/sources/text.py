@@ -17,6 +17,32 @@ from pyspark.sql import functions as F
 USAGE_READ = "need at least one input path (file://..., hdfs://..., s3a://..., or a local path)"
 
 
+def with_split_positions(raw: DataFrame, value_col: str = "value") -> DataFrame:
+    """``path, __block, __seq, line`` (plus other columns) for a text scan.
+
+    Must be applied directly on the scan, before any shuffle, so that
+    ``__seq`` follows the order of lines within each input split.
+    """
+    return raw.select(
+        "*",
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("__block"),
+        F.monotonically_increasing_id().alias("__seq"),
+    ).withColumnRenamed(value_col, "line")
+
+
+def number_lines(positioned: DataFrame, keys: tuple[str, ...] = ("path",)) -> DataFrame:
+    """Replace split positions by ``line_no``, the 1-based line number within ``keys``."""
+    splits = positioned.groupBy(*keys, "__block").agg(
+        F.min("__seq").alias("__first"), F.count(F.lit(1)).alias("__n")
+    )
+    earlier = Window.partitionBy(*keys).orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("__before", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
+    numbered = positioned.join(splits, [*keys, "__block"])
+    line_no = F.col("__before") + F.col("__seq") - F.col("__first") + F.lit(1)
+    return numbered.withColumn("line_no", line_no).drop("__block", "__seq", "__first", "__n", "__before")
+
+
 def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
     """``input_no, path, line_no, line`` for every line of every listed path.
 
@@ -25,33 +51,12 @@ def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
     """
     if not paths:
         raise ValueError(USAGE_READ)
-    parts = []
-    for input_no, path in enumerate(paths):
-        raw = spark.read.text(path)
-        parts.append(
-            raw.select(
-                F.lit(input_no).alias("input_no"),
-                F.col("_metadata.file_path").alias("path"),
-                F.col("_metadata.file_block_start").alias("__block"),
-                F.monotonically_increasing_id().alias("__seq"),
-                F.col("value").alias("line"),
-            )
-        )
+    parts = [
+        with_split_positions(spark.read.text(path)).withColumn("input_no", F.lit(input_no))
+        for input_no, path in enumerate(paths)
+    ]
     lines = reduce(DataFrame.unionByName, parts)
-    splits = lines.groupBy("input_no", "path", "__block").agg(
-        F.min("__seq").alias("__first"), F.count(F.lit(1)).alias("__n")
-    )
-    earlier = Window.partitionBy("input_no", "path").orderBy("__block").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    splits = splits.withColumn("__before", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
-    numbered = lines.join(splits, ["input_no", "path", "__block"])
-    return numbered.select(
-        "input_no",
-        "path",
-        (F.col("__before") + F.col("__seq") - F.col("__first") + F.lit(1)).alias("line_no"),
-        "line",
-    )
+    return number_lines(lines, ("input_no", "path")).select("input_no", "path", "line_no", "line")
 
 
 def write_lines(df: DataFrame, column: str, path: str, mode: str = "errorifexists") -> None:

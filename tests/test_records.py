@@ -111,3 +111,38 @@ def test_prefix_rollup(spark):
         (0, ()): 11, (1, ("web",)): 5, (1, ("api",)): 5, (2, ("web", "GET")): 3,
         (2, ("web", "PUT")): 2, (3, ("web", "GET", "/")): 3,
     }
+
+
+def test_streaming_merge_with_restart(spark):
+    from countwise.streaming.merge import start_count_merge
+
+    folder = tempfile.mkdtemp(prefix="merge-stream-")
+    inbox, table_path, checkpoint = (os.path.join(folder, p) for p in ("in", "table", "ck"))
+    os.makedirs(inbox)
+
+    def land(name, lines, stamp):
+        path = os.path.join(inbox, name)
+        with open(path, "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+        os.utime(path, (stamp, stamp))
+
+    def run():
+        query = start_count_merge(spark, inbox, table_path, checkpoint, max_files_per_trigger=1, available_now=True)
+        query.awaitTermination()
+
+    land("one.csv", F2_FIRST + ["oops,x"], 1_700_000_000)
+    land("two.csv", F2_SECOND, 1_700_000_100)
+    run()
+    table = CountTotalsTable(spark, table_path)
+    assert table.applied_batches() == [0, 1]
+    assert {tuple(r.key): r["count"] for r in table.current().collect()} == F2_MERGED
+    rejects = [(os.path.basename(r.file_name), r.line_no, r.line) for r in table.rejects().collect()]
+    assert rejects == [("one.csv", 4, "oops,x")]
+    # A restart with a new file applies only that file.
+    land("three.csv", ["10,w"], 1_700_000_200)
+    run()
+    table = CountTotalsTable(spark, table_path)
+    assert table.applied_batches() == [0, 1, 2]
+    merged = {tuple(r.key): r["count"] for r in table.current().collect()}
+    assert merged[("w",)] == 14 and merged[("x", "y")] == 8
+    assert table.apply_batch(spark.createDataFrame([("f", 1, "5,w")], "file_name string, line_no long, line string"), 1) is False
