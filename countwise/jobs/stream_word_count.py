@@ -1,16 +1,17 @@
 """The streaming word count: per-batch counts and sliding-window counts.
 
     python -m countwise.jobs.stream_word_count (--socket HOST:PORT | --folder DIR [--glob PATTERN])
-        --output DIR --checkpoint DIR [--every "5 seconds"] [--windows]
+        --output DIR --checkpoint DIR [--every "5 seconds"] [--windows] [--once]
 
 Lines arrive from a socket (trials) or as Parquet files landing in a folder
 (at scale).  Every micro-batch, its word counts are printed (batch id and the
-first ten pairs) and written to ``OUTPUT/_batch=<id>``; counts reset every
+first ten pairs) and written to ``OUTPUT/batches/_batch=<id>``; counts reset every
 batch.  With ``--windows``, 30-second windows every 10 seconds of arrival time
 are also counted, bounded by a watermark, and each window is appended to
 ``OUTPUT/windows`` once it can no longer change.  Both queries checkpoint
 under CHECKPOINT, so a restart continues without losing or repeating a batch.
-The job blocks until stopped.
+The job blocks until stopped; with ``--once`` it processes the files that
+have landed (one micro-batch per file) and exits, for backfills.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from countwise.streaming.word_counts import window_word_counts
 
 USAGE = (
     "usage: stream_word_count (--socket HOST:PORT | --folder DIR [--glob PATTERN]) "
-    "--output DIR --checkpoint DIR [--every INTERVAL] [--windows]"
+    "--output DIR --checkpoint DIR [--every INTERVAL] [--windows] [--once]"
 )
 
 
@@ -46,8 +47,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--checkpoint")
     parser.add_argument("--every", default="5 seconds")
     parser.add_argument("--windows", action="store_true")
+    parser.add_argument("--once", action="store_true")
     args = parser.parse_args(argv)
-    if bool(args.socket) == bool(args.folder) or not args.output or not args.checkpoint:
+    if bool(args.socket) == bool(args.folder) or not args.output or not args.checkpoint or (args.once and args.socket):
         print(USAGE, file=sys.stderr)
         return 2
     from countwise.jobs.common import job_session
@@ -57,24 +59,25 @@ def main(argv: list[str] | None = None) -> int:
         host, port = args.socket.rsplit(":", 1)
         stream = read_socket_lines(spark, host, int(port))
     else:
-        stream = read_line_files(spark, args.folder, args.glob)
+        stream = read_line_files(spark, args.folder, args.glob, max_files_per_trigger=1 if args.once else None)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         counted_and_previewed(batch, batch_id).write.mode("overwrite").parquet(
-            f"{args.output}/{runner.BATCH_COLUMN}={batch_id}"
+            f"{args.output}/batches/{runner.BATCH_COLUMN}={batch_id}"
         )
 
-    per_batch = (
-        stream.writeStream.foreachBatch(write)
-        .option("checkpointLocation", f"{args.checkpoint}/batches")
-        .trigger(processingTime=args.every)
-        .start()
-    )
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", f"{args.checkpoint}/batches")
+    writer = writer.trigger(availableNow=True) if args.once else writer.trigger(processingTime=args.every)
+    per_batch = writer.start()
+    windows = None
     if args.windows:
-        runner.start_append(
-            window_word_counts(stream), f"{args.output}/windows", f"{args.checkpoint}/windows", args.every
+        windows = runner.start_append(
+            window_word_counts(stream), f"{args.output}/windows", f"{args.checkpoint}/windows", args.every,
+            available_now=args.once,
         )
     per_batch.awaitTermination()
+    if windows is not None:
+        windows.awaitTermination()
     return 0
 
 

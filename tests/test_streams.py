@@ -131,3 +131,39 @@ def assert_total_tokens(spark, tables_dir):
 
     lines = spark.read.parquet(f"{tables_dir}/line_stream.parquet")
     return word_count(lines).groupBy().sum("count").first()[0]
+
+
+def test_stream_word_count_job_once(spark, capsys):
+    from countwise.jobs import stream_word_count as job
+
+    folder = tempfile.mkdtemp(prefix="job-")
+    inbox, out, ck = (os.path.join(folder, p) for p in ("in", "out", "ck"))
+    land(inbox, F3 + [(3600, "sentinel")])
+    assert job.main(["--folder", inbox, "--output", out, "--checkpoint", ck, "--windows", "--once"]) == 0
+    batches = spark.read.parquet(os.path.join(out, "batches")).collect()
+    per_batch = {}
+    for r in batches:
+        per_batch.setdefault(r._batch, {})[r.word] = r["count"]
+    assert sorted(per_batch.values(), key=str) == sorted(
+        [{"a": 2, "b": 1}, {"b": 1, "c": 1}, {"a": 1}, {"c": 2}, {"sentinel": 1}], key=str
+    )
+    windows = spark.read.parquet(os.path.join(out, "windows")).collect()
+    assert as_table(windows, "window_start") == EXPECTED_WINDOWS
+    printed = capsys.readouterr().out
+    assert printed.count("Time:") == 5 and "(a,2)" in printed
+    assert job.main(["--output", out]) == 2
+
+
+def test_generic_stream_reader_and_console_preview(spark, capsys):
+    from countwise.sources.streams import read_line_stream
+
+    folder = tempfile.mkdtemp(prefix="generic-")
+    land(os.path.join(folder, "in"), F3)
+    stream = read_line_stream(spark, "parquet", path=os.path.join(folder, "in"), maxFilesPerTrigger=1)
+    query = (
+        stream.writeStream.format("console").option("numRows", 10)
+        .trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    assert query.lastProgress["numInputRows"] == 1
+    assert len(query.recentProgress) >= 4
