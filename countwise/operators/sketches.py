@@ -9,8 +9,8 @@
   HyperLogLog sketches", 2017), accurate over the whole range without
   empirical bias tables; standard error about ``1.04 / sqrt(2^p)``.
 * Heavy hitters: the Misra-Gries summary with ``k = ceil(1 / error)``
-  counters.  Each task summarises its own tokens in Arrow batches and emits at
-  most ``k`` counters; summing the per-task counters keeps every undercount
+  counters.  Each task splits its own lines into tokens in Arrow batches,
+  summarises them and emits at most ``k`` counters; summing the per-task counters keeps every undercount
   below ``tokens_in_task / (k + 1)``, so the total undercount stays below
   ``error * N`` (the merge rule of mergeable summaries, Agarwal et al. 2012).
 * Quantiles: Greenwald-Khanna style ``percentile_approx`` per group.
@@ -105,17 +105,40 @@ def approx_distinct_tokens(df: DataFrame, line_col: str = "line", p: int = 14) -
     return df.sparkSession.createDataFrame([(estimate,)], "distinct_words bigint")
 
 
+def _token_splitter():
+    # Built in a factory so that functions shipped to Python workers carry it
+    # by value and executors need only pyarrow, not this package.
+    def arrow_tokens(lines: pa.Array) -> pa.Array:
+        """The space-separated tokens of an Arrow string array, flattened.
+
+        The same rule as :func:`countwise.functions.text.tokens`: trailing
+        empty tokens dropped, the empty line one empty token, a spaces-only or
+        null line none.
+        """
+        trimmed = pc.utf8_rtrim(lines, characters=" ")
+        spaces_only = pc.and_(pc.not_equal(lines, ""), pc.equal(trimmed, ""))
+        keep = pc.and_(pc.is_valid(lines), pc.invert(pc.fill_null(spaces_only, False)))
+        return pc.list_flatten(pc.split_pattern(pc.filter(trimmed, keep), " "))
+
+    return arrow_tokens
+
+
+arrow_tokens = _token_splitter()
+
+
 def _misra_gries(k: int):
-    """Per-task Misra-Gries summary over Arrow batches of one string column."""
+    """Per-task Misra-Gries summary of the tokens of Arrow batches of lines."""
+
+    split = _token_splitter()
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = pa.array([], pa.string())
         counts = pa.array([], pa.int64())
         for batch in batches:
-            column = batch.column(0)
-            if len(column) == 0:
+            words = split(batch.column(0).cast(pa.string()))
+            if len(words) == 0:
                 continue
-            vc = pc.value_counts(column)
+            vc = pc.value_counts(words)
             table = pa.table(
                 {
                     "word": pa.concat_arrays([keys, vc.field("values").cast(pa.string())]),
@@ -146,8 +169,8 @@ def heavy_hitters(df: DataFrame, line_col: str = "line", share: float = 0.001, e
     if not 0 < error < share:
         raise ValueError("need 0 < error < share")
     k = math.ceil(1.0 / error)
-    words = df.select(F.explode(tokens(line_col)).alias("word"))
-    summaries = words.mapInArrow(_misra_gries(k), "word string, approx_count long")
+    # Whole lines go to the summaries, which split them with Arrow compute.
+    summaries = df.select(line_col).mapInArrow(_misra_gries(k), "word string, approx_count long")
     total = df.select(F.coalesce(F.sum(token_count(line_col)), F.lit(0))).scalar()
     merged = summaries.groupBy("word").agg(F.sum("approx_count").alias("approx_count"))
     return merged.filter(F.col("approx_count") >= F.lit(share - error) * total)

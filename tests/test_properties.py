@@ -72,3 +72,14 @@ def test_histogram_counts_every_finite_value(spark, values, bins):
     if finite:
         assert sum(r["count"] for r in rows) == len(finite)
         assert rows and min(r.lo for r in rows) == min(finite)
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), st.text(alphabet=" ab\t,　\r", max_size=10)), min_size=1, max_size=60))
+def test_arrow_tokens_match_jvm_rule(spark, batch):
+    import pyarrow as pa
+
+    from countwise.operators.sketches import arrow_tokens
+
+    got = arrow_tokens(pa.array(batch, pa.string())).to_pylist()
+    assert got == [t for s in batch if s is not None for t in jvm_split(s, " ")]
