@@ -10,6 +10,7 @@ from countwise.operators.incremental import CountTotalsTable
 from countwise.plans import records as plans
 from tests.compare import assert_same_rows
 
+# Count-record lines made up for the tests, including deliberately malformed ones.
 F2_FIRST = ["3,x,y", "2,x,z", "5,w"]
 F2_SECOND = ["4,x,y", "-1,w", "1,x,y,,", "6,x,,y", "7"]
 F2_MERGED = {("x", "y"): 8, ("x", "z"): 2, ("w",): 4, ("x", "", "y"): 6, (): 7}

@@ -12,6 +12,7 @@ from countwise.streaming import runner
 from countwise.streaming import word_counts as wc
 from tests.compare import assert_same_rows
 
+# Stream lines and arrival times made up for the tests.
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 F3 = [(1, "a b a"), (6, "b c"), (12, "a"), (31, "c c")]
 SCHEMA = pa.schema(

@@ -10,7 +10,8 @@ from countwise.plans import text
 from countwise.sources.text import read_lines
 from tests.compare import assert_same_rows
 
-# Lines covering the split rule: inner and leading empties kept, trailing dropped.
+# Lines made up for the tests, covering the split rule: inner and leading
+# empties kept, trailing dropped.
 F1_LINES = ["a b a", "a  b", " a", "b c  ", "", "  ", "A a,", "a\tb"]
 F1_TOKENS = [["a", "b", "a"], ["a", "", "b"], ["", "a"], ["b", "c"], [""], [], ["A", "a,"], ["a\tb"]]
 F1_RANKED = [("a", 4), ("", 3), ("b", 3), ("A", 1), ("a\tb", 1), ("a,", 1), ("c", 1)]
