@@ -1,14 +1,16 @@
 """The streaming word count: per-batch counts and sliding-window counts.
 
     python -m countwise.jobs.stream_word_count (--socket HOST:PORT | --folder DIR [--glob PATTERN])
-        --output DIR --checkpoint DIR [--every "5 seconds"] [--windows] [--once]
+        --output DIR --checkpoint DIR [--every "5 seconds"] [--windows] [--arrival-batches] [--once]
 
 Lines arrive from a socket (trials) or as Parquet files landing in a folder
 (at scale).  Every micro-batch, its word counts are printed (batch id and the
 first ten pairs) and written to ``OUTPUT/batches/_batch=<id>``; counts reset every
 batch.  With ``--windows``, 30-second windows every 10 seconds of arrival time
 are also counted, bounded by a watermark, and each window is appended to
-``OUTPUT/windows`` once it can no longer change.  Both queries checkpoint
+``OUTPUT/windows`` once it can no longer change.  With ``--arrival-batches``,
+counts per 5-second interval of arrival time (the replayable form of the
+per-batch counts) are appended to ``OUTPUT/arrival_batches`` the same way.  Both queries checkpoint
 under CHECKPOINT, so a restart continues without losing or repeating a batch.
 The job blocks until stopped; with ``--once`` it processes the files that
 have landed (one micro-batch per file) and exits, for backfills.
@@ -24,11 +26,11 @@ from pyspark.sql import DataFrame
 from countwise.operators.counting import word_count
 from countwise.sources.streams import read_line_files, read_socket_lines
 from countwise.streaming import runner
-from countwise.streaming.word_counts import window_word_counts
+from countwise.streaming.word_counts import batch_word_counts, window_word_counts
 
 USAGE = (
     "usage: stream_word_count (--socket HOST:PORT | --folder DIR [--glob PATTERN]) "
-    "--output DIR --checkpoint DIR [--every INTERVAL] [--windows] [--once]"
+    "--output DIR --checkpoint DIR [--every INTERVAL] [--windows] [--arrival-batches] [--once]"
 )
 
 
@@ -47,6 +49,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--checkpoint")
     parser.add_argument("--every", default="5 seconds")
     parser.add_argument("--windows", action="store_true")
+    parser.add_argument("--arrival-batches", action="store_true")
     parser.add_argument("--once", action="store_true")
     args = parser.parse_args(argv)
     if bool(args.socket) == bool(args.folder) or not args.output or not args.checkpoint or (args.once and args.socket):
@@ -69,15 +72,24 @@ def main(argv: list[str] | None = None) -> int:
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", f"{args.checkpoint}/batches")
     writer = writer.trigger(availableNow=True) if args.once else writer.trigger(processingTime=args.every)
     per_batch = writer.start()
-    windows = None
+    extra = []
     if args.windows:
-        windows = runner.start_append(
-            window_word_counts(stream), f"{args.output}/windows", f"{args.checkpoint}/windows", args.every,
-            available_now=args.once,
+        extra.append(
+            runner.start_append(
+                window_word_counts(stream), f"{args.output}/windows", f"{args.checkpoint}/windows", args.every,
+                available_now=args.once,
+            )
+        )
+    if args.arrival_batches:
+        extra.append(
+            runner.start_append(
+                batch_word_counts(stream), f"{args.output}/arrival_batches", f"{args.checkpoint}/arrival_batches",
+                args.every, available_now=args.once,
+            )
         )
     per_batch.awaitTermination()
-    if windows is not None:
-        windows.awaitTermination()
+    for query in extra:
+        query.awaitTermination()
     return 0
 
 

@@ -140,7 +140,7 @@ def test_stream_word_count_job_once(spark, capsys):
     folder = tempfile.mkdtemp(prefix="job-")
     inbox, out, ck = (os.path.join(folder, p) for p in ("in", "out", "ck"))
     land(inbox, F3 + [(3600, "sentinel")])
-    assert job.main(["--folder", inbox, "--output", out, "--checkpoint", ck, "--windows", "--once"]) == 0
+    assert job.main(["--folder", inbox, "--output", out, "--checkpoint", ck, "--windows", "--arrival-batches", "--once"]) == 0
     batches = spark.read.parquet(os.path.join(out, "batches")).collect()
     per_batch = {}
     for r in batches:
@@ -150,6 +150,8 @@ def test_stream_word_count_job_once(spark, capsys):
     )
     windows = spark.read.parquet(os.path.join(out, "windows")).collect()
     assert as_table(windows, "window_start") == EXPECTED_WINDOWS
+    arrival = spark.read.parquet(os.path.join(out, "arrival_batches")).collect()
+    assert as_table(arrival, "batch_start") == {0: {"a": 2, "b": 1}, 5: {"b": 1, "c": 1}, 10: {"a": 1}, 30: {"c": 2}}
     printed = capsys.readouterr().out
     assert printed.count("Time:") == 5 and "(a,2)" in printed
     assert job.main(["--output", out]) == 2
