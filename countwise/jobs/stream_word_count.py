@@ -21,9 +21,6 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.sql import DataFrame
-
-from countwise.operators.counting import word_count
 from countwise.sources.streams import read_line_files, read_socket_lines
 from countwise.streaming import runner
 from countwise.streaming.word_counts import batch_word_counts, window_word_counts
@@ -34,12 +31,6 @@ USAGE = (
 )
 
 
-def counted_and_previewed(batch: DataFrame, batch_id: int) -> DataFrame:
-    counts = word_count(batch)
-    runner.preview(counts, batch_id, 10)
-    return counts
-
-
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="stream_word_count", usage=USAGE)
     parser.add_argument("--socket")
@@ -64,14 +55,9 @@ def main(argv: list[str] | None = None) -> int:
     else:
         stream = read_line_files(spark, args.folder, args.glob, max_files_per_trigger=1 if args.once else None)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        counted_and_previewed(batch, batch_id).write.mode("overwrite").parquet(
-            f"{args.output}/batches/{runner.BATCH_COLUMN}={batch_id}"
-        )
-
-    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", f"{args.checkpoint}/batches")
-    writer = writer.trigger(availableNow=True) if args.once else writer.trigger(processingTime=args.every)
-    per_batch = writer.start()
+    per_batch = runner.start_micro_batch_word_counts(
+        stream, f"{args.output}/batches", f"{args.checkpoint}/batches", args.every, 10, available_now=args.once
+    )
     extra = []
     if args.windows:
         extra.append(

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from countwise.operators.counting import word_count
 from countwise.session import run_folder
 from countwise.sources.streams import read_line_files
 from countwise.streaming import runner
@@ -97,9 +96,8 @@ def socket_word_count_live(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     folder = run_folder(spark, "stream-live-word-count")
     stream = line_stream(spark, tables_dir, max_files_per_trigger=1)
-    query = runner.start_batches(
-        stream, f"{folder}/sink", f"{folder}/checkpoint", transform=word_count, output_mode="append",
-        available_now=True,
+    query = runner.start_micro_batch_word_counts(
+        stream, f"{folder}/sink", f"{folder}/checkpoint", preview_rows=None, available_now=True
     )
     query.awaitTermination()
     changes = spark.read.parquet(f"{folder}/sink")

@@ -134,3 +134,34 @@ def start_console_preview(stream: DataFrame, n: int = 10, every: str = "5 second
         .trigger(processingTime=every)
         .start()
     )
+
+
+def start_micro_batch_word_counts(
+    stream: DataFrame,
+    sink: str,
+    checkpoint: str,
+    every: str | None = "5 seconds",
+    preview_rows: int | None = 10,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Word counts within each micro-batch (reset every batch), written per batch id.
+
+    Every ``every`` a micro-batch is cut from whatever arrived; its counts are
+    previewed on the console (time, batch id, first ``preview_rows`` pairs)
+    and written to ``sink/_batch=<id>``, overwriting a replayed batch, so the
+    checkpointed query neither loses nor repeats a batch.
+    """
+    from countwise.operators.counting import word_count
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counts = word_count(batch)
+        if preview_rows:
+            preview(counts, batch_id, preview_rows)
+        counts.write.mode("overwrite").parquet(f"{sink}/{BATCH_COLUMN}={batch_id}")
+
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif every:
+        writer = writer.trigger(processingTime=every)
+    return writer.start()
