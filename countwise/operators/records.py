@@ -107,3 +107,17 @@ def prefix_rollup(merged: DataFrame) -> DataFrame:
     return prefixes.groupBy(F.col("depth").cast("int").alias("depth"), "prefix").agg(
         F.sum("count").alias("count")
     )
+
+
+def file_audit(records: DataFrame, by: str = "file_name") -> DataFrame:
+    """``file_name, lines, valid, rejected, total``: how each input file fared in the merge.
+
+    One partial-then-final aggregate per file; ``total`` is the sum of the
+    counts of its valid records.
+    """
+    return records.groupBy(by).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(F.col("valid"), F.lit(1))).alias("valid"),
+        F.count(F.when(~F.col("valid"), F.lit(1))).alias("rejected"),
+        F.coalesce(F.sum(F.col("count").cast("long")), F.lit(0)).alias("total"),
+    )

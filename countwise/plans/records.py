@@ -37,6 +37,11 @@ def count_merge_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.apply_loads(count_lines(spark, tables_dir))
 
 
+def count_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per input file: lines read, valid records, rejected lines and the total of its counts."""
+    return records.file_audit(records.parse_count_records(count_lines(spark, tables_dir)))
+
+
 def count_key_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merged totals for every key prefix: grand total, per channel, per channel and verb, ..."""
     merged = records.merge_counts(records.parse_count_records(count_lines(spark, tables_dir)))
@@ -81,3 +86,10 @@ SELECT n::INTEGER AS depth, key[1:n] AS prefix, sum(count)::BIGINT AS count
 FROM (SELECT key, count, unnest(range(len(key) + 1)) AS n FROM ({COUNT_RECORD_MERGE_SQL}))
 GROUP BY n, key[1:n]
 """
+
+COUNT_FILE_AUDIT_SQL = f"""
+SELECT file_name, count(*)::BIGINT AS lines, count(*) FILTER (WHERE valid)::BIGINT AS valid,
+       count(*) FILTER (WHERE NOT valid)::BIGINT AS rejected,
+       coalesce(sum(CASE WHEN valid THEN TRY_CAST(f[1] AS INTEGER) END), 0)::BIGINT AS total
+FROM ({_PARSED_SQL}) GROUP BY file_name
+"""

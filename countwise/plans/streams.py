@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from countwise.plans.text import TOKENS_SQL
 from countwise.session import run_folder
 from countwise.sources.streams import read_line_files
 from countwise.streaming import runner
@@ -105,11 +106,6 @@ def socket_word_count_live(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # DuckDB checks.
-_TOKENS_SQL = (
-    "CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[] "
-    "ELSE string_split(rtrim(line, ' '), ' ') END"
-)
-
 
 def _bucket(expr: str, seconds: int) -> str:
     return f"make_timestamp((floor(epoch_us({expr}) / {seconds * 1_000_000})::BIGINT * {seconds * 1_000_000}))"
@@ -117,7 +113,7 @@ def _bucket(expr: str, seconds: int) -> str:
 
 STREAM_BATCH_WORD_COUNT_SQL = f"""
 SELECT b AS batch_start, b + INTERVAL 5 SECOND AS batch_end, word, count(*)::BIGINT AS count
-FROM (SELECT {_bucket('received_at', 5)} AS b, unnest({_TOKENS_SQL}) AS word FROM line_stream)
+FROM (SELECT {_bucket('received_at', 5)} AS b, unnest({TOKENS_SQL}) AS word FROM line_stream)
 GROUP BY b, word
 """
 
@@ -129,7 +125,7 @@ FROM (SELECT {bucket} - to_seconds(10 * k) AS s, word
 GROUP BY s, word
 """
 
-STREAM_WINDOW_WORD_COUNT_SQL = _WINDOWED.format(bucket=_bucket("t", 10), time="received_at", tokens=_TOKENS_SQL)
+STREAM_WINDOW_WORD_COUNT_SQL = _WINDOWED.format(bucket=_bucket("t", 10), time="received_at", tokens=TOKENS_SQL)
 
 STREAM_WINDOW_TOP_WORDS_SQL = f"""
 SELECT window_start, window_end, rank::INTEGER AS rank, word, count FROM (

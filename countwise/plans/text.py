@@ -81,8 +81,8 @@ def top_words_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counting.top_words_per_group(corpus_lines(spark, tables_dir), TOP_WORDS_PER_FILE)
 
 
-# DuckDB expression for the token list of a line, for the SQL checks below.
-_TOKENS_SQL = (
+# DuckDB expression for the token list of a line, for the SQL checks.
+TOKENS_SQL = (
     "CASE WHEN line IS NULL THEN NULL WHEN line = '' THEN [''] "
     "WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[] "
     "ELSE string_split(rtrim(line, ' '), ' ') END"
@@ -90,7 +90,7 @@ _TOKENS_SQL = (
 
 WORD_COUNT_SQL = f"""
 SELECT word, count(*)::BIGINT AS count
-FROM (SELECT unnest({_TOKENS_SQL}) AS word FROM corpus_lines)
+FROM (SELECT unnest({TOKENS_SQL}) AS word FROM corpus_lines)
 GROUP BY word
 """
 
@@ -104,13 +104,13 @@ SELECT rank, word, count FROM ({RANKED_WORD_COUNT_SQL}) WHERE rank <= {TOP_WORDS
 """
 
 SPLIT_FIELDS_SQL = f"""
-SELECT path, line_no, {_TOKENS_SQL.replace("line IS NULL THEN NULL", "line IS NULL THEN NULL::VARCHAR[]")} AS fields
+SELECT path, line_no, {TOKENS_SQL.replace("line IS NULL THEN NULL", "line IS NULL THEN NULL::VARCHAR[]")} AS fields
 FROM corpus_lines
 """
 
 LINE_TOKENS_SQL = f"""
 SELECT path, line_no, (pos - 1)::INTEGER AS pos, toks[pos] AS token
-FROM (SELECT path, line_no, {_TOKENS_SQL} AS toks FROM corpus_lines) t,
+FROM (SELECT path, line_no, {TOKENS_SQL} AS toks FROM corpus_lines) t,
      generate_series(1, len(toks)) AS g(pos)
 WHERE toks IS NOT NULL AND len(toks) > 0
 """
@@ -125,13 +125,13 @@ SELECT path,
        coalesce(sum(n), 0)::BIGINT AS tokens,
        avg(n) AS mean_tokens,
        var_samp(n) AS var_tokens
-FROM (SELECT path, line, CASE WHEN line IS NULL THEN NULL ELSE len({_TOKENS_SQL}) END AS n FROM corpus_lines)
+FROM (SELECT path, line, CASE WHEN line IS NULL THEN NULL ELSE len({TOKENS_SQL}) END AS n FROM corpus_lines)
 GROUP BY path
 """
 
 WORD_FILE_FREQUENCY_SQL = f"""
 SELECT word, count(DISTINCT path)::BIGINT AS files, count(*)::BIGINT AS count
-FROM (SELECT path, unnest({_TOKENS_SQL}) AS word FROM corpus_lines)
+FROM (SELECT path, unnest({TOKENS_SQL}) AS word FROM corpus_lines)
 GROUP BY word
 """
 
@@ -139,6 +139,6 @@ TOP_WORDS_PER_FILE_SQL = f"""
 SELECT path, rank::INTEGER AS rank, word, count FROM (
   SELECT path, word, count, row_number() OVER (PARTITION BY path ORDER BY count DESC, word ASC) AS rank
   FROM (SELECT path, word, count(*)::BIGINT AS count
-        FROM (SELECT path, unnest({_TOKENS_SQL}) AS word FROM corpus_lines) GROUP BY path, word))
+        FROM (SELECT path, unnest({TOKENS_SQL}) AS word FROM corpus_lines) GROUP BY path, word))
 WHERE rank <= {TOP_WORDS_PER_FILE}
 """

@@ -45,7 +45,7 @@ def test_top_keys_order(spark):
     assert [(r.rank, r.key, r["count"]) for r in top] == [(1, ["a"], 10), (2, ["z"], 9), (3, ["a", "b"], 5)]
 
 
-@pytest.mark.parametrize("name", ["count_record_merge", "count_record_rejects", "count_merge_ranked", "count_key_rollup"])
+@pytest.mark.parametrize("name", ["count_record_merge", "count_record_rejects", "count_merge_ranked", "count_key_rollup", "count_file_audit"])
 def test_plans_match_sql(spark, odd_dir, name):
     assert_same_rows(getattr(plans, name)(spark, odd_dir), getattr(plans, name.upper() + "_SQL"), odd_dir)
 
