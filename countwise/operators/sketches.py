@@ -1,13 +1,7 @@
 """One-pass, bounded-memory summaries of token streams and value columns.
 
-* Distinct values: HyperLogLog built from DataFrame operations.  A 64-bit
-  hash picks a register (its top ``p`` bits) and a rank (trailing zeros of
-  the other bits, plus one); ``groupBy(register).max(rank)`` aggregates
-  partially, so each task holds at most ``2^p`` rows.  The histogram of
-  register values (at most ``66 - p`` numbers) gives the estimate by Ertl's
-  improved estimator (O. Ertl, "New cardinality estimation algorithms for
-  HyperLogLog sketches", 2017), accurate over the whole range without
-  empirical bias tables; standard error about ``1.04 / sqrt(2^p)``.
+* Distinct tokens: HyperLogLog++ (``approx_count_distinct``); each task keeps
+  one packed register array, so the shuffle carries one small buffer per task.
 * Heavy hitters: the Misra-Gries summary with ``k = ceil(1 / error)``
   counters.  Each task splits its own lines into tokens in Arrow batches,
   summarises them and emits at most ``k`` counters; summing the per-task counters keeps every undercount
@@ -29,80 +23,15 @@ from pyspark.sql import functions as F
 from countwise.functions.text import token_count, tokens
 
 
-def hll_registers(df: DataFrame, col: str, p: int = 14) -> DataFrame:
-    """``register, rank``: the HyperLogLog register array of a column (nulls skipped)."""
-    if not 4 <= p <= 18:
-        raise ValueError("p must be between 4 and 18")
-    q = 64 - p
-    h = F.xxhash64(F.col(col))
-    low = h.bitwiseAND(F.lit((1 << q) - 1))
-    lowest_bit = low.bitwiseAND(-low)
-    rank = F.when(low == F.lit(0), F.lit(q + 1)).otherwise(F.bit_count(lowest_bit - F.lit(1)) + F.lit(1))
-    hashed = df.filter(F.col(col).isNotNull()).select(
-        F.shiftrightunsigned(h, q).cast("int").alias("register"), rank.cast("int").alias("rank")
-    )
-    return hashed.groupBy("register").agg(F.max("rank").alias("rank"))
-
-
-def _sigma(x: float) -> float:
-    if x == 1.0:
-        return math.inf
-    y, z = 1.0, x
-    while True:
-        x = x * x
-        z_old = z
-        z += x * y
-        y += y
-        if z == z_old:
-            return z
-
-
-def _tau(x: float) -> float:
-    if x in (0.0, 1.0):
-        return 0.0
-    y, z = 1.0, 1.0 - x
-    while True:
-        x = math.sqrt(x)
-        z_old = z
-        y *= 0.5
-        z -= (1.0 - x) ** 2 * y
-        if z == z_old:
-            return z / 3.0
-
-
-def hll_estimate(rank_counts: dict[int, int], p: int) -> float:
-    """Cardinality from ``{register value: number of registers}`` (Ertl 2017)."""
-    m, q = 1 << p, 64 - p
-    counts = [0] * (q + 2)
-    for value, n in rank_counts.items():
-        counts[value] += n
-    counts[0] = m - sum(counts[1:])
-    if counts[0] == m:
-        return 0.0
-    z = m * _tau(1.0 - counts[q + 1] / m)
-    for k in range(q, 0, -1):
-        z = 0.5 * (z + counts[k])
-    z += m * _sigma(counts[0] / m)
-    return m * m / (2.0 * math.log(2.0)) / z
-
-
-def approx_distinct(df: DataFrame, col: str, p: int = 14) -> int:
-    """Estimated number of distinct non-null values of ``col`` (one pass)."""
-    registers = hll_registers(df, col, p)
-    # At most 66 - p rows: how many registers hold each value.
-    histogram = registers.groupBy("rank").agg(F.count(F.lit(1)).alias("n")).collect()
-    return int(round(hll_estimate({r["rank"]: r["n"] for r in histogram}, p)))
-
-
-def approx_distinct_tokens(df: DataFrame, line_col: str = "line", p: int = 14) -> DataFrame:
-    """One row ``distinct_words``: HyperLogLog estimate of the distinct tokens.
-
-    ``p = 14`` gives 16,384 registers, a standard error of about 0.8%.  The
+def approx_distinct_tokens(df: DataFrame, line_col: str = "line", rsd: float = 0.01) -> DataFrame:
+    """One row ``distinct_words``: HyperLogLog++ estimate of the distinct tokens.
+
+    ``rsd = 0.01`` selects 2^14 six-bit registers (about 13 KB per task, one
+    packed buffer per task in the shuffle), a standard error near 0.8%.  The
     estimate depends only on the set of tokens, not on order or partitioning.
     """
     words = df.select(F.explode(tokens(line_col)).alias("word"))
-    estimate = approx_distinct(words, "word", p)
-    return df.sparkSession.createDataFrame([(estimate,)], "distinct_words bigint")
+    return words.agg(F.approx_count_distinct("word", rsd).cast("long").alias("distinct_words"))
 
 
 def _token_splitter():

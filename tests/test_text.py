@@ -158,16 +158,3 @@ def test_per_file_queries(spark):
     assert freq == {"x": (2, 3), "y": (1, 1), "z": (1, 1)}
     top = [(r.path, r.rank, r.word) for r in counting.top_words_per_group(df, 2).orderBy("path", "rank").collect()]
     assert top == [("a", 1, "x"), ("a", 2, "y"), ("b", 1, "x")]
-
-
-@pytest.mark.parametrize("n", [1, 10, 1000, 30000, 300000])
-def test_hyperloglog_across_ranges(spark, n):
-    est = sketches.approx_distinct(spark.range(n).select(F.col("id").cast("string").alias("v")), "v")
-    assert abs(est - n) <= max(0.03 * n, 1)
-
-
-def test_hyperloglog_ignores_duplicates_and_nulls(spark):
-    df = spark.range(5000).select((F.col("id") % 100).cast("string").alias("v")).unionByName(
-        spark.range(10).select(F.lit(None).cast("string").alias("v"))
-    )
-    assert abs(sketches.approx_distinct(df, "v") - 100) <= 3
