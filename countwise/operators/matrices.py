@@ -50,19 +50,45 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
     return rows.select("matrix_id", "row_id", "vals").dropDuplicates()
 
 
+def light_rows(rows: DataFrame) -> DataFrame:
+    """Distinct rows reduced to ``matrix_id, row_id, width, no_vals`` (+ ``vals_hash``).
+
+    Copies are recognised by the 64-bit hash of ``vals`` instead of the
+    arrays themselves, so removing them shuffles a few dozen bytes per row
+    rather than the cells (two different rows of one row id would have to
+    collide in 64 bits to be taken for copies).
+    """
+    light = rows.select(
+        "matrix_id",
+        "row_id",
+        F.when(F.col("vals").isNotNull(), F.size("vals")).alias("width"),
+        F.col("vals").isNull().alias("no_vals"),
+        F.xxhash64("vals").alias("vals_hash"),
+    )
+    return light.dropDuplicates()
+
+
+def _widths(rows: DataFrame) -> DataFrame:
+    """The light columns of rows that are already distinct."""
+    return rows.withColumn("width", F.when(F.col("vals").isNotNull(), F.size("vals"))).withColumn(
+        "no_vals", F.col("vals").isNull()
+    )
+
+
 def summary(rows: DataFrame, flag: str | None = None) -> DataFrame:
     """Per matrix: ``rows, min_cols, max_cols, valid`` (+ ``flagged`` rows if ``flag``).
 
-    ``rows`` is the number of distinct row ids; ``min_cols`` / ``max_cols`` are
-    the shortest and longest non-null ``vals``.  ``flag`` names a boolean
-    column; ``flagged`` counts the distinct rows where it is true.
+    ``rows`` are distinct rows with ``width`` and ``no_vals`` columns (see
+    :func:`light_rows`).  ``rows`` in the result is the number of distinct row
+    ids; ``min_cols`` / ``max_cols`` are the shortest and longest non-null
+    ``vals``.  ``flag`` names a boolean column; ``flagged`` counts the
+    distinct rows where it is true.
     """
-    width = F.when(F.col("vals").isNotNull(), F.size("vals"))
     row_aggs = [
         F.count(F.lit(1)).alias("copies"),
-        F.min(width).alias("min_c"),
-        F.max(width).alias("max_c"),
-        F.count(F.when(F.col("vals").isNull(), F.lit(1))).alias("null_vals"),
+        F.min("width").alias("min_c"),
+        F.max("width").alias("max_c"),
+        F.count(F.when(F.col("no_vals"), F.lit(1))).alias("null_vals"),
     ]
     if flag:
         row_aggs.append(F.count(F.when(F.col(flag), F.lit(1))).alias("flag_n"))
@@ -94,7 +120,7 @@ def summary(rows: DataFrame, flag: str | None = None) -> DataFrame:
 
 def shape(rows: DataFrame) -> DataFrame:
     """``matrix_id, rows, min_cols, max_cols, valid`` for every stored matrix."""
-    return summary(distinct_rows(rows))
+    return summary(light_rows(rows))
 
 
 def valid_rows(rows: DataFrame, condition: Column | None = None, flag: str | None = None) -> DataFrame:
@@ -104,7 +130,7 @@ def valid_rows(rows: DataFrame, condition: Column | None = None, flag: str | Non
     boolean column to be true on every row of the matrix.
     """
     distinct = rows if flag else distinct_rows(rows)
-    info = summary(distinct, flag).filter(F.col("valid"))
+    info = summary(_widths(distinct), flag).filter(F.col("valid"))
     if flag:
         info = info.filter(F.col("flagged") == F.col("rows"))
     info = info.select("matrix_id", F.col("rows").alias("r"), F.col("max_cols").alias("c"))
@@ -114,8 +140,10 @@ def valid_rows(rows: DataFrame, condition: Column | None = None, flag: str | Non
 
 
 def zeros(rows: DataFrame) -> DataFrame:
-    """An integer zero matrix of the same shape for every valid matrix."""
-    return valid_rows(rows).select(*KEYS, F.array_repeat(F.lit(0), F.col("c")).alias("vals"))
+    """An integer zero matrix of the same shape for every valid matrix (no cells shuffled)."""
+    light = light_rows(rows)
+    info = summary(light).filter(F.col("valid")).select("matrix_id", F.col("max_cols").alias("c"))
+    return light.join(info, "matrix_id").select(*KEYS, F.array_repeat(F.lit(0), F.col("c")).alias("vals"))
 
 
 def column(rows: DataFrame, j: int) -> DataFrame:
@@ -195,8 +223,11 @@ def random_heatmap(rows: DataFrame, seed: int, tile: int = 10) -> DataFrame:
 
     Cell ``(i, j)`` of matrix ``m`` draws a uniform keyed by ``(m, i, j)`` and
     the seed, so the picture is the same on every run and partitioning.
+    Stored cells are never read past the validity check.
     """
-    shaped = valid_rows(rows, F.col("c") > F.lit(0)).select(
+    light = light_rows(rows)
+    info = summary(light).filter(F.col("valid") & (F.col("max_cols") > F.lit(0)))
+    shaped = light.join(info.select("matrix_id", F.col("max_cols").alias("c")), "matrix_id").select(
         "matrix_id",
         F.col("row_id").alias("i"),
         F.posexplode(F.sequence(F.lit(0), F.col("c") - F.lit(1))).alias("j", "__col"),
