@@ -147,8 +147,20 @@ def zeros(rows: DataFrame) -> DataFrame:
 
 
 def column(rows: DataFrame, j: int) -> DataFrame:
-    """``matrix_id, row_id, value``: column ``j`` of every valid matrix wide enough."""
-    return valid_rows(rows, F.col("c") > F.lit(j)).select(*KEYS, F.get("vals", F.lit(j)).alias("value"))
+    """``matrix_id, row_id, value``: column ``j`` of every valid matrix wide enough.
+
+    Only element ``j`` travels with the light row identity, never the arrays.
+    """
+    picked = rows.select(
+        "matrix_id",
+        "row_id",
+        F.when(F.col("vals").isNotNull(), F.size("vals")).alias("width"),
+        F.col("vals").isNull().alias("no_vals"),
+        F.xxhash64("vals").alias("vals_hash"),
+        F.get("vals", F.lit(j)).alias("value"),
+    ).dropDuplicates(["matrix_id", "row_id", "vals_hash", "width", "no_vals"])
+    info = summary(picked).filter(F.col("valid") & (F.col("max_cols") > F.lit(j)))
+    return picked.join(info.select("matrix_id"), "matrix_id").select(*KEYS, "value")
 
 
 def cells(rows: DataFrame) -> DataFrame:
@@ -207,10 +219,19 @@ def assign_to_columns(rows: DataFrame, vector_rows: DataFrame) -> DataFrame:
 
 
 def row_means(rows: DataFrame) -> DataFrame:
-    """``matrix_id, row_id, mean`` for every distinct row (valid matrix or not)."""
-    distinct = distinct_rows(rows)
+    """``matrix_id, row_id, mean`` for every distinct row (valid matrix or not).
+
+    The mean is computed where the row is read; copies are then dropped by
+    row identity and the hash of ``vals``, so no array is shuffled.
+    """
     n = F.size("vals")
-    return distinct.select(*KEYS, F.when(n > F.lit(0), vec.total("vals") / n).alias("mean"))
+    means = rows.select(
+        *KEYS,
+        F.xxhash64("vals").alias("vals_hash"),
+        F.col("vals").isNull().alias("no_vals"),
+        F.when(n > F.lit(0), vec.total("vals") / n).alias("mean"),
+    )
+    return means.dropDuplicates([*KEYS, "vals_hash", "no_vals"]).select(*KEYS, "mean")
 
 
 def heatmap_tiles(rows: DataFrame, tile: int = 10) -> DataFrame:
