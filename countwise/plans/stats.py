@@ -29,35 +29,47 @@ def observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "observations"))
 
 
-def distinct_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return observations(spark, tables_dir).dropDuplicates(["obs_id"])
+def distinct_observations(spark: SparkSession, tables_dir: str, keep=None) -> DataFrame:
+    """One row per ``obs_id``; rows sharing an id are copies.
+
+    ``keep`` filters rows before the copies are dropped.  As copies are equal,
+    that gives the same rows as filtering afterwards, but rows that are not
+    needed never reach the shuffle, and null tests reach the Parquet scan.
+    """
+    obs = observations(spark, tables_dir)
+    if keep is not None:
+        obs = obs.filter(keep)
+    return obs.dropDuplicates(["obs_id"])
 
 
 def series_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "series_models"))
 
 
-def _modelled(spark: SparkSession, tables_dir: str, family: str) -> DataFrame:
+def _modelled(spark: SparkSession, tables_dir: str, family: str, keep) -> DataFrame:
     models = series_models(spark, tables_dir).filter(F.col("family") == F.lit(family))
-    return distinct_observations(spark, tables_dir).join(models.select("series", "param"), "series")
+    return distinct_observations(spark, tables_dir, keep).join(models.select("series", "param"), "series")
 
 
 def mean_and_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stats.mean_and_variance(distinct_observations(spark, tables_dir), "x", "series")
+    observed = distinct_observations(spark, tables_dir, stats.usable(F.col("x")))
+    return stats.mean_and_variance(observed, "x", "series")
 
 
 def poisson_pmf(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scored = _modelled(spark, tables_dir, "poisson").filter(F.col("k").isNotNull())
+    scored = _modelled(spark, tables_dir, "poisson", F.col("k").isNotNull())
     return scored.select("obs_id", "series", "k", pmf(F.col("k"), F.col("param")).alias("pmf"))
 
 
 def exponential_interval_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scored = _modelled(spark, tables_dir, "exponential").filter(F.col("x").isNotNull())
+    scored = _modelled(spark, tables_dir, "exponential", F.col("x").isNotNull())
     return scored.select("obs_id", "series", "x", exponential_cdf(F.col("x"), F.col("param")).alias("p"))
 
 
 def poisson_moment_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    counts = distinct_observations(spark, tables_dir).select("series", F.col("k").cast("double").alias("k"))
+    counts = distinct_observations(spark, tables_dir, F.col("k").isNotNull()).select(
+        "series", F.col("k").cast("double").alias("k")
+    )
     return stats.moment_check(
         counts, "k", series_models(spark, tables_dir), "poisson", F.col("param"), F.col("param")
     )
@@ -65,7 +77,7 @@ def poisson_moment_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def exponential_moment_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.moment_check(
-        distinct_observations(spark, tables_dir),
+        distinct_observations(spark, tables_dir, stats.usable(F.col("x"))),
         "x",
         series_models(spark, tables_dir),
         "exponential",
@@ -75,11 +87,12 @@ def exponential_moment_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def series_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return binning.grouped_histogram(distinct_observations(spark, tables_dir), "x", "series", HISTOGRAM_BINS)
+    observed = distinct_observations(spark, tables_dir, binning.finite(F.col("x")))
+    return binning.grouped_histogram(observed, "x", "series", HISTOGRAM_BINS)
 
 
 def approx_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    values = distinct_observations(spark, tables_dir).filter(stats.usable(F.col("x")))
+    values = distinct_observations(spark, tables_dir, stats.usable(F.col("x")))
     return sketches.grouped_quantiles(values, "x", "series", QUANTILES, QUANTILE_ACCURACY)
 
 
