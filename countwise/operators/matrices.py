@@ -235,8 +235,39 @@ def row_means(rows: DataFrame) -> DataFrame:
 
 
 def heatmap_tiles(rows: DataFrame, tile: int = 10) -> DataFrame:
-    """Every valid matrix averaged into ``tile``-by-``tile`` tiles of usable cells."""
-    return tile_means(cells(valid_rows(rows)), ["matrix_id"], "i", "j", "value", tile)
+    """Every valid matrix averaged into ``tile``-by-``tile`` tiles of usable cells.
+
+    Each row is reduced where it is read to one (sum, count) of usable cells
+    per tile column; copies are dropped by row identity and the hash of
+    ``vals``, so the shuffle carries one partial per ``tile`` cells instead of
+    the arrays.  Tiles without a usable cell are left out.
+    """
+    width = F.when(F.col("vals").isNotNull(), F.size("vals"))
+    spans = F.sequence(F.lit(0), F.greatest(F.ceil(width / F.lit(tile)) - F.lit(1), F.lit(0)))
+
+    def partial(t: Column) -> Column:
+        cells = F.filter(F.slice("vals", t * F.lit(tile) + F.lit(1), tile), lambda x: x.isNotNull() & ~F.isnan(x))
+        return F.struct(
+            t.cast("long").alias("tile_j"),
+            F.aggregate(cells, F.lit(0.0), lambda acc, x: acc + x).alias("total"),
+            F.size(cells).cast("long").alias("cells"),
+        )
+
+    reduced = rows.select(
+        *KEYS,
+        width.alias("width"),
+        F.col("vals").isNull().alias("no_vals"),
+        F.xxhash64("vals").alias("vals_hash"),
+        F.when(width > F.lit(0), F.transform(spans, partial)).alias("tiles"),
+    ).dropDuplicates([*KEYS, "vals_hash", "width", "no_vals"])
+    info = summary(reduced).filter(F.col("valid")).select("matrix_id")
+    parts = reduced.join(info, "matrix_id").select(
+        "matrix_id", F.floor(F.col("row_id") / F.lit(tile)).cast("long").alias("tile_i"), F.explode("tiles").alias("p")
+    )
+    tiles = parts.filter(F.col("p.cells") > F.lit(0)).groupBy("matrix_id", "tile_i", F.col("p.tile_j").alias("tile_j")).agg(
+        F.sum("p.cells").alias("cells"), F.sum("p.total").alias("__total")
+    )
+    return tiles.select("matrix_id", "tile_i", "tile_j", "cells", (F.col("__total") / F.col("cells")).alias("value"))
 
 
 def random_heatmap(rows: DataFrame, seed: int, tile: int = 10) -> DataFrame:
