@@ -170,3 +170,39 @@ def test_generic_stream_reader_and_console_preview(spark, capsys):
     query.awaitTermination()
     assert query.lastProgress["numInputRows"] == 1
     assert len(query.recentProgress) >= 4
+
+
+
+def land_sent(folder, rows):
+    """One file per row of (arrival seconds, sender seconds, line)."""
+    os.makedirs(folder, exist_ok=True)
+    for n, (recv, sent, line) in enumerate(rows):
+        table = pa.table(
+            {
+                "received_at": [T0 + dt.timedelta(seconds=recv)],
+                "source": ["h:1"],
+                "line": [line],
+                "sent_at": [T0 + dt.timedelta(seconds=sent) if sent is not None else None],
+            },
+            schema=SCHEMA,
+        )
+        path = os.path.join(folder, f"part-{n:04d}.parquet")
+        pq.write_table(table, path)
+        os.utime(path, (1_700_000_000 + n, 1_700_000_000 + n))
+
+
+def test_sender_time_lateness_limit(spark):
+    folder = tempfile.mkdtemp(prefix="sent-")
+    inbox = os.path.join(folder, "in")
+    # Sender clock jumps to one hour; a row 15 minutes behind may be dropped,
+    # one 5 minutes behind must count, and a null sender time never counts.
+    land_sent(inbox, [(0, 0, "a"), (1, 3600, "b"), (2, 3601, "b"), (3, 3600 - 900, "late"),
+                      (4, 3600 - 300, "close"), (5, None, "nosend"), (6, 7200, "c")])
+    stream = read_line_files(spark, inbox, max_files_per_trigger=1)
+    counts = wc.window_word_counts(stream, "sent_at", delay=wc.SENDER_DELAY)
+    got = runner.drain(counts, ["window_start", "word"], os.path.join(folder, "run")).collect()
+    words = {r.word: 0 for r in got}
+    for r in got:
+        words[r.word] += r["count"]
+    assert words["close"] == 3 and words["a"] == 3 and words["c"] == 3
+    assert "late" not in words and "nosend" not in words
