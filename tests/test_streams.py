@@ -206,3 +206,16 @@ def test_sender_time_lateness_limit(spark):
         words[r.word] += r["count"]
     assert words["close"] == 3 and words["a"] == 3 and words["c"] == 3
     assert "late" not in words and "nosend" not in words
+
+
+@pytest.mark.parametrize("which", ["batches", "windows"])
+def test_stream_equals_batch_transform(spark, sf_small, which):
+    table = spark.read.parquet(f"{sf_small}/line_stream.parquet")
+    if which == "batches":
+        streamed = plans.stream_batch_word_count(spark, sf_small)
+        batch = wc.batch_word_counts(table, delay=None)
+    else:
+        streamed = plans.stream_window_word_count(spark, sf_small)
+        batch = wc.window_word_counts(table, delay=None)
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch.select(*streamed.columns)).count() == 0
