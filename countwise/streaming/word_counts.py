@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from countwise.functions.text import tokens
 
@@ -26,10 +27,18 @@ ARRIVAL_DELAY = "30 seconds"
 SENDER_DELAY = "10 minutes"
 
 
-def _words(df: DataFrame, time_col: str, delay: str | None) -> DataFrame:
+def _timed(df: DataFrame, time_col: str, delay: str | None) -> DataFrame:
+    """Rows with a time, as a zoned timestamp (watermarks refuse TIMESTAMP_NTZ)."""
+    if isinstance(df.schema[time_col].dataType, T.TimestampNTZType):
+        df = df.withColumn(time_col, F.col(time_col).cast("timestamp"))
     timed = df.filter(F.col(time_col).isNotNull())
     if delay:
         timed = timed.withWatermark(time_col, delay)
+    return timed
+
+
+def _words(df: DataFrame, time_col: str, delay: str | None) -> DataFrame:
+    timed = _timed(df, time_col, delay)
     return timed.select(time_col, F.explode(tokens("line")).alias("word"))
 
 
@@ -65,8 +74,6 @@ def source_batch_counts(
     df: DataFrame, time_col: str = "received_at", every: str = BATCH_EVERY, delay: str | None = ARRIVAL_DELAY
 ) -> DataFrame:
     """``source, batch_start, lines``: rows per sender and batch interval."""
-    timed = df.filter(F.col(time_col).isNotNull())
-    if delay:
-        timed = timed.withWatermark(time_col, delay)
+    timed = _timed(df, time_col, delay)
     counts = timed.groupBy("source", F.window(time_col, every).alias("w")).agg(F.count(F.lit(1)).alias("lines"))
     return counts.select("source", F.col("w.start").alias("batch_start"), "lines")

@@ -219,3 +219,10 @@ def test_stream_equals_batch_transform(spark, sf_small, which):
         batch = wc.window_word_counts(table, delay=None)
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch.select(*streamed.columns)).count() == 0
+
+
+def test_local_timestamps_are_accepted(spark):
+    rows = [(dt.datetime(2024, 1, 1, 0, 0, 1), "a b a"), (dt.datetime(2024, 1, 1, 0, 0, 6), "b")]
+    df = spark.createDataFrame(rows, "received_at timestamp_ntz, line string")
+    got = {(r.batch_start.second, r.word): r["count"] for r in wc.batch_word_counts(df).collect()}
+    assert got == {(0, "a"): 2, (0, "b"): 1, (5, "b"): 1}
