@@ -12,14 +12,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countwise.plans.text import TOKENS_SQL
-from countwise.session import run_folder
+from countwise.session import run_folder, table_path
 from countwise.sources.streams import read_line_files
 from countwise.streaming import runner
 from countwise.streaming import word_counts as wc
+from countwise.streaming.delays import sender_delay_stats
 
 PREVIEW_ROWS = 10
 TOP_WORDS_PER_WINDOW = 3
 BATCH_SECONDS = 5
+SENDER_LIMIT_SECONDS = 600
 
 
 def line_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -105,6 +107,12 @@ def socket_word_count_live(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.select(F.col(runner.BATCH_COLUMN).cast("long").alias("batch_id"), "word", "count")
 
 
+def stream_sender_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sender: how far sender time lags arrival, and how many rows pass the 10-minute limit."""
+    lines = spark.read.parquet(table_path(tables_dir, "line_stream"))
+    return sender_delay_stats(lines, limit_seconds=SENDER_LIMIT_SECONDS)
+
+
 # DuckDB checks.
 
 def _bucket(expr: str, seconds: int) -> str:
@@ -142,3 +150,11 @@ SELECT source, nb AS batches, s1 / nb AS mean,
        CASE WHEN nb > 1 THEN (s2 - s1 * s1 / nb) / (nb - 1) END / (s1 / nb) AS dispersion
 FROM s, span
 """
+
+STREAM_SENDER_DELAY_SQL = f"""
+SELECT source, count(*)::BIGINT AS rows, count(d)::BIGINT AS timed, avg(d) AS mean_delay, max(d) AS max_delay,
+       count(*) FILTER (WHERE d > {SENDER_LIMIT_SECONDS})::BIGINT AS over_limit,
+       count(*) FILTER (WHERE d < 0)::BIGINT AS ahead
+FROM (SELECT source, (epoch_us(received_at) - epoch_us(sent_at)) / 1e6 AS d FROM line_stream)
+GROUP BY source
+"""

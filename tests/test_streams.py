@@ -96,7 +96,9 @@ def test_late_rows_may_be_dropped(spark):
 
 
 @pytest.mark.parametrize(
-    "name", ["stream_batch_word_count", "stream_window_word_count", "stream_window_top_words", "stream_arrival_poisson_check"]
+    "name",
+    ["stream_batch_word_count", "stream_window_word_count", "stream_window_top_words", "stream_arrival_poisson_check",
+     "stream_sender_delay"],
 )
 def test_plans_match_sql(spark, sf_small, name):
     assert_same_rows(getattr(plans, name)(spark, sf_small), getattr(plans, name.upper() + "_SQL"), sf_small)
