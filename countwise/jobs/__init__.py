@@ -1 +1,5 @@
-"""Command-line jobs; run with ``spark-submit -m`` or ``python -m``."""
+"""Command-line jobs.
+
+Run with ``python -m countwise.jobs.<job>`` locally, or on a cluster with
+``spark-submit --py-files countwise.zip countwise/jobs/<job>.py``.
+"""
