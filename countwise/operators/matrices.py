@@ -171,12 +171,29 @@ def cells(rows: DataFrame) -> DataFrame:
 
 
 def transpose(rows: DataFrame) -> DataFrame:
-    """Every valid matrix transposed, in row form (``c`` rows of ``r`` cells)."""
-    flat = cells(valid_rows(rows))
-    gathered = flat.groupBy("matrix_id", F.col("j").cast("long").alias("row_id")).agg(
+    """Every valid matrix transposed, in row form (``c`` rows of ``r`` cells).
+
+    Cells are exploded where rows are read and shuffled once, by (matrix,
+    column): copies are dropped and each column gathered inside those
+    partitions without another exchange.  Validity comes from the light
+    summary and is joined onto the transposed rows, the smaller side.
+    """
+    light = light_rows(rows)
+    info = summary(light).filter(F.col("valid")).select("matrix_id")
+    flat = rows.select(
+        "matrix_id",
+        F.col("row_id").alias("i"),
+        F.xxhash64("vals").alias("vals_hash"),
+        F.posexplode("vals").alias("j", "value"),
+    )
+    placed = flat.withColumn("j", F.col("j").cast("long")).repartition("matrix_id", "j")
+    distinct = placed.dropDuplicates(["matrix_id", "j", "i", "vals_hash"])
+    gathered = distinct.groupBy("matrix_id", F.col("j").alias("row_id")).agg(
         F.sort_array(F.collect_list(F.struct("i", "value"))).alias("__cells")
     )
-    return gathered.select(*KEYS, F.transform("__cells", lambda e: e["value"]).alias("vals"))
+    return gathered.join(info, "matrix_id").select(
+        *KEYS, F.transform("__cells", lambda e: e["value"]).alias("vals")
+    )
 
 
 def set_row(rows: DataFrame, i: int, values: list[float]) -> DataFrame:
