@@ -4,9 +4,11 @@
   one packed register array, so the shuffle carries one small buffer per task.
 * Heavy hitters: the Misra-Gries summary with ``k = ceil(1 / error)``
   counters.  Each task splits its own lines into tokens in Arrow batches,
-  summarises them and emits at most ``k`` counters; summing the per-task counters keeps every undercount
-  below ``tokens_in_task / (k + 1)``, so the total undercount stays below
+  summarises them and emits at most ``k`` counters plus its token count;
+  summing the per-task counters keeps every undercount below
+  ``tokens_in_task / (k + 1)``, so the total undercount stays below
   ``error * N`` (the merge rule of mergeable summaries, Agarwal et al. 2012).
+  The merged summaries are checkpointed, so the text is read once.
 * Quantiles: Greenwald-Khanna style ``percentile_approx`` per group.
 """
 
@@ -20,7 +22,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countwise.functions.text import token_count, tokens
+from countwise.functions.text import tokens
+from countwise.session import checkpoint_root
 
 
 def approx_distinct_tokens(df: DataFrame, line_col: str = "line", rsd: float = 0.01) -> DataFrame:
@@ -63,8 +66,10 @@ def _misra_gries(k: int):
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = pa.array([], pa.string())
         counts = pa.array([], pa.int64())
+        seen = 0
         for batch in batches:
             words = split(batch.column(0).cast(pa.string()))
+            seen += len(words)
             if len(words) == 0:
                 continue
             vc = pc.value_counts(words)
@@ -84,6 +89,9 @@ def _misra_gries(k: int):
                 reduced = pc.subtract(counts, pa.scalar(cut, pa.int64()))
                 keep = pc.greater(reduced, 0)
                 keys, counts = pc.filter(keys, keep), pc.filter(reduced, keep)
+        # A row with a null word carries the number of tokens the task saw.
+        keys = pa.concat_arrays([keys, pa.array([None], pa.string())])
+        counts = pa.concat_arrays([counts, pa.array([seen], pa.int64())])
         yield pa.RecordBatch.from_arrays([keys, counts], names=["word", "approx_count"])
 
     return summarise
@@ -100,9 +108,16 @@ def heavy_hitters(df: DataFrame, line_col: str = "line", share: float = 0.001, e
     k = math.ceil(1.0 / error)
     # Whole lines go to the summaries, which split them with Arrow compute.
     summaries = df.select(line_col).mapInArrow(_misra_gries(k), "word string, approx_count long")
-    total = df.select(F.coalesce(F.sum(token_count(line_col)), F.lit(0))).scalar()
     merged = summaries.groupBy("word").agg(F.sum("approx_count").alias("approx_count"))
-    return merged.filter(F.col("approx_count") >= F.lit(share - error) * total)
+    # The merged summaries (at most k rows per task) are written once to the
+    # checkpoint folder, so the text is read and summarised a single time;
+    # N is the sum of the tasks' token counts carried in the null-word row.
+    checkpoint_root(df.sparkSession)
+    merged = merged.checkpoint(eager=True)
+    total = merged.select(
+        F.coalesce(F.sum(F.when(F.col("word").isNull(), F.col("approx_count"))), F.lit(0))
+    ).first()[0]
+    return merged.filter(F.col("word").isNotNull() & (F.col("approx_count") >= F.lit((share - error) * total)))
 
 
 def grouped_quantiles(
