@@ -25,31 +25,37 @@ def _usable(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def squared_distance_objective(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per usable vector: value and gradient of the squared distance from 3.0 everywhere."""
     rows = _usable(spark, tables_dir)
     obj = squared_distance(constant_point("v", OBJECTIVE_POINT), "v")
     return rows.select("vec_id", obj["value"].alias("value"), obj["gradient"].alias("gradient"))
 
 
 def mean_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector length: the mean squared distance from the origin."""
     return fitting.mean_loss(_usable(spark, tables_dir), constant_point("v", MEAN_LOSS_POINT))
 
 
 def mean_loss_and_gradient(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector length: mean loss and mean gradient at 3.0 everywhere, in one pass."""
     return fitting.loss_and_gradient(_usable(spark, tables_dir), constant_point("v", OBJECTIVE_POINT))
 
 
 def numeric_gradient(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector length: the central-difference gradient of the mean loss at 3.0."""
     return fitting.numeric_gradient(
         _usable(spark, tables_dir), constant_point("v", OBJECTIVE_POINT), FINITE_DIFFERENCE_STEP
     )
 
 
 def fit_centroid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector length: the point minimising the mean squared distance, by L-BFGS."""
     fitted = fitting.fit_centroids(_usable(spark, tables_dir), MAX_ITERATIONS, HISTORY)
     return fitted.select("dim", "n", "point", "loss")
 
 
 def least_squares_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares linear fit with intercept of the labelled rows."""
     rows = spark.read.parquet(table_path(tables_dir, "fit_rows"))
     return fitting.least_squares(rows, "features", "label", FEATURES)
 

@@ -17,54 +17,67 @@ RANDOM_SEED = 42
 
 
 def matrix_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The matrix rows table."""
     return spark.read.parquet(table_path(tables_dir, "matrix_rows"))
 
 
 def column_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-row column-vector table."""
     return spark.read.parquet(table_path(tables_dir, "column_vectors"))
 
 
 def matrix_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per matrix: distinct rows, shortest and longest row, and validity."""
     return matrices.shape(matrix_rows(spark, tables_dir))
 
 
 def matrix_zeros(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per valid matrix: an integer zero matrix of the same shape."""
     return matrices.zeros(matrix_rows(spark, tables_dir))
 
 
 def matrix_column(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per valid matrix with two or more columns: column 1 as a vector."""
     return matrices.column(matrix_rows(spark, tables_dir), COLUMN_INDEX)
 
 
 def matrix_transpose(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per valid matrix: its transpose in row form."""
     return matrices.transpose(matrix_rows(spark, tables_dir))
 
 
 def matrix_set_row(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per valid 5-column matrix with five or more rows: row 4 set to [1, 2, 3, 4, 5]."""
     return matrices.set_row(matrix_rows(spark, tables_dir), NEW_ROW_INDEX, NEW_ROW)
 
 
 def matrix_set_block(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per valid matrix of at least 2 x 2: the top-left block set to [[3, 1], [-1, -2]]."""
     return matrices.set_block(matrix_rows(spark, tables_dir), NEW_BLOCK)
 
 
 def matrix_add_to_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per valid matrix with a full column vector: the vector added to every column."""
     return matrices.add_to_columns(matrix_rows(spark, tables_dir), column_vectors(spark, tables_dir))
 
 
 def matrix_assign_to_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per valid matrix with a full column vector: every column replaced by the vector."""
     return matrices.assign_to_columns(matrix_rows(spark, tables_dir), column_vectors(spark, tables_dir))
 
 
 def matrix_row_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per distinct row: the mean of its cells."""
     return matrices.row_means(matrix_rows(spark, tables_dir))
 
 
 def heatmap_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per valid matrix: the mean of usable cells in every 10 x 10 tile."""
     return matrices.heatmap_tiles(matrix_rows(spark, tables_dir), TILE)
 
 
 def random_matrix_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per valid matrix: keyed uniform draws of its shape, averaged into 10 x 10 tiles."""
     return matrices.random_heatmap(matrix_rows(spark, tables_dir), RANDOM_SEED, TILE)
 
 

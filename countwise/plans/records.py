@@ -12,6 +12,7 @@ TOP_KEYS = 20
 
 
 def count_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The count-record lines table."""
     return spark.read.parquet(table_path(tables_dir, "count_lines"))
 
 

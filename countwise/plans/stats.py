@@ -26,6 +26,7 @@ EXPONENTIAL_RATE = 0.5
 
 
 def observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The observations table."""
     return spark.read.parquet(table_path(tables_dir, "observations"))
 
 
@@ -43,6 +44,7 @@ def distinct_observations(spark: SparkSession, tables_dir: str, keep=None) -> Da
 
 
 def series_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-series model table."""
     return spark.read.parquet(table_path(tables_dir, "series_models"))
 
 
@@ -52,21 +54,25 @@ def _modelled(spark: SparkSession, tables_dir: str, family: str, keep) -> DataFr
 
 
 def mean_and_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per series: count, mean and sample variance of its measurements."""
     observed = distinct_observations(spark, tables_dir, stats.usable(F.col("x")))
     return stats.mean_and_variance(observed, "x", "series")
 
 
 def poisson_pmf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per count of a Poisson-modelled series: its probability under the model."""
     scored = _modelled(spark, tables_dir, "poisson", F.col("k").isNotNull())
     return scored.select("obs_id", "series", "k", pmf(F.col("k"), F.col("param")).alias("pmf"))
 
 
 def exponential_interval_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per measurement of an exponentially modelled series: P(0 < X <= x)."""
     scored = _modelled(spark, tables_dir, "exponential", F.col("x").isNotNull())
     return scored.select("obs_id", "series", "x", exponential_cdf(F.col("x"), F.col("param")).alias("p"))
 
 
 def poisson_moment_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per Poisson-modelled series: observed mean and variance beside the model."""
     counts = distinct_observations(spark, tables_dir, F.col("k").isNotNull()).select(
         "series", F.col("k").cast("double").alias("k")
     )
@@ -76,6 +82,7 @@ def poisson_moment_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def exponential_moment_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per exponentially modelled series: observed mean and variance beside the model."""
     return stats.moment_check(
         distinct_observations(spark, tables_dir, stats.usable(F.col("x"))),
         "x",
@@ -87,47 +94,56 @@ def exponential_moment_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def series_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per series: a 100-bin histogram over its own range."""
     observed = distinct_observations(spark, tables_dir, binning.finite(F.col("x")))
     return binning.grouped_histogram(observed, "x", "series", HISTOGRAM_BINS)
 
 
 def approx_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per series: approximate 1st, 50th and 99th percentiles."""
     values = distinct_observations(spark, tables_dir, stats.usable(F.col("x")))
     return sketches.grouped_quantiles(values, "x", "series", QUANTILES, QUANTILE_ACCURACY)
 
 
 def linspace_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per series: 100 even points over its measurement range."""
     return binning.grouped_linspace(observations(spark, tables_dir), "x", "series", GRID_POINTS)
 
 
 def power_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per series: squares and cubes over its 100-point grid, in long form."""
     grid = binning.grouped_linspace(observations(spark, tables_dir), "x", "series", GRID_POINTS)
     curves = {"square": F.pow("x", F.lit(2.0)), "cube": F.pow("x", F.lit(3.0))}
     return binning.series_table(grid, curves).select("series", "i", "x", "curve", "y")
 
 
 def normal_sample_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One keyed standard normal draw per observation, in 100 bins over its range."""
     ids = distinct_observations(spark, tables_dir).select("obs_id")
     draws = ids.select(rnd.gaussian(0.0, 1.0, RANDOM_SEED, F.col("obs_id"), name="normal_sample").alias("z"))
     return binning.histogram(draws, "z", HISTOGRAM_BINS)
 
 
 def poisson_random_column(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per observation: a keyed Poisson(3) draw."""
     ids = distinct_observations(spark, tables_dir).select("obs_id")
     return ids.select("obs_id", rnd.poisson(POISSON_MEAN, RANDOM_SEED, F.col("obs_id")).cast("int").alias("draw"))
 
 
 def exponential_random_column(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per observation: a keyed exponential draw at rate 0.5."""
     ids = distinct_observations(spark, tables_dir).select("obs_id")
     return ids.select("obs_id", rnd.exponential(EXPONENTIAL_RATE, RANDOM_SEED, F.col("obs_id")).alias("draw"))
 
 
 def gaussian_random_column(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector row: a keyed standard normal draw."""
     vecs = spark.read.parquet(table_path(tables_dir, "vectors")).select("vec_id")
     return vecs.select("vec_id", rnd.gaussian(0.0, 1.0, RANDOM_SEED, F.col("vec_id")).alias("draw"))
 
 
 def uniform_random_vector(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector: keyed uniform draws, one per element."""
     vecs = spark.read.parquet(table_path(tables_dir, "vectors")).filter(F.col("v").isNotNull())
     return vecs.select("vec_id", rnd.uniform_vector_like("v", RANDOM_SEED, F.col("vec_id")).alias("u"))
 

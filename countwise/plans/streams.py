@@ -25,6 +25,7 @@ SENDER_LIMIT_SECONDS = 600
 
 
 def line_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The line-stream table read as a stream of landed Parquet files."""
     return read_line_files(spark, tables_dir, "line_stream.parquet", max_files_per_trigger=max_files_per_trigger)
 
 

@@ -18,6 +18,7 @@ NORM_HISTOGRAM_BINS = 50
 
 
 def vectors_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The vectors table."""
     return spark.read.parquet(table_path(tables_dir, "vectors"))
 
 
@@ -30,90 +31,108 @@ def _with_v_and_w(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def vector_zeros(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector: zeros of the same length."""
     return _with_v(spark, tables_dir).select("vec_id", vec.zeros_like("v").alias("zeros"))
 
 
 def vector_element(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector: the first and the last element (null when empty)."""
     return _with_v(spark, tables_dir).select(
         "vec_id", vec.element("v", 0).alias("first"), vec.element("v", -1).alias("last")
     )
 
 
 def vector_set_element(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector: element 1 replaced by 2.0 (null when too short)."""
     return _with_v(spark, tables_dir).select("vec_id", vec.set_element("v", 1, 2.0).alias("v_new"))
 
 
 def vector_fill_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector: elements 3 to 4 set to 0.5 (null when too short)."""
     return _with_v(spark, tables_dir).select("vec_id", vec.fill_slice("v", 3, 4, 0.5).alias("v_new"))
 
 
 def vector_assign_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector: elements 0 to 1 replaced by [0.1, 0.2] (null when too short)."""
     return _with_v(spark, tables_dir).select(
         "vec_id", vec.assign_slice("v", 0, 1, [0.1, 0.2]).alias("v_new")
     )
 
 
 def vector_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector: 3.0 subtracted from, and 1.0 added to, every element."""
     return _with_v(spark, tables_dir).select(
         "vec_id", vec.shift("v", -3.0).alias("v_minus"), vec.shift("v", 1.0).alias("v_plus")
     )
 
 
 def vector_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector: every element multiplied by 2.0."""
     return _with_v(spark, tables_dir).select("vec_id", vec.scale("v", 2.0).alias("v_scaled"))
 
 
 def vector_power(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector: elementwise squares and cubes."""
     return _with_v(spark, tables_dir).select(
         "vec_id", vec.power("v", 2).alias("squared"), vec.power("v", 3).alias("cubed")
     )
 
 
 def vector_norm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector: the 1-norm and the 2-norm."""
     return _with_v(spark, tables_dir).select(
         "vec_id", vec.norm("v", 1).alias("norm1"), vec.norm("v", 2).alias("norm2")
     )
 
 
 def vector_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector: the sum of its elements."""
     return _with_v(spark, tables_dir).select("vec_id", vec.total("v").alias("total"))
 
 
 def vector_add_subtract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per row: elementwise v + w and v - w."""
     return _with_v_and_w(spark, tables_dir).select(
         "vec_id", vec.add("v", "w").alias("sum"), vec.subtract("v", "w").alias("difference")
     )
 
 
 def vector_multiply(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per row: elementwise v * w."""
     return _with_v_and_w(spark, tables_dir).select("vec_id", vec.multiply("v", "w").alias("product"))
 
 
 def vector_less_than(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per row: elementwise v < w with IEEE rules for NaN."""
     return _with_v_and_w(spark, tables_dir).select("vec_id", vec.less_than("v", "w").alias("less"))
 
 
 def vector_dot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per row: the inner product of v and w."""
     return _with_v_and_w(spark, tables_dir).select("vec_id", vec.dot("v", "w").alias("dot"))
 
 
 def vector_max_argmax(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector: the largest element and its first position (NaN largest)."""
     return _with_v(spark, tables_dir).select(
         "vec_id", vec.maximum("v").alias("max"), vec.argmax("v").alias("argmax")
     )
 
 
 def vector_ceil_floor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector: every element rounded up and down, as doubles."""
     return _with_v(spark, tables_dir).select(
         "vec_id", vec.ceil("v").alias("ceil"), vec.floor("v").alias("floor")
     )
 
 
 def vector_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector: its elements in ascending order (NaN, then nulls, last)."""
     return _with_v(spark, tables_dir).select("vec_id", vec.sort_values("v").alias("sorted"))
 
 
 def vector_to_sparse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector: its size and a map of its non-zero positions."""
     return _with_v(spark, tables_dir).select(
         "vec_id", F.size("v").cast("int").alias("size"), vec.to_sparse_entries("v").alias("entries")
     )
