@@ -1,6 +1,8 @@
 """Physical plans: per-row operators stay in the JVM without a shuffle, and
 scans read only the columns and rows they need."""
 
+import re
+
 import pytest
 
 from countwise.plans import matrices, stats, text, vectors
@@ -47,3 +49,52 @@ def test_scans_prune_columns_and_push_filters(spark, sf_small):
 def test_word_count_aggregates_partially(spark, sf_small):
     physical = plan(text.word_count(spark, sf_small))
     assert "partial_count" in physical
+
+
+def exchange_inputs(df) -> list[str]:
+    """The input column lists of every exchange in the formatted plan."""
+    jvm = df.sparkSession.sparkContext._jvm
+    mode = jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    text_plan = df._jdf.queryExecution().explainString(mode)
+    inputs, in_exchange = [], False
+    for line in text_plan.splitlines():
+        if line.startswith("(") and ") " in line:
+            in_exchange = line.split(") ", 1)[1].strip().startswith("Exchange")
+        elif in_exchange and line.startswith("Input"):
+            inputs.append(line)
+            in_exchange = False
+    return inputs
+
+
+@pytest.mark.parametrize(
+    "name", ["matrix_shape", "matrix_zeros", "matrix_column", "matrix_row_means", "heatmap_tiles", "random_matrix_heatmap"]
+)
+def test_light_matrix_queries_shuffle_no_arrays(spark, sf_small, name):
+    inputs = exchange_inputs(getattr(matrices, name)(spark, sf_small))
+    assert inputs, "expected at least one exchange"
+    assert not any(re.search(r"(?<!\w)vals#", line) for line in inputs), inputs
+
+
+def test_spread_only_under_split_scans(spark, sf_small):
+    from countwise.sources.tables import spread
+
+    one = spark.range(10).coalesce(1)
+    assert spread(one, 4).rdd.getNumPartitions() == 4
+    many = spark.range(100).repartition(6)
+    assert spread(many, 4) is many
+
+
+def test_checkpoint_root_is_read_from_the_session(spark):
+    from countwise.session import checkpoint_root, run_folder
+
+    root = checkpoint_root(spark)
+    assert root == spark.sparkContext.getCheckpointDir()
+    assert run_folder(spark, "job").startswith(root.rstrip("/") + "/countwise/job-")
+
+
+def test_whole_row_queries_do_shuffle_arrays(spark, sf_small):
+    # Control for the check above: dropping copies of whole rows moves the
+    # arrays (the static plan lists that exchange per branch; adaptive
+    # execution reuses it at run time).
+    inputs = exchange_inputs(matrices.matrix_set_row(spark, sf_small))
+    assert any(re.search(r"(?<!\w)vals#", line) for line in inputs), inputs
