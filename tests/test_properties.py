@@ -83,3 +83,18 @@ def test_arrow_tokens_match_jvm_rule(spark, batch):
 
     got = arrow_tokens(pa.array(batch, pa.string())).to_pylist()
     assert got == [t for s in batch if s is not None for t in jvm_split(s, " ")]
+
+
+@SETTINGS
+@given(
+    st.dictionaries(st.text(alphabet="abcé 　", min_size=0, max_size=4), st.integers(1, 5), min_size=1, max_size=80),
+    st.integers(1, 9),
+)
+def test_global_rank_matches_python_sort(spark, counts, parts):
+    df = spark.createDataFrame(list(counts.items()), "word string, count long")
+    ranked = counting.rank_counts(df, parts).collect()
+    # Python orders str by code point, the same order as Spark's UTF-8 byte order.
+    expected = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))
+    got = sorted(((r.word, r["count"], r.rank) for r in ranked), key=lambda t: t[2])
+    assert [(w, c) for w, c, _ in got] == expected
+    assert [rank for _, _, rank in got] == list(range(1, len(expected) + 1))
