@@ -228,3 +228,23 @@ def test_local_timestamps_are_accepted(spark):
     df = spark.createDataFrame(rows, "received_at timestamp_ntz, line string")
     got = {(r.batch_start.second, r.word): r["count"] for r in wc.batch_word_counts(df).collect()}
     assert got == {(0, "a"): 2, (0, "b"): 1, (5, "b"): 1}
+
+
+def test_sender_delay_report(spark):
+    from countwise.streaming.delays import sender_delay_stats
+
+    t = dt.datetime(2024, 1, 1, 12, 0, 0)
+    # Arrivals and sender times made up for the test.
+    rows = [
+        ("h:1", t, t - dt.timedelta(seconds=2)),
+        ("h:1", t, t - dt.timedelta(minutes=20)),
+        ("h:1", t, t + dt.timedelta(seconds=5)),
+        ("h:1", t, None),
+        ("h:2", t, t),
+    ]
+    df = spark.createDataFrame(rows, "source string, received_at timestamp, sent_at timestamp")
+    got = {r.source: r for r in sender_delay_stats(df).collect()}
+    one = got["h:1"]
+    assert (one.rows, one.timed, one.over_limit, one.ahead) == (4, 3, 1, 1)
+    assert one.max_delay == 1200.0 and one.mean_delay == pytest.approx((2 + 1200 - 5) / 3)
+    assert (got["h:2"].mean_delay, got["h:2"].ahead) == (0.0, 0)
