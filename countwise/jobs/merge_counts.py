@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from countwise.jobs.common import job_session
 from countwise.operators.records import merge_counts, parse_count_records, reject_records
-from countwise.sources.text import read_lines
+from countwise.sources.text import read_lines, write_count_records
 
 USAGE = "usage: merge_counts INPUT INPUT [INPUT ...] OUTPUT [--rejects DIR]"
 
@@ -43,7 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     *inputs, output = args.paths
     spark = job_session("merge_counts")
     merged, rejects = merge_files(spark, inputs)
-    merged.select("line").write.text(output)
+    write_count_records(merged, output)
     rejects.write.parquet(args.rejects or output.rstrip("/") + "_rejects")
     return 0
 
