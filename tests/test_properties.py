@@ -1,5 +1,6 @@
 """Property tests: Spark results against plain-Python versions of the same rules."""
 
+import math
 from collections import Counter
 
 from hypothesis import HealthCheck, given, settings
@@ -98,3 +99,53 @@ def test_global_rank_matches_python_sort(spark, counts, parts):
     got = sorted(((r.word, r["count"], r.rank) for r in ranked), key=lambda t: t[2])
     assert [(w, c) for w, c, _ in got] == expected
     assert [rank for _, _, rank in got] == list(range(1, len(expected) + 1))
+
+
+floats = st.one_of(
+    st.none(),
+    st.floats(allow_nan=True, allow_infinity=True, width=64),
+    st.sampled_from([0.0, -0.0, 0.5, -0.5, 2.0**60, -(2.0**60)]),
+)
+
+
+def _ieee_less(x, y):
+    if x is None or y is None:
+        return None
+    return x < y  # Python follows IEEE: any comparison with NaN is false
+
+
+def _same(a, b):
+    if a is None or b is None:
+        return a is b
+    if math.isnan(a) or math.isnan(b):
+        return math.isnan(a) and math.isnan(b)
+    return a == b and math.copysign(1, a) == math.copysign(1, b)
+
+
+def _round(x, fn):
+    if x is None or math.isnan(x) or math.isinf(x) or abs(x) >= 2.0**52:
+        return x
+    return math.copysign(float(fn(x)), x) if fn(x) == 0 else float(fn(x))
+
+
+@SETTINGS
+@given(st.lists(st.tuples(floats, floats), min_size=1, max_size=30))
+def test_vector_elementwise_rules_match_python(spark, pairs):
+    from countwise.functions import vectors as vec
+
+    v = [a for a, _ in pairs]
+    w = [b for _, b in pairs]
+    df = spark.createDataFrame([(v, w)], "v array<double>, w array<double>")
+    row = df.select(
+        vec.less_than("v", "w").alias("lt"), vec.ceil("v").alias("c"), vec.floor("v").alias("f"),
+        vec.sort_values("v").alias("s"),
+    ).first()
+    assert row.lt == [_ieee_less(a, b) for a, b in pairs]
+    assert all(_same(g, _round(x, math.ceil)) for g, x in zip(row.c, v))
+    assert all(_same(g, _round(x, math.floor)) for g, x in zip(row.f, v))
+    numbers = sorted(x for x in v if x is not None and not math.isnan(x))
+    nans = [x for x in v if x is not None and math.isnan(x)]
+    nulls = [x for x in v if x is None]
+    expected = numbers + nans + nulls
+    assert len(row.s) == len(expected)
+    assert all(_same(g, e) or (g == e == 0) for g, e in zip(row.s, expected))
