@@ -94,16 +94,22 @@ def test_word_count_laws(spark, sf_small):
     assert summed.exceptAll(counts).count() == 0 and counts.exceptAll(summed).count() == 0
 
 
-def test_approx_distinct_within_five_percent(spark, sf_mid):
-    lines = text.corpus_lines(spark, sf_mid)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_distinct_within_five_percent(spark, scale):
+    from tests.conftest import data_root
+
+    lines = text.corpus_lines(spark, os.path.join(data_root(), scale))
     exact = counting.word_count(lines).count()
     for parts in (1, 7):
         est = sketches.approx_distinct_tokens(lines.repartition(parts)).first().distinct_words
         assert abs(est - exact) <= 0.05 * exact
 
 
-def test_heavy_hitters_guarantees(spark, sf_mid):
-    lines = text.corpus_lines(spark, sf_mid)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_heavy_hitters_guarantees(spark, scale):
+    from tests.conftest import data_root
+
+    lines = text.corpus_lines(spark, os.path.join(data_root(), scale))
     exact = {r.word: r["count"] for r in counting.word_count(lines).collect()}
     n = sum(exact.values())
     share, error = 0.001, 0.0001
