@@ -1,3 +1,5 @@
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -36,7 +38,11 @@ def test_fit_reaches_centroid(spark):
     assert got[3].converged and got[3].iterations <= 100
 
 
-def test_fit_centroid_plan_matches_means(spark, sf_mid):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_fit_centroid_plan_matches_means(spark, scale):
+    from tests.conftest import data_root
+
+    sf_mid = os.path.join(data_root(), scale)
     vectors = fitting.usable_vectors(spark.read.parquet(f"{sf_mid}/vectors.parquet")).filter("dim >= 1").collect()
     by_dim = {}
     for r in vectors:
