@@ -58,7 +58,11 @@ def test_fit_centroid_plan_matches_means(spark, scale):
         assert fitted[d].loss == pytest.approx(best, rel=1e-6)
 
 
-def test_numeric_gradient_agrees_with_exact(spark, sf_mid):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_numeric_gradient_agrees_with_exact(spark, scale):
+    from tests.conftest import data_root
+
+    sf_mid = os.path.join(data_root(), scale)
     usable = fitting.usable_vectors(spark.read.parquet(f"{sf_mid}/vectors.parquet"))
     numeric = {r.dim: r for r in plans.numeric_gradient(spark, sf_mid).collect()}
     exact = {r.dim: r for r in fitting.loss_and_gradient(usable, constant_point("v", 3.0)).collect()}
