@@ -174,8 +174,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, t
     """Fit the trees to labelled documents.
 
     ``labels`` has doc_id and quality (1 good, 0 bad).  At most ``sample_rows``
-    labelled documents are used, chosen by a hash of their id, so the driver
-    holds that many rows of features at most.
+    labelled documents are used, chosen by a hash of their id, so their ids can be
+    broadcast and the driver holds that many rows of features at most.
     """
     chosen = (
         labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").select("doc_id", "quality")
@@ -189,7 +189,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, t
 
     schema = "quality int, " + ", ".join(f"{name} double" for name in FEATURES)
     rows = (
-        docs.select("doc_id", text).join(chosen, "doc_id").select(F.col("quality").cast("int").alias("quality"), text)
+        docs.select("doc_id", text).join(F.broadcast(chosen), "doc_id").select(F.col("quality").cast("int").alias("quality"), text)
         .mapInArrow(features, schema).toPandas().sort_values(["quality", *FEATURES])
     )
     return fit_trees(rows[list(FEATURES)].to_numpy(float), rows["quality"].to_numpy(float), list(FEATURES.values()))

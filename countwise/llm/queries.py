@@ -6,15 +6,20 @@ table and returns one row per document (page, conversation).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countwise.llm import decontaminate, mixing, quality, simhash
-from countwise.session import table_path
+from countwise.llm import decontaminate, mixing, quality, simhash, token_files
+from countwise.session import run_folder, table_path
 
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
 
 
+WORD_TOKENIZER = "word_bpe_49k.json"
+
+
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
@@ -47,3 +52,18 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", "source", "text")
     mixed = mixing.mix_sources(docs, SOURCE_WEIGHTS)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"))
+
+
+def encode_and_read(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Write documents as token files under the checkpoint folder and read them back.
+
+    The tokenizer file lies in the folder that TOKENIZER_DIR names.
+    """
+    folder = run_folder(spark, "token-files")
+    token_files.write_token_files(docs, folder, os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER), end_id=1)
+    return token_files.read_token_files(spark, folder)
+
+
+def token_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document's token ids start in the written files, how many they are, and their checksum."""
+    return encode_and_read(spark, _table(spark, tables_dir, "documents"))
