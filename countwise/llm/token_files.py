@@ -22,28 +22,59 @@ from tokenizers import Tokenizer
 from countwise.llm import textbuf
 from countwise.llm.wavelet import WaveletMatrix
 
+# Words whose ids a task remembers; the first ones met include the frequent ones.
 _CACHED_WORDS = 300_000
+_PUNCTUATION = ".,;:!?"
 
 
 class Encoder:
     """Encodes texts word by word, remembering the ids of words already seen.
 
-    Right for tokenizers that never join characters across white space.
+    Right for tokenizers that ignore white space and case and split letters from
+    punctuation.  Most words are Latin letters with punctuation after them: their
+    letters are encoded once, whatever the case and punctuation, and many new ones go
+    through the tokenizer as one text.  All other words are encoded as they are.
     """
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.known: dict[bytes, list[int]] = {}
-
-    def __call__(self, text: bytes) -> np.ndarray:
-        words = text.split()
-        new = list({word for word in words if word not in self.known})
-        if len(self.known) + len(new) > _CACHED_WORDS:
-            self.known, new = {}, list(set(words))
+        self.words: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {"": b""}
+        self.mark = self._ids("\x01")
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Add the ids of new words."""
+        split = {}
+        for word in words:
+            text = word.decode()
+            letters = text.rstrip(_PUNCTUATION)
+            if letters.isalpha() and max(letters) <= "\xff":
+                split[word] = letters.lower(), text[len(letters) :]
+            else:
+                self.words[word] = self._ids(text).tobytes()
+        new = list({part for pair in split.values() for part in pair} - self.parts.keys())
+        if new:
+            ids = self._ids(" \x01 ".join([*new, ""]))
+            ends = np.flatnonzero(ids == self.mark[0])
+            raw, size = ids.tobytes(), ids.itemsize
+            starts = np.append(0, ends[:-1] + 1) * size
+            self.parts.update(zip(new, (raw[i:j] for i, j in zip(starts.tolist(), (ends * size).tolist()))))
+        self.words.update((word, self.parts[letters] + self.parts[tail]) for word, (letters, tail) in split.items())
+
+    def __call__(self, texts: list[bytes]) -> list[np.ndarray]:
+        """The ids of each UTF-8 text."""
+        split = [text.split() for text in texts]
+        new = set().union(*split) - self.words.keys()
         if new:
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            self.known.update(zip(new, (x.ids for x in found)))
-        return np.fromiter(itertools.chain.from_iterable(map(self.known.__getitem__, words)), np.uint32)
+            self._learn(new)
+        ids = [np.frombuffer(b"".join([self.words[word] for word in words]), np.uint32) for words in split]
+        for known in (self.words, self.parts):  # forget the latest beyond the bound
+            for _ in range(len(known) - _CACHED_WORDS):
+                known.popitem()
+        return ids
 
 
 def write_token_files(
@@ -75,8 +106,9 @@ def write_token_files(
             return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(row.values(), types)], list(row))
 
         for chunk in textbuf.chunks(batches, "text"):
-            for doc_id, raw in zip(chunk.column("doc_id").to_pylist(), chunk.column("text").cast(pa.binary()).to_pylist()):
-                tokens = np.append(encoder(raw), np.uint32(end_id))
+            texts = encoder(chunk.column("text").cast(pa.binary()).to_pylist())
+            for doc_id, tokens in zip(chunk.column("doc_id").to_pylist(), texts):
+                tokens = np.append(tokens, np.uint32(end_id))
                 if parts and held + len(tokens) > shard_tokens:
                     yield shard()
                     ids, parts, held = [], [], 0

@@ -13,6 +13,11 @@ import numpy as np
 _BLOCK = 512
 
 
+def _sorted_by(bits: np.ndarray) -> np.ndarray:
+    """Positions of the 0 bits, then of the 1 bits."""
+    return np.concatenate([np.flatnonzero(~bits), np.flatnonzero(bits)])
+
+
 class WaveletMatrix:
     def __init__(self, length: int, width: int, planes: bytes, ranks: bytes):
         """Wrap the stored form: ``width`` planes of ``length`` bits, and their counts of ones."""
@@ -25,6 +30,7 @@ class WaveletMatrix:
     def build(cls, ids: np.ndarray, width: int) -> WaveletMatrix:
         """Index non-negative ids below 2 ** width."""
         padded = -(-len(ids) // _BLOCK) * _BLOCK
+        ids = ids.astype(np.uint16 if width <= 16 else np.uint32)
         planes = np.zeros((width, padded // 8), np.uint8)
         ranks = np.zeros((width, padded // _BLOCK + 1), "<u4")
         for level in range(width):
@@ -33,7 +39,7 @@ class WaveletMatrix:
             planes[level, : len(packed)] = packed
             ones = np.bitwise_count(planes[level].view(np.uint64)).reshape(-1, _BLOCK // 64).sum(axis=1)
             ranks[level, 1:] = np.cumsum(ones)
-            ids = np.concatenate([ids[~bits], ids[bits]])
+            ids = ids.take(_sorted_by(bits))
         return cls(len(ids), width, planes.tobytes(), ranks.tobytes())
 
     def _bits(self, level: int) -> np.ndarray:
@@ -59,13 +65,14 @@ class WaveletMatrix:
 
     def ids(self) -> np.ndarray:
         """The whole sequence."""
-        ids = np.zeros(self.length, np.uint32)
+        kind = np.uint16 if self.width <= 16 else np.uint32
+        ids = np.zeros(self.length, kind)
         for level in reversed(range(self.width)):
             bits, below = self._bits(level), ids
             ids = np.empty_like(below)
-            ids[~bits], ids[bits] = below[: self.zeros[level]], below[self.zeros[level] :]
-            ids |= bits.astype(np.uint32) << np.uint32(self.width - 1 - level)
-        return ids
+            ids[_sorted_by(bits)] = below
+            ids |= bits.astype(kind) << kind(self.width - 1 - level)
+        return ids.astype(np.uint32)
 
     def __getitem__(self, at: int) -> int:
         """The id at one position."""
