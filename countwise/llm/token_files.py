@@ -9,7 +9,9 @@ tasks leave none behind, and the table can lie in any store Spark can reach.
 from __future__ import annotations
 
 import itertools
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,45 +26,43 @@ from countwise.llm.wavelet import WaveletMatrix
 
 # Words whose ids a task remembers; the first ones met include the frequent ones.
 _CACHED_WORDS = 300_000
-_PUNCTUATION = ".,;:!?"
+_PLAIN_WORD = re.compile("([A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+)([.,;:!?]*)")
 
 
 class Encoder:
     """Encodes texts word by word, remembering the ids of words already seen.
 
-    Right for tokenizers that ignore white space and case and split letters from
-    punctuation.  Most words are Latin letters with punctuation after them: their
-    letters are encoded once, whatever the case and punctuation, and many new ones go
-    through the tokenizer as one text.  All other words are encoded as they are.
+    For byte-level tokenizers that ignore white space and case and split letters
+    from punctuation.  A word of Latin letters with punctuation after them goes
+    straight to the tokenizer's model, in two parts, so its letters are encoded
+    once whatever the case and punctuation.  All other words pass through the
+    whole tokenizer.
     """
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.words: dict[bytes, bytes] = {}
         self.parts: dict[str, bytes] = {"": b""}
-        self.mark = self._ids("\x01")
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        split = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.symbols = {c: split(chr(c))[0][0] for c in range(0x21, 0x100) if _PLAIN_WORD.match("a" + chr(c)).end() == 2}
+
+    def _part(self, text: str) -> bytes:
+        ids = self.parts.get(text)
+        if ids is None:
+            tokens = self.tokenizer.model.tokenize(text.translate(self.symbols))
+            ids = self.parts[text] = array("I", [token.id for token in tokens]).tobytes()
+        return ids
 
     def _learn(self, words: set[bytes]) -> None:
         """Add the ids of new words."""
-        split = {}
         for word in words:
             text = word.decode()
-            letters = text.rstrip(_PUNCTUATION)
-            if letters.isalpha() and max(letters) <= "\xff":
-                split[word] = letters.lower(), text[len(letters) :]
+            plain = _PLAIN_WORD.fullmatch(text)
+            if plain:
+                self.words[word] = self._part(plain[1].lower()) + self._part(plain[2])
             else:
-                self.words[word] = self._ids(text).tobytes()
-        new = list({part for pair in split.values() for part in pair} - self.parts.keys())
-        if new:
-            ids = self._ids(" \x01 ".join([*new, ""]))
-            ends = np.flatnonzero(ids == self.mark[0])
-            raw, size = ids.tobytes(), ids.itemsize
-            starts = np.append(0, ends[:-1] + 1) * size
-            self.parts.update(zip(new, (raw[i:j] for i, j in zip(starts.tolist(), (ends * size).tolist()))))
-        self.words.update((word, self.parts[letters] + self.parts[tail]) for word, (letters, tail) in split.items())
+                ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+                self.words[word] = array("I", ids).tobytes()
 
     def __call__(self, texts: list[bytes]) -> list[np.ndarray]:
         """The ids of each UTF-8 text."""
@@ -78,7 +78,7 @@ class Encoder:
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, shard_tokens: int = 1 << 20, text: str = "text",
+    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, shard_tokens: int = 1 << 18, text: str = "text",
 ) -> None:
     """Encode every document and write the ids, in ascending doc_id order, to ``folder``.
 
