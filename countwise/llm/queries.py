@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countwise.llm import decontaminate, mixing, quality, simhash, token_files
+from countwise.llm import decontaminate, mixing, quality, simhash, token_files, warc
 from countwise.session import run_folder, table_path
 
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
@@ -67,3 +67,13 @@ def encode_and_read(spark: SparkSession, docs: DataFrame) -> DataFrame:
 def token_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every document's token ids start in the written files, how many they are, and their checksum."""
     return encode_and_read(spark, _table(spark, tables_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page written to web archives and read back: its payload's size and digest, and what it revisits."""
+    folder = run_folder(spark, "archives")
+    warc.write_archives(_table(spark, tables_dir, "pages"), folder)
+    page = lambda column: F.nullif(F.regexp_extract(column, "^urn:page:(.*)$", 1), F.lit("")).cast("bigint")
+    return warc.read_archives(spark, folder).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
+    )
