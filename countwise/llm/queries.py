@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countwise.llm import decontaminate, mixing, quality, simhash, token_files, warc
+from countwise.llm import decontaminate, mixing, quality, repeats, simhash, token_files, warc
 from countwise.session import run_folder, table_path
 
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
@@ -77,3 +77,9 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warc.read_archives(spark, folder).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
     )
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that earlier ones hold."""
+    cut = repeats.remove_repeats(_table(spark, tables_dir, "documents"), length=50)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
