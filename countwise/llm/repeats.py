@@ -82,8 +82,12 @@ def _anchors(texts: pa.Array, length: int) -> dict[str, np.ndarray]:
 
 
 def _anchor_table(docs: DataFrame, length: int) -> DataFrame:
-    """All anchors; ``known`` marks those whose surroundings occur in an earlier document of
-    the same chunk, so text that very many documents share adds one row a chunk to later sorts."""
+    """All anchors, packed into few columns since all of them are shuffled.
+
+    ``place`` holds the first window, the number of further windows and, as its last bit,
+    whether the surroundings are known to occur in an earlier document of the same chunk.
+    So text that very many documents share adds one row a chunk to later sorts.
+    """
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in textbuf.chunks(batches, "text", 4 * textbuf.CHUNK_BYTES):
@@ -96,26 +100,29 @@ def _anchor_table(docs: DataFrame, length: int) -> DataFrame:
             known = np.zeros(len(order), bool)
             known[order] = ids[order] > ids[order][np.flatnonzero(~same)][group] if len(order) else False
             rest = found["around"] << 32 | found["before"] << 16 | found["after"]
+            place = found["first"] << 16 | (found["last"] - found["first"]) << 1 | known
             # known rows are spread evenly, as nothing is left to compare
             prefix = np.where(known, textbuf.mix((ids * 31 + found["first"]).astype(np.uint64)).view(np.int64), found["prefix"])
-            columns = [ids, found["first"].astype(np.int32), found["last"].astype(np.int32), prefix, rest, known]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "first", "last", "prefix", "rest", "known"])
+            columns = [pa.array(c) for c in (ids, place, prefix, rest)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "place", "prefix", "rest"])
 
-    return docs.mapInArrow(anchors, "doc_id bigint, first int, last int, prefix bigint, rest bigint, known boolean")
+    return docs.mapInArrow(anchors, "doc_id bigint, place bigint, prefix bigint, rest bigint")
 
 
 def _repeated_anchors(anchors: DataFrame) -> DataFrame:
-    """Anchors whose windows all repeat earlier ones (``whole``), and those of which some may."""
+    """Anchors whose windows all repeat earlier ones, and with their ``prefix`` those of which some may."""
     by = lambda *columns: Window.partitionBy("prefix", *columns)
-    unlike = lambda over: F.min("doc_id").over(over) < F.max("doc_id").over(over)
-    rest = F.col("rest")
+    differ = lambda column, over: F.min(column).over(over) < F.max(column).over(over)
+    part = lambda column, shift, bits: F.shiftright(column, shift).bitwiseAND(F.lit((1 << bits) - 1))
+    near = lambda column: (F.col(column) > 0) & differ("around", by(column)) & differ("doc_id", by(column))
     return (
-        anchors.repartition("prefix").withColumn("shared", unlike(by())).where("shared OR known")
-        .withColumns({"around": F.shiftright(rest, 32), "before": F.shiftright(rest, 16).bitwiseAND(F.lit(0xFFFF)), "after": rest.bitwiseAND(F.lit(0xFFFF))})
+        anchors.repartition("prefix").withColumn("known", part("place", 0, 1) == 1)
+        .withColumn("shared", differ("doc_id", by())).where("shared OR known")
+        .withColumns({"around": F.shiftright("rest", 32), "before": part("rest", 16, 16), "after": part("rest", 0, 16)})
         .withColumn("whole", F.col("known") | (F.col("doc_id") > F.min("doc_id").over(by("around"))))
-        .withColumn("near_before", unlike(by("before")) & (F.col("before") > 0))
-        .withColumn("near_after", unlike(by("after")) & (F.col("after") > 0))
-        .where("whole OR near_before OR near_after").select("doc_id", "first", "last", "prefix", "whole")
+        .withColumn("near", near("before")).withColumn("near", F.col("near") | near("after")).where("whole OR near")
+        .withColumns({"first": F.shiftright("place", 16).cast("int"), "more": part("place", 1, 15).cast("int")})
+        .select("doc_id", "first", (F.col("first") + F.col("more")).alias("last"), F.when(~F.col("whole"), F.col("prefix")).alias("prefix"))
     )
 
 
@@ -146,17 +153,17 @@ def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text") -> Dat
     ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and
     ``kept`` (the other bytes, joined).  A document without id is kept whole and
     does not count as a source of repeats.  Rows with the same doc_id must have the
-    same text.  ``length`` must be over 16.
+    same text.  ``length`` must be over 16 and below 32,768.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
     repeated = written(_repeated_anchors(_anchor_table(texts.where("doc_id IS NOT NULL"), length)), "repeated-anchors")
-    open_anchors = repeated.where("NOT whole").groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "prefix")).alias("anchors"))
+    open_anchors = repeated.where("prefix IS NOT NULL").groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "prefix")).alias("anchors"))
     same = Window.partitionBy("window", "prefix")
     windows = (
         _windows(texts.join(open_anchors, "doc_id"), length)
         .withColumn("source", F.min("doc_id").over(same)).where("doc_id > source").select("doc_id", "first", F.col("first").alias("last"))
     )
-    runs = repeated.where("whole").select("doc_id", "first", "last").union(windows)
+    runs = repeated.where("prefix IS NULL").select("doc_id", "first", "last").union(windows)
     runs = runs.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
