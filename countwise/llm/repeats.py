@@ -156,11 +156,13 @@ def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text") -> Dat
     same text.  ``length`` must be over 16 and below 32,768.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
-    repeated = written(_repeated_anchors(_anchor_table(texts.where("doc_id IS NOT NULL"), length)), "repeated-anchors")
+    # both joins below read the same rows, so Spark shuffles the texts once
+    named = texts.where("doc_id IS NOT NULL")
+    repeated = written(_repeated_anchors(_anchor_table(named, length)), "repeated-anchors")
     open_anchors = repeated.where("prefix IS NOT NULL").groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "prefix")).alias("anchors"))
     same = Window.partitionBy("window", "prefix")
     windows = (
-        _windows(texts.join(open_anchors, "doc_id"), length)
+        _windows(named.join(open_anchors, "doc_id"), length)
         .withColumn("source", F.min("doc_id").over(same)).where("doc_id > source").select("doc_id", "first", F.col("first").alias("last"))
     )
     runs = repeated.where("prefix IS NULL").select("doc_id", "first", "last").union(windows)
@@ -186,4 +188,6 @@ def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text") -> Dat
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     schema = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
-    return texts.join(runs, "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(cut, schema)
+    joined = named.join(runs, "doc_id", "left").select("doc_id", "text", "runs")
+    unnamed = texts.where("doc_id IS NULL").select("doc_id", "text", F.lit(None).cast(joined.schema["runs"].dataType).alias("runs"))
+    return joined.union(unnamed).mapInArrow(cut, schema)
