@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countwise.llm import decontaminate, mixing, quality, repeats, simhash, token_files, warc
+from countwise.llm import decontaminate, language_model, licenses, mixing, quality, repeats, simhash, token_files, warc
 from countwise.session import run_folder, table_path
 
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
@@ -83,3 +83,15 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the 50-byte strings that earlier ones hold."""
     cut = repeats.remove_repeats(_table(spark, tables_dir, "documents"), length=50)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language-model scores of every document; a seventh of them is held out of training."""
+    held_out = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(7)) == 2
+    scored = language_model.score_texts(_table(spark, tables_dir, "documents"), learn=~held_out)
+    return scored.withColumn("learned", ~F.col("learned")).withColumnRenamed("learned", "held_out")
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licenses that every document names, with the share of the notice that it holds."""
+    return licenses.find_licenses(_table(spark, tables_dir, "documents"))
