@@ -17,8 +17,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _TWO_POW_52 = float(2**52)
-# Largest Poisson mean whose inverse-CDF table is built (about mean + 40 sd entries).
-MAX_POISSON_MEAN = 10_000.0
+# Largest Poisson mean whose inverse-CDF table is built (about mean + 40 sd entries);
+# draws with larger means are sums of draws with smaller ones.
+MAX_POISSON_MEAN = 1_000.0
 
 
 def _col(c: Column | str) -> Column:
@@ -49,10 +50,17 @@ def poisson_cdf_table(lam: float) -> list[float]:
 
 
 def poisson(lam: float, seed: int, *keys: Column | str, name: str = "poisson") -> Column:
-    """Poisson(``lam``) integer draws by inverse CDF: the number of CDF steps below ``u``."""
-    cdf = F.array(*[F.lit(c) for c in poisson_cdf_table(lam)])
-    u = keyed_uniform(seed, name, *keys)
-    return F.aggregate(cdf, F.lit(0), lambda acc, c: acc + F.when(c < u, F.lit(1)).otherwise(F.lit(0)))
+    """Poisson(``lam``) integer draws by inverse CDF: the number of CDF steps below ``u``.
+
+    A large mean is split evenly over several keyed draws, whose sum is returned.
+    """
+    draws = max(1, math.ceil(lam / MAX_POISSON_MEAN))
+    cdf = F.array(*[F.lit(c) for c in poisson_cdf_table(lam / draws)])
+    below = lambda u: F.aggregate(cdf, F.lit(0), lambda acc, c: acc + F.when(c < u, F.lit(1)).otherwise(F.lit(0)))
+    if draws == 1:
+        return below(keyed_uniform(seed, name, *keys))
+    parts = F.sequence(F.lit(1), F.lit(draws))
+    return F.aggregate(parts, F.lit(0), lambda acc, part: acc + below(keyed_uniform(seed, name, *keys, part)))
 
 
 def exponential(rate: float, seed: int, *keys: Column | str, name: str = "exponential") -> Column:

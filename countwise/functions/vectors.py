@@ -47,7 +47,9 @@ def element(v: Column | str, i: int) -> Column:
 
 
 def set_element(v: Column | str, i: int, value: float) -> Column:
-    """``v`` with element ``i`` replaced; null when ``i`` is out of range."""
+    """``v`` with element ``i`` (from 0) replaced; null when ``v`` is too short."""
+    if i < 0:
+        raise ValueError("element numbers start at 0")
     v = _col(v)
     replaced = F.transform(v, lambda x, j: F.when(j == F.lit(i), F.lit(float(value))).otherwise(x))
     return F.when(F.size(v) > F.lit(i), replaced)

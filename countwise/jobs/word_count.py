@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 
 from countwise.jobs.common import job_session
 from countwise.operators.counting import rank_counts, word_count
-from countwise.sources.text import read_lines
+from countwise.sources.text import read_text
 
 USAGE = "usage: word_count INPUT [INPUT ...] [--output DIR] [--preview N]"
 
 
 def ranked_file_word_count(spark: SparkSession, paths: list[str]) -> DataFrame:
     """``word, count, rank`` over the lines of the given files."""
-    return rank_counts(word_count(read_lines(spark, *paths)))
+    return rank_counts(word_count(read_text(spark, *paths)))
 
 
 def write_ranked(ranked: DataFrame, path: str, mode: str = "errorifexists") -> None:

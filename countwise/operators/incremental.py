@@ -1,236 +1,122 @@
-"""A persistent merged-count table, kept current by upserting load batches.
-
-The table is merge-on-read, the layout of log-structured tables:
-
-* ``deltas/<run>/part=<i>/`` -- per-key totals of one load batch
-  (``key, count, first_loaded_at, last_loaded_at``);
-* ``snapshots/<seq>-<id>/`` -- the full totals after commit ``seq``, written
-  every ``compact_every`` commits so reads never merge more than a few deltas;
-* ``rejects/<run>/part=<i>/`` -- the lines of one load batch that are not
-  valid records, with their file name and line number;
-* ``log/<seq>.json`` -- the commit log, one small JSON file per applied
-  batch (``seq, batch, delta, rejects, snapshot``), created only if absent,
-  so two writers cannot both commit the same sequence number.
-
-A batch is identified by an orderable key: its load time, or, for a stream,
-its micro-batch id (one table uses one kind).
-
-Applying pending loads takes one pass over the input: valid records are
-pre-aggregated per (batch, key) and written as deltas in one job.  The batches
-are then committed one by one in load order by appending their log rows.  A
-batch counts as applied only once its log row exists, so a restart reads the
-log, skips the applied batches and applies each remaining one exactly once;
-deltas or snapshots left behind by a stop are never referenced.  The current
-totals are the last snapshot plus the later deltas, summed per key.
+"""A persistent merged-count table, kept current by applying each load once.
+
+Every commit is one folder with two Parquet tables: ``entries`` (totals per key,
+and the lines that are not valid records) and ``loads`` (what was applied).  It is
+written aside and then renamed into place, so a stop leaves either all of a
+commit or nothing that is read.  The totals are the sum of all commits; sums,
+minima and maxima do not depend on the order in which loads arrive.  After some
+commits they are added up into one, in the folder of a new generation; the highest
+generation counts.  A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from countwise.operators.records import parse_count_records
 
-TOTALS_SCHEMA = T.StructType(
-    [
-        T.StructField("key", T.ArrayType(T.StringType())),
-        T.StructField("count", T.LongType()),
-        T.StructField("first_loaded_at", T.TimestampType()),
-        T.StructField("last_loaded_at", T.TimestampType()),
-    ]
-)
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
-
-
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hadoop_path = _fs(spark, path)
-    return bool(fs.exists(hadoop_path))
-
-
-def _create_file(spark: SparkSession, path: str, text: str) -> None:
-    """Create ``path`` with ``text``; fails if it already exists."""
-    fs, hadoop_path = _fs(spark, path)
-    stream = fs.create(hadoop_path, False)
-    try:
-        stream.write(bytearray(text.encode("utf-8")))
-    finally:
-        stream.close()
-
-
-def _read_files(spark: SparkSession, folder: str) -> list[str]:
-    fs, hadoop_path = _fs(spark, folder)
-    if not fs.exists(hadoop_path):
-        return []
-    jvm = spark.sparkContext._jvm
-    texts = []
-    for status in fs.listStatus(hadoop_path):
-        name = status.getPath().getName()
-        if not name.endswith(".json"):
-            continue
-        stream = fs.open(status.getPath())
-        try:
-            texts.append(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-        finally:
-            stream.close()
-    return texts
-
-
-def _entry(seq: int, batch, delta: str | None, snapshot: str | None, rejects: str | None = None) -> T.Row:
-    return T.Row(seq=seq, batch=batch, delta=delta, snapshot=snapshot, rejects=rejects)
-
-
-def _encode_batch(batch) -> dict:
-    if isinstance(batch, dt.datetime):
-        if batch.tzinfo is None:
-            batch = batch.astimezone()
-        return {"kind": "timestamp", "value": batch.astimezone(dt.timezone.utc).isoformat()}
-    return {"kind": "int", "value": int(batch)}
-
-
-def _decode_batch(data: dict):
-    if data["kind"] == "timestamp":
-        return dt.datetime.fromisoformat(data["value"]).astimezone().replace(tzinfo=None)
-    return int(data["value"])
-
-
-REJECT_COLUMNS = ("file_name", "line_no", "line", "loaded_at")
-
-
-def _batch_totals(records: DataFrame, *group: str) -> DataFrame:
-    return (
-        records.filter(F.col("valid"))
-        .groupBy(*group, "key")
-        .agg(
-            F.sum(F.col("count").cast("long")).alias("count"),
-            F.min("loaded_at").alias("first_loaded_at"),
-            F.max("loaded_at").alias("last_loaded_at"),
-        )
-    )
+REJECTS = "file_name string, line_no bigint, line string, loaded_at timestamp"
+TOTALS = "key array<string>, count bigint, first_loaded_at timestamp, last_loaded_at timestamp"
+ENTRIES = f"{TOTALS}, reject struct<{REJECTS}>, copies bigint"
+LOADS = "source string, loaded_at timestamp, batch bigint"
 
 
 class CountTotalsTable:
-    """Totals per composite key, upserted one load batch at a time."""
+    """Totals per composite key, and the loads they are made of.
+
+    A load is known by its load time, or for a stream by the stream's source
+    name and micro-batch id.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, compact_every: int = 8):
+    def __init__(self, spark: SparkSession, path: str, compact_every: int = 64):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.compact_every = max(1, int(compact_every))
-        self._entries = self._read_log()
-
-    def _read_log(self) -> list:
-        entries = []
-        for text in _read_files(self.spark, f"{self.path}/log"):
-            data = json.loads(text)
-            entries.append(
-                _entry(data["seq"], _decode_batch(data["batch"]), data["delta"], data["snapshot"], data.get("rejects"))
-            )
-        return sorted(entries, key=lambda r: r.seq)
+        self.compact_every = compact_every
+
+    def _hadoop(self, path: str):
+        hadoop_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+    def _names(self, folder: str) -> list[str]:
+        fs, path = self._hadoop(folder)
+        return sorted(s.getPath().getName() for s in fs.listStatus(path)) if fs.exists(path) else []
+
+    def _generation(self) -> int:
+        return max((int(name) for name in self._names(f"{self.path}/generations")), default=0)
+
+    def _read(self, table: str, schema: str) -> DataFrame:
+        folder = f"{self.path}/generations/{self._generation():08d}"
+        if not self._names(folder):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{folder}/*/{table}")
+
+    def _put(self, entries: DataFrame, loads: DataFrame, generation: int) -> None:
+        """Write a commit aside, then rename it into the folder of its generation."""
+        name = uuid.uuid4().hex
+        entries.write.parquet(f"{self.path}/staged/{name}/entries")
+        loads.write.parquet(f"{self.path}/staged/{name}/loads")
+        folder = f"{self.path}/generations/{generation:08d}"
+        fs, target = self._hadoop(folder)
+        fs.mkdirs(target)
+        if not fs.rename(self._hadoop(f"{self.path}/staged/{name}")[1], self._hadoop(f"{folder}/{name}")[1]):
+            raise OSError(f"cannot commit to {folder}")
 
     def applied_batches(self) -> list:
-        """Load times of the batches already applied, in order."""
-        return [row.batch for row in self._entries]
+        """Load times, or micro-batch ids, of all loads applied, in order."""
+        return sorted(row[0] or row[1] or 0 for row in self._read("loads", LOADS).select("loaded_at", "batch").collect())
 
     def current(self) -> DataFrame:
-        """The totals after the last committed batch (empty before the first)."""
-        if not self._entries:
-            return self.spark.createDataFrame([], TOTALS_SCHEMA)
-        start, paths = 0, []
-        for i, row in enumerate(self._entries):
-            if row.snapshot:
-                start, paths = i + 1, [row.snapshot]
-        paths += [row.delta for row in self._entries[start:] if row.delta]
-        if not paths:
-            return self.spark.createDataFrame([], TOTALS_SCHEMA)
-        parts = self.spark.read.schema(TOTALS_SCHEMA).parquet(*paths)
-        if len(paths) == 1 and self._entries[start - 1 if start else 0].snapshot == paths[0]:
-            return parts
-        return parts.groupBy("key").agg(
-            F.sum("count").alias("count"),
-            F.min("first_loaded_at").alias("first_loaded_at"),
-            F.max("last_loaded_at").alias("last_loaded_at"),
+        """The totals of all loads applied (empty before the first)."""
+        return self._read("entries", ENTRIES).where("key IS NOT NULL").groupBy("key").agg(
+            F.sum("count").alias("count"), F.min("first_loaded_at").alias("first_loaded_at"), F.max("last_loaded_at").alias("last_loaded_at")
         )
 
     def rejects(self) -> DataFrame:
-        """Every line of the applied batches that was not a valid record."""
-        paths = [row.rejects for row in self._entries if row.rejects]
-        if not paths:
-            return self.spark.createDataFrame([], "file_name string, line_no bigint, line string, loaded_at timestamp")
-        return self.spark.read.parquet(*paths)
-
-    def _commit(self, batch, delta: str | None, rejects: str | None = None) -> None:
-        last = self._entries[-1].batch if self._entries else None
-        if last is not None and batch <= last:
-            raise ValueError(f"batch {batch} is not after the last applied batch {last}")
-        seq = len(self._entries) + 1
-        snapshot = None
-        if seq % self.compact_every == 0:
-            pending = self._entries + [_entry(seq, batch, delta, None)]
-            snapshot = f"{self.path}/snapshots/{seq:06d}-{uuid.uuid4().hex[:8]}"
-            saved, self._entries = self._entries, pending
-            try:
-                self.current().write.parquet(snapshot)
-            finally:
-                self._entries = saved
-        record = {"seq": seq, "batch": _encode_batch(batch), "delta": delta, "rejects": rejects, "snapshot": snapshot}
-        _create_file(self.spark, f"{self.path}/log/{seq:020d}.json", json.dumps(record))
-        self._entries.append(_entry(seq, batch, delta, snapshot, rejects))
-
-    def _stage(self, records: DataFrame, part: F.Column | None) -> tuple[str, str]:
-        """Write per-key deltas and rejects of the records, by ``part``; return both folders."""
-        run = uuid.uuid4().hex[:12]
-        deltas, rejects = f"{self.path}/deltas/{run}", f"{self.path}/rejects/{run}"
-        staged = records.withColumn("part", part if part is not None else F.lit(0))
-        _batch_totals(staged, "part").write.partitionBy("part").parquet(deltas)
-        keep = [c for c in REJECT_COLUMNS if c in records.columns]
-        staged.filter(~F.col("valid")).select(*keep, "part").write.partitionBy("part").parquet(rejects)
-        return deltas, rejects
-
-    def _existing(self, folder: str, i: int) -> str | None:
-        path = f"{folder}/part={i}"
-        return path if _path_exists(self.spark, path) else None
-
-    def apply_batch(self, lines: DataFrame, batch, line_col: str = "line") -> bool:
-        """Apply all of ``lines`` as one batch keyed ``batch``; skip it if already applied.
-
-        Returns whether the batch was applied.  Replaying a batch key that is
-        not after the last applied one does nothing, which makes a replayed
-        stream micro-batch harmless.
+        """Every line of the loads applied that was not a valid record."""
+        rejected = self._read("entries", ENTRIES).where("reject IS NOT NULL")
+        return rejected.select("reject", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies"))).select("reject.*")
+
+    def _commit(self, lines: DataFrame, loads: DataFrame, line_col: str) -> None:
+        """Add the lines in one pass: valid records by key, all others as they are."""
+        generation = self._generation()
+        if len(self._names(f"{self.path}/generations/{generation:08d}")) >= self.compact_every:
+            rejected = self._read("entries", ENTRIES).where("reject IS NOT NULL")
+            totals = self.current().withColumns({"reject": F.lit(None).cast(f"struct<{REJECTS}>"), "copies": F.lit(None).cast("bigint")})
+            self._put(totals.unionByName(rejected), self._read("loads", LOADS), generation + 1)
+            generation += 1
+        records = parse_count_records(lines, line_col)
+        fields = [field.split() for field in REJECTS.split(", ")]
+        reject = F.struct(*((F.col(n) if n in records.columns else F.lit(None)).cast(kind).alias(n) for n, kind in fields))
+        loaded_at = F.when(F.col("valid"), F.col("loaded_at"))
+        entries = records.groupBy(F.when(F.col("valid"), F.col("key")).alias("key"), F.when(~F.col("valid"), reject).alias("reject")).agg(
+            F.sum(F.when(F.col("valid"), F.col("count").cast("bigint"))).alias("count"), F.min(loaded_at).alias("first_loaded_at"),
+            F.max(loaded_at).alias("last_loaded_at"), F.count("*").alias("copies"),
+        )
+        self._put(entries.select("key", "count", "first_loaded_at", "last_loaded_at", "reject", "copies"), loads, generation)
+
+    def apply_batch(self, lines: DataFrame, batch: int, source: str = "", line_col: str = "line") -> bool:
+        """Apply all of ``lines`` as micro-batch ``batch`` of a stream, unless it was applied.
+
+        Ids restart with a stream's checkpoint, so ``source`` should name the
+        checkpoint.  Returns whether the batch was applied.
         """
-        if self._entries and batch <= self._entries[-1].batch:
+        if not self._read("loads", LOADS).where((F.col("source") == source) & (F.col("batch") == batch)).isEmpty():
             return False
-        deltas, rejects = self._stage(parse_count_records(lines, line_col), None)
-        self._commit(batch, self._existing(deltas, 0), self._existing(rejects, 0))
+        self._commit(lines, self.spark.createDataFrame([(source, None, batch)], LOADS), line_col)
         return True
 
-    def upsert(self, records: DataFrame, batch) -> None:
-        """Apply one batch of parsed records (``valid, count, key, loaded_at``)."""
-        deltas, rejects = self._stage(records, None)
-        self._commit(batch, self._existing(deltas, 0), self._existing(rejects, 0))
-
     def apply_loads(self, lines: DataFrame, line_col: str = "line", batch_col: str = "loaded_at") -> DataFrame:
-        """Upsert every load batch of ``lines`` not yet applied, in load order."""
-        records = parse_count_records(lines, line_col)
-        if batch_col != "loaded_at":
-            records = records.withColumnRenamed(batch_col, "loaded_at")
-        applied = self.applied_batches()
-        if applied:
-            records = records.filter(F.col("loaded_at") > F.lit(applied[-1]))
-        # The pending load times: one value per load batch.
-        pending = [r.loaded_at for r in records.select("loaded_at").distinct().orderBy("loaded_at").collect()]
-        if not pending:
-            return self.current()
-        index = F.create_map(*[x for i, b in enumerate(pending) for x in (F.lit(b), F.lit(i))])
-        deltas, rejects = self._stage(records, index[F.col("loaded_at")])
-        for i, batch in enumerate(pending):
-            self._commit(batch, self._existing(deltas, i), self._existing(rejects, i))
+        """Apply every load of ``lines`` not yet applied, whenever it arrives; return the totals.
+
+        Lines without a load time form one load.
+        """
+        lines = lines.withColumnRenamed(batch_col, "loaded_at")
+        applied = self._read("loads", LOADS).where("batch IS NULL").select(F.col("loaded_at").alias("applied_at"))
+        pending = lambda rows: rows.join(applied, F.col("loaded_at").eqNullSafe(F.col("applied_at")), "left_anti")
+        loads = pending(lines.select("loaded_at").distinct()).select(F.lit("").alias("source"), "loaded_at", F.lit(None).cast("bigint").alias("batch"))
+        if not loads.isEmpty():
+            self._commit(pending(lines), loads, line_col)
         return self.current()

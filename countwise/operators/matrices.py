@@ -50,6 +50,14 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
     return rows.select("matrix_id", "row_id", "vals").dropDuplicates()
 
 
+def vals_hash() -> Column:
+    """A 64-bit hash of ``vals`` that also tells null cells and their places apart.
+
+    The hash function skips nulls, so a mask of them is hashed as well.
+    """
+    return F.xxhash64("vals", F.transform("vals", lambda x: x.isNull())).alias("vals_hash")
+
+
 def light_rows(rows: DataFrame) -> DataFrame:
     """Distinct rows reduced to ``matrix_id, row_id, width, no_vals`` (+ ``vals_hash``).
 
@@ -63,7 +71,7 @@ def light_rows(rows: DataFrame) -> DataFrame:
         "row_id",
         F.when(F.col("vals").isNotNull(), F.size("vals")).alias("width"),
         F.col("vals").isNull().alias("no_vals"),
-        F.xxhash64("vals").alias("vals_hash"),
+        vals_hash(),
     )
     return light.dropDuplicates()
 
@@ -156,7 +164,7 @@ def column(rows: DataFrame, j: int) -> DataFrame:
         "row_id",
         F.when(F.col("vals").isNotNull(), F.size("vals")).alias("width"),
         F.col("vals").isNull().alias("no_vals"),
-        F.xxhash64("vals").alias("vals_hash"),
+        vals_hash(),
         F.get("vals", F.lit(j)).alias("value"),
     ).dropDuplicates(["matrix_id", "row_id", "vals_hash", "width", "no_vals"])
     info = summary(picked).filter(F.col("valid") & (F.col("max_cols") > F.lit(j)))
@@ -183,7 +191,7 @@ def transpose(rows: DataFrame) -> DataFrame:
     flat = rows.select(
         "matrix_id",
         F.col("row_id").alias("i"),
-        F.xxhash64("vals").alias("vals_hash"),
+        vals_hash(),
         F.posexplode("vals").alias("j", "value"),
     )
     placed = flat.withColumn("j", F.col("j").cast("long")).repartition("matrix_id", "j")
@@ -244,7 +252,7 @@ def row_means(rows: DataFrame) -> DataFrame:
     n = F.size("vals")
     means = rows.select(
         *KEYS,
-        F.xxhash64("vals").alias("vals_hash"),
+        vals_hash(),
         F.col("vals").isNull().alias("no_vals"),
         F.when(n > F.lit(0), vec.total("vals") / n).alias("mean"),
     )
@@ -274,7 +282,7 @@ def heatmap_tiles(rows: DataFrame, tile: int = 10) -> DataFrame:
         *KEYS,
         width.alias("width"),
         F.col("vals").isNull().alias("no_vals"),
-        F.xxhash64("vals").alias("vals_hash"),
+        vals_hash(),
         F.when(width > F.lit(0), F.transform(spans, partial)).alias("tiles"),
     ).dropDuplicates([*KEYS, "vals_hash", "width", "no_vals"])
     info = summary(reduced).filter(F.col("valid")).select("matrix_id")

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from countwise.session import checkpoint_root
+
 _PART = "__cw_part"
 _ROW = "__cw_row"
 _OFFSET = "__cw_offset"
@@ -38,7 +40,10 @@ def with_global_rank(
     ``order`` within each partition.
     """
     n = _partitions(df, num_partitions)
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    checkpoint_root(df.sparkSession)  # sets a folder in local sessions without one
+    # Partition borders are sampled anew each time a plan runs, and both reads below
+    # must see the same ones, so the sorted rows are written once.
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint()
     # monotonically_increasing_id = (partition index << 33) + position in the partition
     tagged = ranged.withColumn(_PART, F.spark_partition_id()).withColumn(
         _ROW, F.monotonically_increasing_id()

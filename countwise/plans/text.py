@@ -18,9 +18,9 @@ HEAVY_HITTER_SHARE = 0.001
 HEAVY_HITTER_ERROR = 0.0001
 
 
-def corpus_lines(spark: SparkSession, tables_dir: str, spread_rows: bool = True) -> DataFrame:
-    """The corpus; for aggregations, spread over all cores when stored as too few row groups."""
-    return read_table(spark, tables_dir, "corpus_lines", spread_rows=spread_rows)
+def corpus_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines of all corpus files."""
+    return read_table(spark, tables_dir, "corpus_lines")
 
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,13 +40,13 @@ def top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def split_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line split into its space-separated fields."""
-    lines = corpus_lines(spark, tables_dir, spread_rows=False)
+    lines = corpus_lines(spark, tables_dir)
     return lines.select("path", "line_no", split_column("line", " ").alias("fields"))
 
 
 def line_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per token occurrence with its file, line number and position."""
-    return counting.line_tokens(corpus_lines(spark, tables_dir, spread_rows=False))
+    return counting.line_tokens(corpus_lines(spark, tables_dir))
 
 
 def word_frequency_spectrum(spark: SparkSession, tables_dir: str) -> DataFrame:

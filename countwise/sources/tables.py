@@ -7,21 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from countwise.session import table_path
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin the rows over more tasks when a scan yields too few.
-
-    A table stored as one large row group is read by one task, which would
-    leave every other core idle for heavy per-row work such as tokenizing.
-    Only then are the rows redistributed (one shuffle of the scanned
-    columns); a scan that is already split over enough tasks is unchanged.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread_rows: bool = False) -> DataFrame:
-    """Read table ``name``; with ``spread_rows``, spread an under-split scan."""
-    df = spark.read.parquet(table_path(tables_dir, name))
-    return spread(df) if spread_rows else df
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read table ``name``."""
+    return spark.read.parquet(table_path(tables_dir, name))

@@ -43,6 +43,13 @@ def number_lines(positioned: DataFrame, keys: tuple[str, ...] = ("path",)) -> Da
     return numbered.withColumn("line_no", line_no).drop("__block", "__seq", "__first", "__n", "__before")
 
 
+def read_text(spark: SparkSession, *paths: str) -> DataFrame:
+    """``line`` for every line of every listed path, without numbers: one scan and no shuffle."""
+    if not paths:
+        raise ValueError(USAGE_READ)
+    return reduce(DataFrame.union, [spark.read.text(path) for path in paths]).withColumnRenamed("value", "line")
+
+
 def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
     """``input_no, path, line_no, line`` for every line of every listed path.
 

@@ -2,7 +2,7 @@
 into a :class:`~countwise.operators.incremental.CountTotalsTable`.
 
 Every micro-batch (the files that landed since the last one) is one load
-batch, keyed by its micro-batch id.  Lines get their file name and line
+batch, keyed by the checkpoint and its micro-batch id.  Lines get their file name and line
 number from the input splits, exactly as in the batch reader, so malformed
 lines are set aside with both.  The stream's checkpoint tracks which files
 were taken; the table's commit log makes a replayed micro-batch a no-op.
@@ -64,7 +64,7 @@ def start_count_merge(
     table = CountTotalsTable(spark, table_path)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.apply_batch(numbered_batch(batch), batch_id)
+        table.apply_batch(numbered_batch(batch), batch_id, source=checkpoint)
 
     writer = (
         read_count_files(spark, folder, file_glob, max_files_per_trigger)

@@ -87,3 +87,15 @@ SQL_CHECKED = [n[: -len("_SQL")].lower() for n in dir(plans) if n.endswith("_SQL
 @pytest.mark.parametrize("name", SQL_CHECKED)
 def test_plans_match_sql(spark, odd_dir, name):
     assert_same_rows(getattr(plans, name)(spark, odd_dir), getattr(plans, name.upper() + "_SQL"), odd_dir)
+
+
+def test_rows_that_differ_in_null_cells_are_not_copies(spark):
+    from countwise.operators import matrices
+
+    schema = "matrix_id long, row_id long, vals array<double>"
+    for first, second in (([1.0, None], [None, 1.0]), ([5.0, None], [5.0]), ([None], [])):
+        rows = spark.createDataFrame([(1, 0, first), (1, 0, second), (1, 0, first)], schema)
+        assert matrices.light_rows(rows).count() == 2
+        assert matrices.row_means(rows).count() == 2
+        for query in (matrices.transpose, matrices.heatmap_tiles, lambda rows: matrices.column(rows, 0)):
+            assert query(rows).count() == 0

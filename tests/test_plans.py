@@ -75,15 +75,6 @@ def test_light_matrix_queries_shuffle_no_arrays(spark, sf_small, name):
     assert not any(re.search(r"(?<!\w)vals#", line) for line in inputs), inputs
 
 
-def test_spread_only_under_split_scans(spark, sf_small):
-    from countwise.sources.tables import spread
-
-    one = spark.range(10).coalesce(1)
-    assert spread(one, 4).rdd.getNumPartitions() == 4
-    many = spark.range(100).repartition(6)
-    assert spread(many, 4) is many
-
-
 def test_checkpoint_root_is_read_from_the_session(spark):
     from countwise.session import checkpoint_root, run_folder
 

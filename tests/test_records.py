@@ -104,6 +104,14 @@ def test_incremental_restart_applies_each_batch_once(spark, sf_small):
     assert again.exceptAll(result).count() == 0
 
 
+def test_late_loads_are_applied(spark):
+    load = lambda count, hour: spark.sql(f"SELECT '{count},a' AS line, timestamp'2026-03-02 {hour}:00:00' AS loaded_at")
+    table = CountTotalsTable(spark, os.path.join(tempfile.mkdtemp(prefix="late-"), "t"), compact_every=2)
+    counts = [table.apply_loads(load(*x)).first()["count"] for x in ((5, 12), (3, 11), (3, 11), (2, 10), (5, 12), (1, 13))]
+    assert counts == [5, 8, 8, 10, 10, 11]
+    assert len(table.applied_batches()) == 4
+
+
 def test_prefix_rollup(spark):
     df = _lines(spark, ["3,web,GET,/", "2,web,PUT", "5,api", "1"])
     rolled = records.prefix_rollup(records.merge_counts(records.parse_count_records(df)))
@@ -146,4 +154,9 @@ def test_streaming_merge_with_restart(spark):
     assert table.applied_batches() == [0, 1, 2]
     merged = {tuple(r.key): r["count"] for r in table.current().collect()}
     assert merged[("w",)] == 14 and merged[("x", "y")] == 8
-    assert table.apply_batch(spark.createDataFrame([("f", 1, "5,w")], "file_name string, line_no long, line string"), 1) is False
+    assert table.apply_batch(spark.createDataFrame([("f", 1, "5,w")], "file_name string, line_no long, line string"), 1, checkpoint) is False
+    # Micro-batch ids restart with a new checkpoint; its files are still new.
+    fresh = os.path.join(folder, "ck2")
+    start_count_merge(spark, inbox, table_path, fresh, file_glob="three.csv", available_now=True).awaitTermination()
+    merged = {tuple(r.key): r["count"] for r in CountTotalsTable(spark, table_path).current().collect()}
+    assert merged[("w",)] == 24

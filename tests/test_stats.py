@@ -172,3 +172,11 @@ def test_fixed_bounds_histogram_and_uniform_vector(spark):
     got = {r.id: r.u for r in ids.collect()}
     assert all(len(u) == 4 and all(0 < x < 1 for x in u) for u in got.values())
     assert spark.range(1).select(rnd.uniform_vector(F.col("id"), 0, 9).alias("u")).first().u == []
+
+
+def test_poisson_draws_with_a_large_mean(spark):
+    from countwise.functions.random import poisson
+
+    found = spark.range(400).select(poisson(50_000.0, 1, "id").alias("x")).agg(F.mean("x"), F.variance("x")).first()
+    assert abs(found[0] - 50_000) < 5 * (50_000 / 400) ** 0.5
+    assert 0.7 < found[1] / 50_000 < 1.4

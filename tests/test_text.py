@@ -164,3 +164,16 @@ def test_per_file_queries(spark):
     assert freq == {"x": (2, 3), "y": (1, 1), "z": (1, 1)}
     top = [(r.path, r.rank, r.word) for r in counting.top_words_per_group(df, 2).orderBy("path", "rank").collect()]
     assert top == [("a", 1, "x"), ("a", 2, "y"), ("b", 1, "x")]
+
+
+def test_ranks_have_no_gaps_without_exchange_reuse(spark):
+    from countwise.operators.ranking import with_global_rank
+
+    rows = spark.range(20_000).select(F.xxhash64("id").alias("x"))
+    for reuse in ("true", "false"):
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+        try:
+            ranks = sorted(r["rank"] for r in with_global_rank(rows, [F.col("x")]).select("rank").collect())
+        finally:
+            spark.conf.unset("spark.sql.exchange.reuse")
+        assert ranks == list(range(1, 20_001))
