@@ -127,7 +127,7 @@ def _repeated_anchors(anchors: DataFrame) -> DataFrame:
 
 
 def _windows(found: DataFrame, length: int) -> DataFrame:
-    """The hash of every window of the given anchors."""
+    """The hash of every window of the given anchors, with half of its anchor's own hash."""
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in textbuf.chunks(batches, "text"):
@@ -139,10 +139,11 @@ def _windows(found: DataFrame, length: int) -> DataFrame:
             at = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
             row, prefix = np.repeat(row, sizes), np.repeat(prefix, sizes)
             hashes = textbuf.slice_hashes(textbuf.prefix_hashes(data), borders[row] + at, borders[row] + at + length)
-            columns = [chunk.column("doc_id").to_numpy()[row], at.astype(np.int32), prefix, hashes.view(np.int64)]
+            half = (prefix >> 32).astype(np.int32)
+            columns = [chunk.column("doc_id").to_numpy()[row], at.astype(np.int32), half, hashes.view(np.int64)]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "first", "prefix", "window"])
 
-    return found.mapInArrow(windows, "doc_id bigint, first int, prefix bigint, window bigint")
+    return found.mapInArrow(windows, "doc_id bigint, first int, prefix int, window bigint")
 
 
 def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text") -> DataFrame:
