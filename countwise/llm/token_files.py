@@ -12,7 +12,7 @@ import itertools
 import re
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +26,32 @@ from countwise.llm.wavelet import WaveletMatrix
 
 # Words whose ids a task remembers; the first ones met include the frequent ones.
 _CACHED_WORDS = 300_000
-_PLAIN_WORD = re.compile("([A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+)([.,;:!?]*)")
+# Letters, then ASCII symbols but for ' (which takes letters with it) and those of special tokens.
+_PLAIN_WORD = re.compile(r"""([A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+)([!"#$%&()*+,\-./:;=?@\[\\\]^_`{}~]*)""")
+
+
+class Remembered(dict):
+    """Ids of texts as bytes, worked out when first asked for."""
+
+    def __init__(self, encode: Callable):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, text: bytes | str) -> bytes:
+        ids = self[text] = array("I", self.encode(text)).tobytes()
+        return ids
+
+    def forget(self, bound: int = _CACHED_WORDS) -> None:
+        """Drop the latest texts beyond the bound."""
+        for _ in range(len(self) - bound):
+            self.popitem()
 
 
 class Encoder:
     """Encodes texts word by word, remembering the ids of words already seen.
 
     For byte-level tokenizers that ignore white space and case and split letters
-    from punctuation.  A word of Latin letters with punctuation after them goes
+    from punctuation.  A word of Latin letters with symbols after them goes
     straight to the tokenizer's model, in two parts, so its letters are encoded
     once whatever the case and punctuation.  All other words pass through the
     whole tokenizer.
@@ -41,39 +59,25 @@ class Encoder:
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.words: dict[bytes, bytes] = {}
-        self.parts: dict[str, bytes] = {"": b""}
+        self.words, self.parts = Remembered(self._word), Remembered(self._part)
         split = self.tokenizer.pre_tokenizer.pre_tokenize_str
         self.symbols = {c: split(chr(c))[0][0] for c in range(0x21, 0x100) if _PLAIN_WORD.match("a" + chr(c)).end() == 2}
 
-    def _part(self, text: str) -> bytes:
-        ids = self.parts.get(text)
-        if ids is None:
-            tokens = self.tokenizer.model.tokenize(text.translate(self.symbols))
-            ids = self.parts[text] = array("I", [token.id for token in tokens]).tobytes()
-        return ids
+    def _part(self, text: str) -> list[int]:
+        return [token.id for token in self.tokenizer.model.tokenize(text.translate(self.symbols))] if text else []
 
-    def _learn(self, words: set[bytes]) -> None:
-        """Add the ids of new words."""
-        for word in words:
-            text = word.decode()
-            plain = _PLAIN_WORD.fullmatch(text)
-            if plain:
-                self.words[word] = self._part(plain[1].lower()) + self._part(plain[2])
-            else:
-                ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-                self.words[word] = array("I", ids).tobytes()
+    def _word(self, word: bytes) -> bytes | list[int]:
+        text = word.decode()
+        plain = _PLAIN_WORD.fullmatch(text)
+        if plain:
+            return self.parts[plain[1].lower()] + self.parts[plain[2]]
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def __call__(self, texts: list[bytes]) -> list[np.ndarray]:
         """The ids of each UTF-8 text."""
-        split = [text.split() for text in texts]
-        new = set().union(*split) - self.words.keys()
-        if new:
-            self._learn(new)
-        ids = [np.frombuffer(b"".join([self.words[word] for word in words]), np.uint32) for words in split]
-        for known in (self.words, self.parts):  # forget the latest beyond the bound
-            for _ in range(len(known) - _CACHED_WORDS):
-                known.popitem()
+        ids = [np.frombuffer(b"".join(map(self.words.__getitem__, text.split())), np.uint32) for text in texts]
+        self.words.forget()
+        self.parts.forget()
         return ids
 
 
