@@ -15,21 +15,23 @@ import argparse
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from countwise.jobs.common import job_session
 from countwise.operators.records import merge_counts, parse_count_records, reject_records
-from countwise.sources.text import read_lines, write_count_records
+from countwise.sources.text import number_lines, positioned_lines, write_count_records
 
 USAGE = "usage: merge_counts INPUT INPUT [INPUT ...] OUTPUT [--rejects DIR]"
 
 
 def merge_files(spark: SparkSession, inputs: list[str]) -> tuple[DataFrame, DataFrame]:
-    """``(merged, rejects)`` for the given input files."""
+    """``(merged, rejects)`` for the given input files; only rejected lines are numbered."""
     if len(inputs) < 2:
         raise ValueError(USAGE)
-    lines = read_lines(spark, *inputs).withColumnRenamed("path", "file_name")
+    lines = positioned_lines(spark, *inputs)
     records = parse_count_records(lines)
-    return merge_counts(records), reject_records(records)
+    rejects = number_lines(lines, ("input_no", "path"), reject_records(records, tuple(lines.columns)))
+    return merge_counts(records), rejects.select(F.col("path").alias("file_name"), "line_no", "line")
 
 
 def main(argv: list[str] | None = None) -> int:

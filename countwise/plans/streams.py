@@ -24,15 +24,23 @@ BATCH_SECONDS = 5
 SENDER_LIMIT_SECONDS = 600
 
 
-def line_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The line-stream table read as a stream of landed Parquet files."""
-    return read_line_files(spark, tables_dir, "line_stream.parquet", max_files_per_trigger=max_files_per_trigger)
+def line_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The line-stream table, one file or a folder of them, read as a stream of landed Parquet files."""
+    # as a pattern, since a plain path of a stream must be a folder
+    return read_line_files(spark, f"{tables_dir}/{{line_stream.parquet}}")
+
+
+def _final_windows(spark: SparkSession, tables_dir: str, time_col: str, delay: str, name: str) -> DataFrame:
+    stream = line_stream(spark, tables_dir)
+    rows = spark.read.schema(stream.schema).parquet(table_path(tables_dir, "line_stream"))
+    count = lambda df: wc.window_word_counts(df, time_col, delay=delay)
+    return runner.drain_windows(stream, rows, count, time_col, wc.WINDOW_SIZE, run_folder(spark, name))
 
 
 def stream_batch_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts within every 5-second interval of arrival time."""
-    counts = wc.batch_word_counts(line_stream(spark, tables_dir))
-    return runner.drain(counts, ["batch_start", "word"], run_folder(spark, "stream-batch-word-count"))
+    folder = run_folder(spark, "stream-batch-word-count")
+    return runner.total_over_batches(line_stream(spark, tables_dir), wc.batch_word_counts, folder)
 
 
 def stream_batch_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,14 +56,12 @@ def stream_batch_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_window_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts over 30-second windows every 10 seconds, by arrival time."""
-    counts = wc.window_word_counts(line_stream(spark, tables_dir))
-    return runner.drain(counts, ["window_start", "word"], run_folder(spark, "stream-window-word-count"))
+    return _final_windows(spark, tables_dir, "received_at", wc.ARRIVAL_DELAY, "stream-window-word-count")
 
 
 def stream_event_window_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts over 30-second windows every 10 seconds, by sender time, 10-minute lateness."""
-    counts = wc.window_word_counts(line_stream(spark, tables_dir), "sent_at", delay=wc.SENDER_DELAY)
-    return runner.drain(counts, ["window_start", "word"], run_folder(spark, "stream-event-window-word-count"))
+    return _final_windows(spark, tables_dir, "sent_at", wc.SENDER_DELAY, "stream-event-window-word-count")
 
 
 def stream_window_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,11 +77,8 @@ def stream_window_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_arrival_poisson_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sender: mean, variance and dispersion of lines per 5-second batch."""
-    per_batch = runner.drain(
-        wc.source_batch_counts(line_stream(spark, tables_dir)),
-        ["source", "batch_start"],
-        run_folder(spark, "stream-arrival-check"),
-    )
+    folder = run_folder(spark, "stream-arrival-check")
+    per_batch = runner.total_over_batches(line_stream(spark, tables_dir), wc.source_batch_counts, folder)
     span = per_batch.select(
         F.struct(F.min("batch_start").alias("lo"), F.max("batch_start").alias("hi"))
     ).scalar()
@@ -96,10 +99,10 @@ def socket_word_count_live(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-micro-batch word counts, batched by processing time (counts reset each batch).
 
     The live job reads a socket (:func:`countwise.sources.streams.read_socket_lines`);
-    here the landed files play the sender, one file per micro-batch.
+    here the landed files play the sender, up to 10 GB of them per micro-batch.
     """
     folder = run_folder(spark, "stream-live-word-count")
-    stream = line_stream(spark, tables_dir, max_files_per_trigger=1)
+    stream = line_stream(spark, tables_dir)
     query = runner.start_micro_batch_word_counts(
         stream, f"{folder}/sink", f"{folder}/checkpoint", preview_rows=None, available_now=True
     )

@@ -31,13 +31,20 @@ def read_line_files(
     file_glob: str | None = None,
     schema: T.StructType = LINE_STREAM_SCHEMA,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int = 10 << 30,
 ) -> DataFrame:
-    """A streaming DataFrame over Parquet files landing in ``folder``."""
+    """A streaming DataFrame over Parquet files landing in ``folder``, oldest first.
+
+    A micro-batch takes ``max_files_per_trigger`` files, or without that limit
+    as many as hold ``max_bytes_per_trigger``.
+    """
     reader = spark.readStream.format("parquet").schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", int(max_bytes_per_trigger))
     return reader.load(folder)
 
 

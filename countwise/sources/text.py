@@ -31,14 +31,17 @@ def with_split_positions(raw: DataFrame, value_col: str = "value") -> DataFrame:
     ).withColumnRenamed(value_col, "line")
 
 
-def number_lines(positioned: DataFrame, keys: tuple[str, ...] = ("path",)) -> DataFrame:
-    """Replace split positions by ``line_no``, the 1-based line number within ``keys``."""
+def number_lines(positioned: DataFrame, keys: tuple[str, ...] = ("path",), rows: DataFrame | None = None) -> DataFrame:
+    """Replace split positions by ``line_no``, the 1-based line number within ``keys``.
+
+    With ``rows``, a selection of ``positioned``, only those are numbered and joined.
+    """
     splits = positioned.groupBy(*keys, "__block").agg(
         F.min("__seq").alias("__first"), F.count(F.lit(1)).alias("__n")
     )
     earlier = Window.partitionBy(*keys).orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("__before", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
-    numbered = positioned.join(splits, [*keys, "__block"])
+    numbered = (positioned if rows is None else rows).join(splits, [*keys, "__block"])
     line_no = F.col("__before") + F.col("__seq") - F.col("__first") + F.lit(1)
     return numbered.withColumn("line_no", line_no).drop("__block", "__seq", "__first", "__n", "__before")
 
@@ -50,20 +53,24 @@ def read_text(spark: SparkSession, *paths: str) -> DataFrame:
     return reduce(DataFrame.union, [spark.read.text(path) for path in paths]).withColumnRenamed("value", "line")
 
 
-def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
-    """``input_no, path, line_no, line`` for every line of every listed path.
-
-    A path listed twice is read twice (its ``input_no`` differs).  Lines are
-    split at LF, CR and CRLF.  Raises ``ValueError`` when no path is given.
-    """
+def positioned_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    """``input_no, path, line`` of every listed path with split positions for :func:`number_lines`."""
     if not paths:
         raise ValueError(USAGE_READ)
     parts = [
         with_split_positions(spark.read.text(path)).withColumn("input_no", F.lit(input_no))
         for input_no, path in enumerate(paths)
     ]
-    lines = reduce(DataFrame.unionByName, parts)
-    return number_lines(lines, ("input_no", "path")).select("input_no", "path", "line_no", "line")
+    return reduce(DataFrame.unionByName, parts)
+
+
+def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    """``input_no, path, line_no, line`` for every line of every listed path.
+
+    A path listed twice is read twice (its ``input_no`` differs).  Lines are
+    split at LF, CR and CRLF.  Raises ``ValueError`` when no path is given.
+    """
+    return number_lines(positioned_lines(spark, *paths), ("input_no", "path")).select("input_no", "path", "line_no", "line")
 
 
 def write_lines(df: DataFrame, column: str, path: str, mode: str = "errorifexists") -> None:

@@ -4,18 +4,16 @@
 a Parquet sink, each once, and the checkpoint lets a restart continue without
 losing or repeating a batch.
 
-``drain`` runs a stream over the input available now and returns its final
-output.  It uses update mode into a sink that keeps one folder per micro-batch
-(overwritten if a batch is replayed after a failure, so writes are
-idempotent); the final value of every key is its row from the latest batch.
-Windows still open at the end of the input are included, which append mode
-would hold back until later data moves the watermark.
+Two functions run a stream over the input available now and return its final
+output: ``total_over_batches`` for counts that can be added up, and
+``drain_windows`` for windows, including those that append mode would hold back
+until later data moves the watermark.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,43 +74,40 @@ def start_batches(
     return writer.start()
 
 
-def latest_per_key(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The row of the latest micro-batch for every key of an update-mode changelog."""
-    values = [c for c in changes.columns if c not in keys and c != BATCH_COLUMN]
-    latest = changes.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("__latest")
-    )
-    return latest.select(*keys, *[F.col(f"__latest.{c}").alias(c) for c in values])
-
-
-def drain(stream: DataFrame, keys: Sequence[str], folder: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Run an aggregating stream over the available input; return its final rows."""
-    sink, checkpoint = f"{folder}/sink", f"{folder}/checkpoint"
-    conf = stream.sparkSession.conf
-    key = "spark.sql.streaming.noDataMicroBatches.enabled"
-    before = conf.get(key, None)
-    # A batch without data would only evict state, which update mode never
-    # emits; the setting is read when the query starts.
-    conf.set(key, "false")
-    try:
-        query = start_batches(stream, sink, checkpoint, available_now=True)
-    finally:
-        if before is None:
-            conf.unset(key)
-        else:
-            conf.set(key, before)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+def total_over_batches(stream: DataFrame, count: Callable[[DataFrame], DataFrame], folder: str) -> DataFrame:
+    """Run a stream over the available input and add up what ``count`` finds in each micro-batch.
+
+    The last column of ``count``'s result is summed over rows that agree in all
+    others.  No state is kept between micro-batches and no row comes too
+    late, however far out of order it arrives.
+    """
     spark = stream.sparkSession
-    try:
-        changes = spark.read.parquet(sink)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        return spark.createDataFrame([], stream.schema).select(*(columns or stream.columns))
-    result = latest_per_key(changes, keys)
-    return result.select(*(columns or stream.columns))
+    nothing = count(spark.createDataFrame([], stream.schema))
+    sink = f"{folder}/sink"
+    nothing.write.parquet(f"{sink}/{BATCH_COLUMN}=-1")
+    start_batches(stream, sink, f"{folder}/checkpoint", count, "append", available_now=True).awaitTermination()
+    *keys, value = nothing.columns
+    return spark.read.schema(nothing.schema).parquet(sink).groupBy(*keys).agg(F.sum(value).alias(value))
+
+
+def drain_windows(
+    stream: DataFrame, rows: DataFrame, count: Callable[[DataFrame], DataFrame], time_col: str, size: str, folder: str
+) -> DataFrame:
+    """Run a windowed count over the available input; return the final rows of all windows.
+
+    The stream appends each window once it can no longer change.  Windows still
+    open when the input ends are counted from ``rows``, the same input as a
+    table, of which only rows from the last ``size`` of closed windows on matter.
+    """
+    windows = count(stream)
+    start_append(windows, f"{folder}/sink", f"{folder}/checkpoint", available_now=True).awaitTermination()
+    closed = stream.sparkSession.read.schema(windows.schema).parquet(f"{folder}/sink")
+    until = closed.agg(F.max(F.unix_micros("window_end"))).first()[0]
+    if until is None:
+        return count(rows)
+    end = F.timestamp_micros(F.lit(until))
+    still_open = count(rows.where(F.col(time_col) >= end - F.expr(f"INTERVAL {size}"))).where(F.col("window_end") > end)
+    return closed.union(still_open)
 
 
 def preview(batch: DataFrame, batch_id: int, n: int = 10) -> None:

@@ -2,6 +2,7 @@ import os
 import tempfile
 
 from countwise.jobs import word_count as word_count_job
+from countwise.jobs.merge_counts import merge_files
 from countwise.streaming import runner
 
 
@@ -27,3 +28,15 @@ def test_preview_prints_time_and_pairs(spark, capsys):
     out = capsys.readouterr().out
     assert "Time:" in out and "batch 3" in out
     assert sum(1 for line in out.splitlines() if line.startswith("(")) == 10
+
+
+def test_merge_numbers_rejected_lines(spark):
+    folder = tempfile.mkdtemp(prefix="merge-")
+    texts = {"one": "1,a\nbad\n2,b\n,\n", "two": "x,a\n3,a\n"}
+    for name, text in texts.items():
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write(text)
+    merged, rejects = merge_files(spark, [os.path.join(folder, name) for name in ("one", "two", "two")])
+    assert sorted(r.line for r in merged.collect()) == ["2,b", "7,a"]
+    got = sorted((os.path.basename(r.file_name), r.line_no, r.line) for r in rejects.collect())
+    assert got == [("one", 2, "bad"), ("one", 4, ","), ("two", 1, "x,a"), ("two", 1, "x,a")]

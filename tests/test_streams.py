@@ -1,6 +1,7 @@
 import datetime as dt
 import os
 import tempfile
+from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -49,7 +50,7 @@ def test_per_batch_counts_reset(spark):
     folder = tempfile.mkdtemp(prefix="f3-")
     land(os.path.join(folder, "in"), F3)
     stream = read_line_files(spark, os.path.join(folder, "in"), max_files_per_trigger=1)
-    got = runner.drain(wc.batch_word_counts(stream), ["batch_start", "word"], os.path.join(folder, "run"))
+    got = runner.total_over_batches(stream, wc.batch_word_counts, os.path.join(folder, "run"))
     assert as_table(got.collect(), "batch_start") == {
         0: {"a": 2, "b": 1}, 5: {"b": 1, "c": 1}, 10: {"a": 1}, 30: {"c": 2}
     }
@@ -83,16 +84,33 @@ def test_windows_in_append_mode_with_restart(spark):
     assert as_table(got, "window_start") == EXPECTED_WINDOWS
 
 
-def test_late_rows_may_be_dropped(spark):
+def test_batch_counts_keep_rows_an_hour_out_of_order(spark):
     folder = tempfile.mkdtemp(prefix="late-")
     inbox = os.path.join(folder, "in")
-    # Late rows are filtered against the watermark of the batch before, so
-    # the late row comes two batches after the jump in time.
-    land(inbox, [(1, "a"), (3600, "b"), (3601, "b"), (2, "late"), (7200, "c")])
+    land(inbox, [(1, "a"), (3600, "b"), (3601, "b"), (2, "late a"), (7200, "c")])
     stream = read_line_files(spark, inbox, max_files_per_trigger=1)
-    got = runner.drain(wc.batch_word_counts(stream), ["batch_start", "word"], os.path.join(folder, "run"))
-    words = {r.word for r in got.collect()}
-    assert {"a", "b", "c"} <= words and "late" not in words
+    got = runner.total_over_batches(stream, wc.batch_word_counts, os.path.join(folder, "run"))
+    assert as_table(got.collect(), "batch_start") == {0: {"a": 2, "late": 1}, 3600: {"b": 2}, 7200: {"c": 1}}
+
+
+def test_micro_batch_counts_survive_a_restart(spark):
+    folder = tempfile.mkdtemp(prefix="restart-")
+    inbox, sink, checkpoint = (os.path.join(folder, p) for p in ("in", "out", "ck"))
+    for part in (slice(0, 2), slice(2, 4)):
+        land(inbox, F3[part], start=part.start)
+        stream = read_line_files(spark, inbox, max_files_per_trigger=1)
+        runner.start_micro_batch_word_counts(stream, sink, checkpoint, preview_rows=None, available_now=True).awaitTermination()
+    batches = {}
+    for r in spark.read.parquet(sink).collect():
+        batches.setdefault(r._batch, {})[r.word] = r["count"]
+    assert batches == {0: {"a": 2, "b": 1}, 1: {"b": 1, "c": 1}, 2: {"a": 1}, 3: {"c": 2}}
+
+
+def test_table_of_many_files(spark):
+    folder = tempfile.mkdtemp(prefix="table-")
+    land(os.path.join(folder, "line_stream.parquet"), F3)
+    assert as_table(plans.stream_window_word_count(spark, folder).collect(), "window_start") == EXPECTED_WINDOWS
+    assert plans.stream_batch_word_count(spark, folder).groupBy().sum("count").first()[0] == 8
 
 
 @pytest.mark.parametrize(
@@ -115,10 +133,27 @@ def test_preview_and_event_windows(spark, sf_small):
     for b, _ in counts:
         distinct[b] = distinct.get(b, 0) + 1
     assert per_batch == {b: min(10, n) for b, n in distinct.items()}
-    # Sender-time windows: every count is at most the occurrences among all rows.
+
+
+def test_sender_windows_count_all_rows_but_late_ones(spark, sf_small):
+    rows = pq.read_table(f"{sf_small}/line_stream.parquet", columns=["sent_at", "line"])
+    sent = rows["sent_at"].cast(pa.timestamp("us")).cast(pa.int64()).to_pylist()
+    least, most, latest = Counter(), Counter(), 0
+    for at, line in zip(sent, rows["line"].to_pylist()):
+        if at is None:
+            continue
+        words = [] if line and not line.strip(" ") else line.rstrip(" ").split(" ")
+        for start in range(3):
+            found = Counter((at // 10_000_000 * 10 - 10 * start, word) for word in words)
+            most += found
+            if latest - at <= 600_000_000:
+                least += found
+        latest = max(latest, at)
     event = plans.stream_event_window_word_count(spark, sf_small)
-    assert event.filter("count < 1").count() == 0
-    assert set(event.columns) == {"window_start", "window_end", "word", "count"}
+    assert event.columns == ["window_start", "window_end", "word", "count"]
+    got = {(r.start, r.word): r["count"] for r in event.selectExpr("unix_seconds(window_start) AS start", "word", "count").collect()}
+    assert got.keys() <= most.keys() and least.keys() <= got.keys()
+    assert all(least[key] <= count <= most[key] for key, count in got.items())
 
 
 def test_live_counts_reset_per_micro_batch(spark, sf_small):
@@ -201,8 +236,9 @@ def test_sender_time_lateness_limit(spark):
     land_sent(inbox, [(0, 0, "a"), (1, 3600, "b"), (2, 3601, "b"), (3, 3600 - 900, "late"),
                       (4, 3600 - 300, "close"), (5, None, "nosend"), (6, 7200, "c")])
     stream = read_line_files(spark, inbox, max_files_per_trigger=1)
-    counts = wc.window_word_counts(stream, "sent_at", delay=wc.SENDER_DELAY)
-    got = runner.drain(counts, ["window_start", "word"], os.path.join(folder, "run")).collect()
+    count = lambda df: wc.window_word_counts(df, "sent_at", delay=wc.SENDER_DELAY)
+    rows = spark.read.schema(stream.schema).parquet(inbox)
+    got = runner.drain_windows(stream, rows, count, "sent_at", wc.WINDOW_SIZE, os.path.join(folder, "run")).collect()
     words = {r.word: 0 for r in got}
     for r in got:
         words[r.word] += r["count"]
