@@ -91,8 +91,11 @@ def _anchor_table(docs: DataFrame, length: int) -> DataFrame:
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in textbuf.chunks(batches, "text", 4 * textbuf.CHUNK_BYTES):
-            found = _anchors(chunk.column("text"), length)
-            ids = chunk.column("doc_id").to_numpy(zero_copy_only=False)[found["row"]]
+            # found in smaller pieces, which bounds the memory for values at every position
+            pieces = list(textbuf.chunks([chunk], "text"))
+            each = [_anchors(piece.column("text"), length) for piece in pieces]
+            ids = np.concatenate([piece.column("doc_id").to_numpy(zero_copy_only=False)[x["row"]] for piece, x in zip(pieces, each)])
+            found = {name: np.concatenate([x[name] for x in each]) for name in each[0]}
             order = np.lexsort((ids, found["around"], found["prefix"]))
             same = np.zeros(len(order), bool)
             same[1:] = (found["prefix"][order][1:] == found["prefix"][order][:-1]) & (found["around"][order][1:] == found["around"][order][:-1])
