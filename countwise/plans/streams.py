@@ -16,7 +16,7 @@ from countwise.session import run_folder, table_path
 from countwise.sources.streams import read_line_files
 from countwise.streaming import runner
 from countwise.streaming import word_counts as wc
-from countwise.streaming.delays import sender_delay_stats
+from countwise.streaming.delays import sender_delay_stats, storage_delay
 
 PREVIEW_ROWS = 10
 TOP_WORDS_PER_WINDOW = 3
@@ -30,9 +30,15 @@ def line_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_line_files(spark, f"{tables_dir}/{{line_stream.parquet}}")
 
 
-def _final_windows(spark: SparkSession, tables_dir: str, time_col: str, delay: str, name: str) -> DataFrame:
+def _final_windows(
+    spark: SparkSession, tables_dir: str, time_col: str, delay: str, name: str, keep_all: bool = False
+) -> DataFrame:
+    """The final windows; with ``keep_all``, they stay open until the last file that has rows for them."""
     stream = line_stream(spark, tables_dir)
     rows = spark.read.schema(stream.schema).parquet(table_path(tables_dir, "line_stream"))
+    if keep_all:
+        # a whole second more, as watermarks drop fractions of a millisecond
+        delay = f"{storage_delay(rows, time_col) + 1} seconds"
     count = lambda df: wc.window_word_counts(df, time_col, delay=delay)
     return runner.drain_windows(stream, rows, count, time_col, wc.WINDOW_SIZE, run_folder(spark, name))
 
@@ -56,7 +62,7 @@ def stream_batch_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_window_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts over 30-second windows every 10 seconds, by arrival time."""
-    return _final_windows(spark, tables_dir, "received_at", wc.ARRIVAL_DELAY, "stream-window-word-count")
+    return _final_windows(spark, tables_dir, "received_at", wc.ARRIVAL_DELAY, "stream-window-word-count", keep_all=True)
 
 
 def stream_event_window_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -26,3 +26,21 @@ def sender_delay_stats(
         F.count(F.when(F.col("__delay") > F.lit(float(limit_seconds)), F.lit(1))).alias("over_limit"),
         F.count(F.when(F.col("__delay") < F.lit(0.0), F.lit(1))).alias("ahead"),
     )
+
+
+def storage_delay(rows: DataFrame, time_col: str) -> int:
+    """Seconds by which times in ``rows``, read from files, lag those in files that a stream reads earlier.
+
+    A file stream takes files by modification time, which need not follow the
+    times in them.  With a watermark delay of this length no row comes too late.
+    Files of the same modification time may be read in any order.
+    """
+    files = rows.select(F.unix_micros(time_col).alias("at"), "_metadata.file_path", "_metadata.file_modification_time")
+    files = files.groupBy("file_path", "file_modification_time").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    moments = files.groupBy("file_modification_time").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.count("*").alias("files")
+    )
+    earlier = Window.orderBy("file_modification_time").rowsBetween(Window.unboundedPreceding, -1)
+    seen = F.greatest(F.max("last").over(earlier), F.when(F.col("files") > 1, F.col("last")))
+    lag = moments.select((seen - F.col("first")).alias("lag")).agg(F.max("lag")).first()[0]
+    return max(0, -(-(lag or 0) // 1_000_000))

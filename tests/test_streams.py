@@ -113,6 +113,17 @@ def test_table_of_many_files(spark):
     assert plans.stream_batch_word_count(spark, folder).groupBy().sum("count").first()[0] == 8
 
 
+def test_arrival_windows_count_every_row_whatever_the_order_of_files(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="shuffled-")
+    table = os.path.join(folder, "line_stream.parquet")
+    land(table, [(3600, "b"), (1, "a"), (7200, "c"), (3601, "b"), (2, "a"), (7201, "c")])
+    monkeypatch.setattr(plans, "line_stream", lambda spark, _: read_line_files(spark, table, max_files_per_trigger=1))
+    got = plans.stream_window_word_count(spark, folder).collect()
+    assert as_table(got, "window_start") == {
+        hour * 3600 + start: {word: 2} for hour, word in enumerate("abc") for start in (-20, -10, 0)
+    }
+
+
 @pytest.mark.parametrize(
     "name",
     ["stream_batch_word_count", "stream_window_word_count", "stream_window_top_words", "stream_arrival_poisson_check",
