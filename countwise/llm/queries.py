@@ -7,17 +7,20 @@ table and returns one row per document (page, conversation).
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countwise.llm import decontaminate, language_model, licenses, mixing, quality, repeats, simhash, token_files, warc
+from countwise.llm import (
+    byte_pairs, decontaminate, divergence, language_model, licenses, manifest, mixing, quality, repeats, simhash, token_files, warc,
+)
 from countwise.session import run_folder, table_path
 
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
 
-
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -95,3 +98,41 @@ def model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licenses that every document names, with the share of the notice that it holds."""
     return licenses.find_licenses(_table(spark, tables_dir, "documents"))
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in a Merkle tree of all, and whether its proof holds after a trial change.
+
+    The trial puts the text of a third of the documents into lower case; their proofs must then fail.
+    """
+    docs = _table(spark, tables_dir, "documents")
+    fields = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    leaf = manifest.record_digest(*fields, F.col("text"))
+    changed = manifest.record_digest(*fields, F.translate("text", string.ascii_uppercase, string.ascii_lowercase))
+    tried = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0, changed).otherwise(leaf)
+    records = docs.select("doc_id", "lang", leaf.alias("leaf"), tried.alias("tried"))
+    proven = manifest.build_manifest(records, F.col("leaf"), part=F.col("lang"), key=F.col("doc_id"))
+    folded = proven.withColumn("folded_root", manifest.fold(F.col("record.tried"), F.col("proof")))
+    return folded.select(
+        "record.doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("proof")).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def byte_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every text as byte-level token ids and decoded again: their number and the digests of both.
+
+    The vocabulary lies in the folder that TOKENIZER_DIR names.
+    """
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER)
+    encoded = _table(spark, tables_dir, "documents").select("doc_id", byte_pairs.encoder(vocabulary)("text").alias("ids"))
+    decoded = encoded.withColumn("text", byte_pairs.decoder(vocabulary)("ids"))
+    return decoded.select(
+        "doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ from each other, and the terms that mark each of them."""
+    return divergence.audit_sources(_table(spark, tables_dir, "documents"), min_docs=3, top_terms=200)
