@@ -1,122 +1,104 @@
-"""A persistent merged-count table, kept current by applying each load once.
-
-Every commit is one folder with two Parquet tables: ``entries`` (totals per key,
-and the lines that are not valid records) and ``loads`` (what was applied).  It is
-written aside and then renamed into place, so a stop leaves either all of a
-commit or nothing that is read.  The totals are the sum of all commits; sums,
-minima and maxima do not depend on the order in which loads arrive.  After some
-commits they are added up into one, in the folder of a new generation; the highest
-generation counts.  A table has one writer at a time.
+"""Totals kept up to date load by load.
+
+Every load, such as the files that arrived together or a stream's micro-batch,
+is added up on its own and written as one partition of a Parquet table.  Writing
+replaces that partition alone, so a repeated load changes nothing, and the
+partitions themselves say which loads are in.  Reading adds them all up; sums,
+minima and maxima do not depend on the order in which loads came.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countwise.operators.records import parse_count_records
 
+LOAD = "load"
 REJECTS = "file_name string, line_no bigint, line string, loaded_at timestamp"
-TOTALS = "key array<string>, count bigint, first_loaded_at timestamp, last_loaded_at timestamp"
-ENTRIES = f"{TOTALS}, reject struct<{REJECTS}>, copies bigint"
-LOADS = "source string, loaded_at timestamp, batch bigint"
+
+
+class PartialTotals:
+    """A table of partial results with one partition per load."""
+
+    def __init__(self, spark: SparkSession, path: str, columns: str):
+        self.spark, self.path, self.schema = spark, path, f"{columns}, {LOAD} string"
+        # creates the folder unless it is there
+        spark.createDataFrame([], self.schema).write.mode("ignore").partitionBy(LOAD).parquet(path)
+
+    def read(self) -> DataFrame:
+        """The partial results of all loads, with the column ``load``."""
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
+    def loads(self) -> DataFrame:
+        """``load`` of every load that is in."""
+        return self.read().select(LOAD).distinct()
+
+    def new(self, rows: DataFrame) -> DataFrame:
+        """The rows whose load is not in yet."""
+        return rows.join(self.loads(), LOAD, "left_anti")
+
+    def put(self, results: DataFrame) -> None:
+        """Write the results of one or more loads; a load that is in already is replaced.
+
+        Spark moves each partition into place once all its files are complete, so
+        a load that was cut off is not in.
+        """
+        # few files per load, and many tasks for a large one
+        spread = results.hint("rebalance", LOAD)
+        spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(LOAD).parquet(self.path)
+
+
+def load_of(loaded_at: Column) -> Column:
+    """The name of the load with this time: microseconds since the epoch."""
+    return F.coalesce(F.unix_micros(loaded_at).cast("string"), F.lit("unknown"))
 
 
 class CountTotalsTable:
-    """Totals per composite key, and the loads they are made of.
-
-    A load is known by its load time, or for a stream by the stream's source
-    name and micro-batch id.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, compact_every: int = 64):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.compact_every = compact_every
-
-    def _hadoop(self, path: str):
-        hadoop_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        return hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
-
-    def _names(self, folder: str) -> list[str]:
-        fs, path = self._hadoop(folder)
-        return sorted(s.getPath().getName() for s in fs.listStatus(path)) if fs.exists(path) else []
-
-    def _generation(self) -> int:
-        return max((int(name) for name in self._names(f"{self.path}/generations")), default=0)
-
-    def _read(self, table: str, schema: str) -> DataFrame:
-        folder = f"{self.path}/generations/{self._generation():08d}"
-        if not self._names(folder):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{folder}/*/{table}")
-
-    def _put(self, entries: DataFrame, loads: DataFrame, generation: int) -> None:
-        """Write a commit aside, then rename it into the folder of its generation."""
-        name = uuid.uuid4().hex
-        entries.write.parquet(f"{self.path}/staged/{name}/entries")
-        loads.write.parquet(f"{self.path}/staged/{name}/loads")
-        folder = f"{self.path}/generations/{generation:08d}"
-        fs, target = self._hadoop(folder)
-        fs.mkdirs(target)
-        if not fs.rename(self._hadoop(f"{self.path}/staged/{name}")[1], self._hadoop(f"{folder}/{name}")[1]):
-            raise OSError(f"cannot commit to {folder}")
-
-    def applied_batches(self) -> list:
-        """Load times, or micro-batch ids, of all loads applied, in order."""
-        return sorted(row[0] or row[1] or 0 for row in self._read("loads", LOADS).select("loaded_at", "batch").collect())
+    """Totals per composite key of count records, and the lines that are none."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.parts = PartialTotals(
+            spark, path,
+            f"key array<string>, count bigint, first_loaded_at timestamp, last_loaded_at timestamp, reject struct<{REJECTS}>, copies bigint",
+        )
 
     def current(self) -> DataFrame:
         """The totals of all loads applied (empty before the first)."""
-        return self._read("entries", ENTRIES).where("key IS NOT NULL").groupBy("key").agg(
+        return self.parts.read().where("key IS NOT NULL").groupBy("key").agg(
             F.sum("count").alias("count"), F.min("first_loaded_at").alias("first_loaded_at"), F.max("last_loaded_at").alias("last_loaded_at")
         )
 
     def rejects(self) -> DataFrame:
         """Every line of the loads applied that was not a valid record."""
-        rejected = self._read("entries", ENTRIES).where("reject IS NOT NULL")
+        rejected = self.parts.read().where("reject IS NOT NULL")
         return rejected.select("reject", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies"))).select("reject.*")
 
-    def _commit(self, lines: DataFrame, loads: DataFrame, line_col: str) -> None:
-        """Add the lines in one pass: valid records by key, all others as they are."""
-        generation = self._generation()
-        if len(self._names(f"{self.path}/generations/{generation:08d}")) >= self.compact_every:
-            rejected = self._read("entries", ENTRIES).where("reject IS NOT NULL")
-            totals = self.current().withColumns({"reject": F.lit(None).cast(f"struct<{REJECTS}>"), "copies": F.lit(None).cast("bigint")})
-            self._put(totals.unionByName(rejected), self._read("loads", LOADS), generation + 1)
-            generation += 1
+    def _apply(self, lines: DataFrame, line_col: str) -> None:
+        """Add lines with a ``load`` in one pass: valid records by key, all others as they are."""
         records = parse_count_records(lines, line_col)
         fields = [field.split() for field in REJECTS.split(", ")]
         reject = F.struct(*((F.col(n) if n in records.columns else F.lit(None)).cast(kind).alias(n) for n, kind in fields))
         loaded_at = F.when(F.col("valid"), F.col("loaded_at"))
-        entries = records.groupBy(F.when(F.col("valid"), F.col("key")).alias("key"), F.when(~F.col("valid"), reject).alias("reject")).agg(
+        parts = records.groupBy(LOAD, F.when(F.col("valid"), F.col("key")).alias("key"), F.when(~F.col("valid"), reject).alias("reject")).agg(
             F.sum(F.when(F.col("valid"), F.col("count").cast("bigint"))).alias("count"), F.min(loaded_at).alias("first_loaded_at"),
             F.max(loaded_at).alias("last_loaded_at"), F.count("*").alias("copies"),
         )
-        self._put(entries.select("key", "count", "first_loaded_at", "last_loaded_at", "reject", "copies"), loads, generation)
+        self.parts.put(parts.select("key", "count", "first_loaded_at", "last_loaded_at", "reject", "copies", LOAD))
 
-    def apply_batch(self, lines: DataFrame, batch: int, source: str = "", line_col: str = "line") -> bool:
-        """Apply all of ``lines`` as micro-batch ``batch`` of a stream, unless it was applied.
+    def apply_batch(self, lines: DataFrame, batch: int, source: str = "", line_col: str = "line") -> None:
+        """Apply all of ``lines``, which have a ``loaded_at``, as micro-batch ``batch`` of a stream.
 
-        Ids restart with a stream's checkpoint, so ``source`` should name the
-        checkpoint.  Returns whether the batch was applied.
+        A replayed micro-batch replaces itself.  Ids restart with a stream's
+        checkpoint, so ``source`` should name the checkpoint.
         """
-        if not self._read("loads", LOADS).where((F.col("source") == source) & (F.col("batch") == batch)).isEmpty():
-            return False
-        self._commit(lines, self.spark.createDataFrame([(source, None, batch)], LOADS), line_col)
-        return True
+        self._apply(lines.withColumn(LOAD, F.lit(f"{source}#{batch}")), line_col)
 
     def apply_loads(self, lines: DataFrame, line_col: str = "line", batch_col: str = "loaded_at") -> DataFrame:
         """Apply every load of ``lines`` not yet applied, whenever it arrives; return the totals.
 
-        Lines without a load time form one load.
+        All lines with one load time are a load; lines without a time form one too.
         """
         lines = lines.withColumnRenamed(batch_col, "loaded_at")
-        applied = self._read("loads", LOADS).where("batch IS NULL").select(F.col("loaded_at").alias("applied_at"))
-        pending = lambda rows: rows.join(applied, F.col("loaded_at").eqNullSafe(F.col("applied_at")), "left_anti")
-        loads = pending(lines.select("loaded_at").distinct()).select(F.lit("").alias("source"), "loaded_at", F.lit(None).cast("bigint").alias("batch"))
-        if not loads.isEmpty():
-            self._commit(pending(lines), loads, line_col)
+        self._apply(self.parts.new(lines.withColumn(LOAD, load_of(F.col("loaded_at")))), line_col)
         return self.current()

@@ -21,15 +21,22 @@ from countwise.operators.ranking import top_k
 RECORD_SEPARATOR = ","
 # First field of a valid record: optional sign, then ASCII digits, nothing else.
 COUNT_PATTERN = r"^[+-]?[0-9]+\z"
+LARGEST_COUNT = 2**31 - 1
 
 
-def parse_count_records(df: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``valid``, ``count`` (int) and ``key`` (array<string>) to every row."""
+def parse_count_records(df: DataFrame, line_col: str = "line", single_lines: bool = False) -> DataFrame:
+    """Add ``valid``, ``count`` (int) and ``key`` (array<string>) to every row.
+
+    With ``single_lines``, values that hold a line break are not valid: written to
+    a text file, they would be read back as several lines.
+    """
     staged = df.withColumn("__fields", split_fields(line_col, RECORD_SEPARATOR))
     fields = F.col("__fields")
     first = F.get(fields, 0)
     value = first.try_cast("int")
     valid = F.coalesce(first.rlike(COUNT_PATTERN) & value.isNotNull(), F.lit(False))
+    if single_lines:
+        valid &= ~F.col(line_col).rlike(r"[\r\n]")
     return (
         staged.withColumn("valid", valid)
         .withColumn("count", F.when(F.col("valid"), value))
@@ -43,6 +50,18 @@ def record_line(count: Column, key: Column) -> Column:
     return F.concat_ws(RECORD_SEPARATOR, F.concat(F.array(count.cast("string")), key))
 
 
+def record_lines(merged: DataFrame) -> DataFrame:
+    """``line``: the merged totals as valid records, whose counts add up to each total.
+
+    A record's count is limited to 32 bits, so a larger total takes several.
+    """
+    whole, rest = F.call_function("div", F.col("count"), F.lit(LARGEST_COUNT)), F.col("count") % LARGEST_COUNT
+    pieces = merged.select("key", whole.alias("whole"), rest.alias("rest"), F.explode(F.sequence(F.lit(0), F.abs(whole))).alias("piece"))
+    pieces = pieces.where("piece > 0 OR rest <> 0 OR whole = 0")
+    count = F.when(F.col("piece") == 0, F.col("rest")).otherwise(F.signum("whole").cast("bigint") * LARGEST_COUNT)
+    return pieces.select(record_line(count, F.col("key")).alias("line"))
+
+
 def concat_inputs(*dfs: DataFrame) -> DataFrame:
     """All rows of two or more inputs, duplicates kept (UNION ALL by column name)."""
     if len(dfs) < 2:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from countwise.jobs.merge_counts import write_merge
 from countwise.operators import records
 from countwise.operators.incremental import CountTotalsTable
 from countwise.session import run_folder, table_path
+from countwise.sources.text import read_text
 
 TOP_KEYS = 20
 
@@ -33,11 +36,33 @@ def count_merge_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def count_merge_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Totals kept by upserting each load batch, in load order, into a new table."""
+    """Totals kept by adding each load batch once to a new table."""
     table = CountTotalsTable(spark, run_folder(spark, "count-totals"))
     return table.apply_loads(count_lines(spark, tables_dir))
 
 
+def count_merge_late_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals kept over three runs: every other load arrives late, and then all loads arrive again."""
+    lines, folder = count_lines(spark, tables_dir), run_folder(spark, "late-count-totals")
+    # one row per load
+    numbers = lines.select("loaded_at").distinct().withColumn("number", F.row_number().over(Window.orderBy("loaded_at")))
+    for arrived in ("number % 2 = 0", "number % 2 = 1", "true"):
+        # each run opens the table anew, as a scheduled job does
+        CountTotalsTable(spark, folder).apply_loads(lines.join(numbers.where(arrived), "loaded_at", "left_semi"))
+    return CountTotalsTable(spark, folder).current()
+
+
+def count_merge_file_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The merge job's two outputs, read back: totals from its record files, and its table of rejected lines."""
+    folder = run_folder(spark, "merged-counts")
+    parsed = records.parse_count_records(count_lines(spark, tables_dir), single_lines=True)
+    write_merge(records.merge_counts(parsed), records.reject_records(parsed), f"{folder}/merged", f"{folder}/rejected")
+    merged = records.merge_counts(records.parse_count_records(read_text(spark, f"{folder}/merged"))).select("key", "count")
+    rejected = spark.read.parquet(f"{folder}/rejected")
+    both = merged.withColumn("output", F.lit("merged")).unionByName(rejected.withColumn("output", F.lit("rejected")), allowMissingColumns=True)
+    return both.select("output", "key", "count", "file_name", "line_no", "line")
+
+
 def count_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per input file: lines read, valid records, rejected lines and the total of its counts."""
     return records.file_audit(records.parse_count_records(count_lines(spark, tables_dir)))
@@ -82,6 +107,14 @@ SELECT f[2:] AS key, sum(TRY_CAST(f[1] AS INTEGER))::BIGINT AS count,
 FROM ({_PARSED_SQL}) WHERE valid GROUP BY f[2:]
 """
 
+COUNT_MERGE_FILE_JOB_SQL = f"""
+WITH parsed AS (SELECT * REPLACE (valid AND NOT regexp_matches(line, '[\\r\\n]') AS valid) FROM ({_PARSED_SQL}))
+SELECT 'merged' AS output, f[2:] AS key, sum(TRY_CAST(f[1] AS INTEGER))::BIGINT AS count,
+       NULL::VARCHAR AS file_name, NULL::BIGINT AS line_no, NULL::VARCHAR AS line
+FROM parsed WHERE valid GROUP BY f[2:]
+UNION ALL SELECT 'rejected', NULL, NULL, file_name, line_no, line FROM parsed WHERE NOT valid
+"""
+
 COUNT_KEY_ROLLUP_SQL = f"""
 SELECT n::INTEGER AS depth, key[1:n] AS prefix, sum(count)::BIGINT AS count
 FROM (SELECT key, count, unnest(range(len(key) + 1)) AS n FROM ({COUNT_RECORD_MERGE_SQL}))

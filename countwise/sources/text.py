@@ -76,8 +76,3 @@ def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
 def write_lines(df: DataFrame, column: str, path: str, mode: str = "errorifexists") -> None:
     """Write one string column as text lines, partition by partition."""
     df.select(F.col(column).alias("value")).write.mode(mode).text(path)
-
-
-def write_count_records(merged: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write merged totals as ``count,key...`` lines, the format they were read in."""
-    write_lines(merged, "line", path, mode)

@@ -5,7 +5,7 @@ Every micro-batch (the files that landed since the last one) is one load
 batch, keyed by the checkpoint and its micro-batch id.  Lines get their file name and line
 number from the input splits, exactly as in the batch reader, so malformed
 lines are set aside with both.  The stream's checkpoint tracks which files
-were taken; the table's commit log makes a replayed micro-batch a no-op.
+were taken; a replayed micro-batch replaces its own part of the table.
 """
 
 from __future__ import annotations

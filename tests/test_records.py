@@ -45,7 +45,7 @@ def test_top_keys_order(spark):
     assert [(r.rank, r.key, r["count"]) for r in top] == [(1, ["a"], 10), (2, ["z"], 9), (3, ["a", "b"], 5)]
 
 
-@pytest.mark.parametrize("name", ["count_record_merge", "count_record_rejects", "count_merge_ranked", "count_key_rollup", "count_file_audit"])
+@pytest.mark.parametrize("name", ["count_record_merge", "count_record_rejects", "count_merge_ranked", "count_key_rollup", "count_file_audit", "count_merge_file_job"])
 def test_plans_match_sql(spark, odd_dir, name):
     assert_same_rows(getattr(plans, name)(spark, odd_dir), getattr(plans, name.upper() + "_SQL"), odd_dir)
 
@@ -62,6 +62,32 @@ def test_merge_is_order_free_and_remergeable(spark, sf_small):
     assert remerged.exceptAll(whole).count() == 0 and whole.exceptAll(remerged).count() == 0
 
 
+def test_late_and_repeated_loads_match_sql(spark, odd_dir):
+    assert_same_rows(plans.count_merge_late_loads(spark, odd_dir), plans.COUNT_MERGE_INCREMENTAL_SQL, odd_dir)
+
+
+def test_large_totals_stay_mergeable(spark):
+    folder = tempfile.mkdtemp(prefix="large-")
+    totals = {("a",): 4_000_000_000, ("b", "", "x"): -5_000_000_000, (): 2**31 - 1, ("c",): 2 * (2**31 - 1), ("zero",): 0, ("least",): -(2**31)}
+    with open(os.path.join(folder, "in"), "w") as fh:
+        for key, total in totals.items():
+            fh.writelines(",".join([str(count), *key]) + "\n" for count in (total // 4, total // 4, total // 4, total - total // 4 * 3))
+    with open(os.path.join(folder, "none"), "w") as fh:
+        fh.write("0,zero\n")
+    read = lambda name: {tuple(r.key): r["count"] for r in records.merge_counts(records.parse_count_records(spark.read.text(os.path.join(folder, name)), "value").withColumnRenamed("value", "line"), "fail").collect()}
+    for source, target in (("in", "once"), ("once", "twice")):
+        assert merge_job.main([os.path.join(folder, source), os.path.join(folder, "none"), os.path.join(folder, target)]) == 0
+        assert read(target) == totals
+        assert spark.read.parquet(os.path.join(folder, target + "_rejects")).count() == 0
+    assert merge_job.main([os.path.join(folder, "twice"), os.path.join(folder, "twice"), os.path.join(folder, "double")]) == 0
+    assert read("double") == {key: 2 * total for key, total in totals.items()}
+
+
+def test_values_with_line_breaks_are_set_aside(spark):
+    parsed = records.parse_count_records(_lines(spark, ["1,a\nb", "2,a\rb", "3,ab"]), single_lines=True)
+    assert [r.line for r in parsed.where("valid").collect()] == ["3,ab"]
+
+
 def test_merge_job_files_to_file(spark, capsys):
     folder = tempfile.mkdtemp(prefix="merge-")
     first, second = os.path.join(folder, "one.csv"), os.path.join(folder, "two.csv")
@@ -91,13 +117,14 @@ def test_incremental_restart_applies_each_batch_once(spark, sf_small):
     batches = sorted(r.loaded_at for r in lines.select("loaded_at").distinct().collect())
     assert len(batches) >= 2
     path = os.path.join(tempfile.mkdtemp(prefix="totals-"), "t")
+    applied = lambda table: [r[0] for r in table.parts.loads().select(F.timestamp_micros(F.col("load").cast("long")).alias("at")).orderBy("at").collect()]
     first_part = lines.filter(F.col("loaded_at") <= F.lit(batches[len(batches) // 2]))
     CountTotalsTable(spark, path).apply_loads(first_part)
     # A new handle, as after a restart, sees the applied batches and continues.
     table = CountTotalsTable(spark, path)
-    assert table.applied_batches() == batches[: len(batches) // 2 + 1]
+    assert applied(table) == batches[: len(batches) // 2 + 1]
     result = table.apply_loads(lines)
-    assert table.applied_batches() == batches
+    assert applied(table) == batches
     assert_same_rows(result, plans.COUNT_MERGE_INCREMENTAL_SQL, sf_small)
     # Applying the same input again changes nothing.
     again = CountTotalsTable(spark, path).apply_loads(lines)
@@ -106,10 +133,10 @@ def test_incremental_restart_applies_each_batch_once(spark, sf_small):
 
 def test_late_loads_are_applied(spark):
     load = lambda count, hour: spark.sql(f"SELECT '{count},a' AS line, timestamp'2026-03-02 {hour}:00:00' AS loaded_at")
-    table = CountTotalsTable(spark, os.path.join(tempfile.mkdtemp(prefix="late-"), "t"), compact_every=2)
+    table = CountTotalsTable(spark, os.path.join(tempfile.mkdtemp(prefix="late-"), "t"))
     counts = [table.apply_loads(load(*x)).first()["count"] for x in ((5, 12), (3, 11), (3, 11), (2, 10), (5, 12), (1, 13))]
     assert counts == [5, 8, 8, 10, 10, 11]
-    assert len(table.applied_batches()) == 4
+    assert table.parts.loads().count() == 4
 
 
 def test_prefix_rollup(spark):
@@ -139,11 +166,12 @@ def test_streaming_merge_with_restart(spark):
         query = start_count_merge(spark, inbox, table_path, checkpoint, max_files_per_trigger=1, available_now=True)
         query.awaitTermination()
 
+    applied = lambda table: {int(r.load.rsplit("#")[-1]) for r in table.parts.loads().collect()}
     land("one.csv", F2_FIRST + ["oops,x"], 1_700_000_000)
     land("two.csv", F2_SECOND, 1_700_000_100)
     run()
     table = CountTotalsTable(spark, table_path)
-    assert table.applied_batches() == [0, 1]
+    assert applied(table) == {0, 1}
     assert {tuple(r.key): r["count"] for r in table.current().collect()} == F2_MERGED
     rejects = [(os.path.basename(r.file_name), r.line_no, r.line) for r in table.rejects().collect()]
     assert rejects == [("one.csv", 4, "oops,x")]
@@ -151,10 +179,13 @@ def test_streaming_merge_with_restart(spark):
     land("three.csv", ["10,w"], 1_700_000_200)
     run()
     table = CountTotalsTable(spark, table_path)
-    assert table.applied_batches() == [0, 1, 2]
+    assert applied(table) == {0, 1, 2}
     merged = {tuple(r.key): r["count"] for r in table.current().collect()}
     assert merged[("w",)] == 14 and merged[("x", "y")] == 8
-    assert table.apply_batch(spark.createDataFrame([("f", 1, "5,w")], "file_name string, line_no long, line string"), 1, checkpoint) is False
+    # A micro-batch that is replayed after its results were written counts once.
+    replayed = spark.read.text(os.path.join(inbox, "three.csv")).selectExpr("value AS line", "timestamp_seconds(1700000200) AS loaded_at")
+    table.apply_batch(replayed, 2, checkpoint)
+    assert {tuple(r.key): r["count"] for r in table.current().collect()} == merged
     # Micro-batch ids restart with a new checkpoint; its files are still new.
     fresh = os.path.join(folder, "ck2")
     start_count_merge(spark, inbox, table_path, fresh, file_glob="three.csv", available_now=True).awaitTermination()
