@@ -69,3 +69,51 @@ def exponential_interval(lo: Column | str | float, hi: Column | str | float, rat
     lo0 = F.greatest(lo, F.lit(0.0))
     hi0 = F.greatest(hi, F.lit(0.0))
     return F.greatest(F.exp(-rate * lo0) - F.exp(-rate * hi0), F.lit(0.0))
+
+
+def poisson_cdf(k: Column | str, lam: Column | str | float) -> Column:
+    """P(X <= k) for a Poisson variable with mean ``lam`` > 0; 0 for negative k.
+
+    Adds up the probabilities within twelve standard deviations of the mean; those
+    outside amount to less than 1e-20.
+    """
+    k, lam = _col(k).cast("double"), _col(lam)
+    reach = F.lit(12.0) * F.sqrt(lam)
+    low = F.greatest(F.floor(lam - reach), F.lit(0)).cast("bigint")
+    high = F.least(k, F.ceil(lam + reach) + F.lit(40)).cast("bigint")
+    first = poisson_pmf(low, lam)
+    start = F.struct(first.alias("term"), first.alias("total"))
+
+    def add(state: Column, i: Column) -> Column:
+        term = state["term"] * lam / i
+        return F.struct(term.alias("term"), (state["total"] + term).alias("total"))
+
+    steps = F.when(high > low, F.sequence(low + F.lit(1), high)).otherwise(F.array().cast("array<bigint>"))
+    return F.when(k < low, F.lit(0.0)).otherwise(F.least(F.aggregate(steps, start, add, lambda state: state["total"]), F.lit(1.0)))
+
+
+# Numerator and denominator of the upper tail of the standard normal distribution over its
+# density, highest power first (J. F. Hart and others, Computer Approximations, 1968).
+_TAIL_ABOVE = [
+    3.52624965998911e-02, 0.700383064443688, 6.37396220353165, 33.912866078383, 112.079291497871, 221.213596169931, 220.206867912376,
+]
+_TAIL_BELOW = [
+    8.83883476483184e-02, 1.75566716318264, 16.064177579207, 86.7807322029461, 296.564248779674, 637.333633378831, 793.826512519948,
+    440.413735824752,
+]
+
+
+def normal_cdf(z: Column | str) -> Column:
+    """P(Z <= z) for a standard normal variable, accurate to about 1e-15."""
+    z = _col(z)
+    # the tail beyond 8.3 is below 1e-16
+    far = F.least(F.abs(z), F.lit(8.3))
+
+    def polynomial(coefficients: list[float]) -> Column:
+        value = F.lit(coefficients[0])
+        for coefficient in coefficients[1:]:
+            value = value * far + F.lit(coefficient)
+        return value
+
+    tail = F.exp(-far * far / F.lit(2.0)) * polynomial(_TAIL_ABOVE) / polynomial(_TAIL_BELOW)
+    return F.when(z > F.lit(0.0), F.lit(1.0) - tail).otherwise(tail)

@@ -14,6 +14,7 @@ aggregate over the cached input.
 from __future__ import annotations
 
 from collections.abc import Callable, Generator
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -310,3 +311,87 @@ def least_squares(df: DataFrame, features: str, label: str, width: int) -> DataF
         ]
     )
     return spark.createDataFrame([(int(fit.n), float(model.intercept), coef, float(fit.rmse))], schema)
+
+
+@dataclass
+class LinearFit:
+    """A fitted linear model, the mean weighted loss at it, and whether the fit reached its minimum."""
+
+    intercept: float
+    coefficients: list[float]
+    loss: float
+    rows: int
+    passes: int
+    converged: bool
+
+    def predict(self, features: str) -> Column:
+        """The model's prediction for an ``array<double>`` column."""
+        terms = F.zip_with(features, F.array(*map(F.lit, self.coefficients)), lambda x, c: x * c)
+        return F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term)
+
+
+def fit_huber(df: DataFrame, features: str, label: str, weight: str, width: int, limit: float, max_passes: int = 100) -> LinearFit | None:
+    """Fit a linear model with intercept that gross outliers cannot distort.
+
+    Minimises the weighted Huber loss: half the squared error up to ``limit``,
+    growing in proportion beyond it.  Rows need ``width`` finite features, a
+    finite label and a finite weight above 0; without any the result is None.
+
+    Every pass over the cached rows is one aggregate of sums, from which the driver
+    solves a system of ``width + 1`` equations: a Newton step, or, where that
+    does not lower the loss, a reweighted least-squares step, which always does.
+    """
+    finite = lambda name: F.coalesce(F.abs(F.col(name)) < float("inf"), F.lit(False)) & ~F.isnan(name)
+    usable = F.coalesce((F.size(features) == width) & all_finite(features), F.lit(False)) & finite(label) & finite(weight) & (F.col(weight) > 0)
+    rows = df.where(usable).select(*[F.col(features)[j].alias(f"x{j}") for j in range(width)], F.col(label).alias("y"), F.col(weight).alias("w")).persist()
+    try:
+        names = [f"x{j}" for j in range(width)]
+        start = rows.agg(F.count("*"), F.avg("w"), *[f(n) for n in names for f in (F.avg, F.stddev_pop)]).first()
+        if not start[0]:
+            return None
+        # features of one scale keep the equations well conditioned
+        means, spreads = np.array(start[2::2], float), np.array([s or 1.0 for s in start[3::2]], float)
+        z = [F.lit(1.0), *[(F.col(n) - F.lit(float(m))) / F.lit(float(s)) for n, m, s in zip(names, means, spreads)]]
+        scaled = rows.select(*[c.alias(f"z{j}") for j, c in enumerate(z)], "y", (F.col("w") / F.lit(start[1])).alias("w"))
+        size = width + 1
+        pairs = [(i, j) for i in range(size) for j in range(i + 1)]
+
+        def evaluate(point: np.ndarray, limit: float) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
+            """Loss, gradient, its Hessian and the matrix of the reweighted step, in one pass."""
+            error = F.col("y") - sum((F.col(f"z{j}") * F.lit(float(c)) for j, c in enumerate(point)), F.lit(0.0))
+            staged = scaled.withColumn("r", error).withColumn("far", F.abs("r") > limit)
+            staged = staged.withColumn("pull", F.when(F.col("far"), F.signum("r") * limit).otherwise(F.col("r")) * F.col("w"))
+            staged = staged.withColumn("inside", F.when(F.col("far"), 0.0).otherwise(F.col("w"))).withColumn("eased", F.when(F.col("far"), F.col("w") * limit / F.abs("r")).otherwise(F.col("w")))
+            loss = F.when(F.col("far"), F.lit(limit) * F.abs("r") - limit * limit / 2 if limit < float("inf") else F.lit(0.0)).otherwise(F.col("r") * F.col("r") / 2)
+            sums = [F.avg(loss * F.col("w")), *[F.avg(-F.col("pull") * F.col(f"z{j}")) for j in range(size)]]
+            sums += [F.avg(F.col(kind) * F.col(f"z{i}") * F.col(f"z{j}")) for kind in ("inside", "eased") for i, j in pairs]
+            found = np.array(staged.agg(*sums).first(), float)
+            matrices = np.zeros((2, size, size))
+            for at, (i, j) in enumerate(pairs):
+                matrices[:, i, j] = matrices[:, j, i] = found[1 + size + at], found[1 + size + len(pairs) + at]
+            return found[0], found[1 : 1 + size], *matrices
+
+        step = lambda matrix, gradient: -np.linalg.lstsq(matrix, gradient, rcond=1e-12)[0]
+        _, gradient, _, matrix = evaluate(np.zeros(size), 1e300)
+        point = step(matrix, gradient)
+        loss, gradient, inside, eased = evaluate(point, limit)
+        passes, converged = 2, False
+        while passes < max_passes and not converged:
+            for matrix in (inside, eased):
+                move = step(matrix, gradient)
+                trial = evaluate(point + move, limit)
+                passes += 1
+                if trial[0] < loss:
+                    break
+            # features are scaled, so this is the change of a typical prediction
+            converged = bool(np.abs(move).max() <= 1e-9 * (1 + np.abs(point).max()))
+            if trial[0] < loss:
+                point, (loss, gradient, inside, eased) = point + move, trial
+            elif not converged:
+                # no step lowers the loss any more: the minimum, up to rounding
+                converged = bool(-gradient @ move <= 1e-12 * (1 + loss))
+                break
+    finally:
+        rows.unpersist()
+    coefficients = point[1:] / spreads
+    return LinearFit(float(point[0] - coefficients @ means), coefficients.tolist(), float(loss), start[0], passes, converged)

@@ -67,3 +67,21 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank"
         raise ValueError("k must not be negative")
     best = df.orderBy(*order).limit(k)
     return best.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
+
+
+def with_running_total(df: DataFrame, group: str, order: str, weight: str, total_col: str = "total") -> DataFrame:
+    """Add the sum of ``weight`` over the rows of a group up to and including each row.
+
+    Rows ascend by ``order``, which must be unique within a group.  Like the
+    ranks above, the sums come from sorted ranges of rows and the totals of the
+    ranges before them, so no task holds more than a range of a large group.
+    """
+    checkpoint_root(df.sparkSession)
+    ranged = df.repartitionByRange(_partitions(df, None), group, order).checkpoint().withColumn(_PART, F.spark_partition_id())
+    # one row per range and group
+    sums = ranged.groupBy(group, _PART).agg(F.sum(weight).alias(_OFFSET))
+    earlier = Window.partitionBy(group).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    sums = sums.select(group, _PART, F.coalesce(F.sum(_OFFSET).over(earlier), F.lit(0)).alias(_OFFSET))
+    inside = Window.partitionBy(group, _PART).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = ranged.withColumn(_ROW, F.sum(weight).over(inside)).join(sums, [group, _PART])
+    return summed.withColumn(total_col, F.col(_OFFSET) + F.col(_ROW)).drop(_PART, _ROW, _OFFSET)

@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from countwise.functions.probability import exponential_cdf, normal_cdf, poisson_cdf
+from countwise.operators.ranking import with_running_total
+
 
 def usable(c: Column) -> Column:
     """Neither null nor NaN (infinities and outliers are kept)."""
@@ -51,3 +54,28 @@ def moment_check(
         model_mean.cast("double").alias("model_mean"),
         model_variance.cast("double").alias("model_variance"),
     )
+
+
+def model_distance(values: DataFrame, models: DataFrame, value_col: str = "value", by: str = "series") -> DataFrame:
+    """``by, family, n, distance``: the largest gap between observed and modelled distribution.
+
+    The distance is the least upper bound of |S(t) - M(t)|, where S is the share of
+    values up to t and M the model's probability of it.  ``models`` has one row per
+    ``by`` with a ``family`` (``poisson`` with its mean, ``exponential`` with its rate,
+    ``gaussian`` with its mean and spread 1) and ``param``.  ``distance`` is null
+    without values and for parameters that define no distribution.
+    """
+    param, value, family = F.col("param"), F.col("value"), F.col("family")
+    defined = usable(param) & (F.abs(param) != F.lit(float("inf"))) & ((family == "gaussian") | (param > 0))
+    models = models.where(family.isin("poisson", "exponential", "gaussian")).select(by, "family", "param", defined.alias("defined"))
+    counts = values.where(usable(F.col(value_col).cast("double"))).select(by, F.col(value_col).cast("double").alias("value"))
+    # copies of a value are one step of S
+    counts = counts.join(models.select(by), by, "left_semi").groupBy(by, "value").agg(F.count("*").alias("copies"))
+    sizes = counts.groupBy(by).agg(F.sum("copies").alias("n"))
+    steps = with_running_total(counts, by, "value", "copies", "up_to").join(sizes, by).join(models.where("defined"), by)
+    continuous = F.when(family == "exponential", exponential_cdf(value, param)).when(family == "gaussian", normal_cdf(value - param))
+    # both functions are constant or M rises between two values, so the gaps at and just below each value suffice
+    at, below = F.coalesce(continuous, poisson_cdf(value, param)), F.coalesce(continuous, poisson_cdf(value - 1, param))
+    gap = F.greatest(F.abs(F.col("up_to") / F.col("n") - at), F.abs((F.col("up_to") - F.col("copies")) / F.col("n") - below))
+    found = steps.groupBy(by).agg(F.max(gap).alias("distance"))
+    return models.join(sizes, by, "left").join(found, by, "left").select(by, "family", F.coalesce("n", F.lit(0)).alias("n"), "distance")

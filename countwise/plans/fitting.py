@@ -6,9 +6,13 @@ mean over all vectors of one length is the loss of that length.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from countwise.functions.objectives import constant_point, squared_distance
+from countwise.functions.vectors import all_finite
 from countwise.operators import fitting
 from countwise.session import table_path
 
@@ -18,6 +22,9 @@ FINITE_DIFFERENCE_STEP = 1e-4
 MAX_ITERATIONS = 100
 HISTORY = 3
 FEATURES = 6
+HUBER_LIMIT = 5.0
+
+log = logging.getLogger(__name__)
 
 
 def _usable(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,6 +67,19 @@ def least_squares_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fitting.least_squares(rows, "features", "label", FEATURES)
 
 
+def robust_fit_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row's label as a linear model predicts it that gross outliers cannot distort."""
+    rows = spark.read.parquet(table_path(tables_dir, "fit_rows"))
+    fit = fitting.fit_huber(rows, "features", "label", "weight", FEATURES, HUBER_LIMIT)
+    if fit is None:
+        return rows.select("row_id", "label", F.lit(0.0).alias("prediction")).where("false")
+    log.info("robust fit: %s", fit)
+    if not fit.converged:
+        raise RuntimeError(f"the fit did not converge: {fit}")
+    usable = F.coalesce((F.size("features") == FEATURES) & all_finite("features"), F.lit(False))
+    return rows.where(usable).select("row_id", "label", fit.predict("features").alias("prediction"))
+
+
 _USABLE_SQL = """(SELECT vec_id, v, len(v)::INTEGER AS dim FROM vectors
   WHERE v IS NOT NULL AND list_count(v) = len(v)
     AND len(list_filter(v, lambda x: isnan(x) OR isinf(x))) = 0)"""

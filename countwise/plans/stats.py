@@ -93,6 +93,15 @@ def exponential_moment_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def series_model_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per modelled series: the largest gap between its observed and its modelled distribution."""
+    models = series_models(spark, tables_dir)
+    poisson = models.where("family = 'poisson'").select("series", F.lit(True).alias("counted"))
+    values = distinct_observations(spark, tables_dir).join(poisson, "series", "left")
+    value = F.when(F.col("counted"), F.col("k").cast("double")).otherwise(F.col("x"))
+    return stats.model_distance(values.select("series", value.alias("value")), models)
+
+
 def series_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per series: a 100-bin histogram over its own range."""
     observed = distinct_observations(spark, tables_dir, binning.finite(F.col("x")))

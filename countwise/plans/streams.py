@@ -17,6 +17,7 @@ from countwise.sources.streams import read_line_files
 from countwise.streaming import runner
 from countwise.streaming import word_counts as wc
 from countwise.streaming.delays import sender_delay_stats, storage_delay
+from countwise.streaming.totals import WordTotalsTable
 
 PREVIEW_ROWS = 10
 TOP_WORDS_PER_WINDOW = 3
@@ -117,6 +118,15 @@ def socket_word_count_live(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.select(F.col(runner.BATCH_COLUMN).cast("long").alias("batch_id"), "word", "count")
 
 
+def word_totals_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts of the text archive, brought up to date with the words of the line stream."""
+    folder = run_folder(spark, "word-totals")
+    totals = WordTotalsTable(spark, f"{folder}/totals")
+    totals.add_archive(spark.read.parquet(table_path(tables_dir, "corpus_lines")))
+    totals.start(line_stream(spark, tables_dir), f"{folder}/checkpoint", available_now=True).awaitTermination()
+    return totals.current()
+
+
 def stream_sender_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sender: how far sender time lags arrival, and how many rows pass the 10-minute limit."""
     lines = spark.read.parquet(table_path(tables_dir, "line_stream"))
@@ -161,6 +171,14 @@ SELECT source, nb AS batches, s1 / nb AS mean,
 FROM s, span
 """
 
+WORD_TOTALS_UPDATE_SQL = f"""
+SELECT word, count(*) FILTER (WHERE archived)::BIGINT AS archive_count, count(*) FILTER (WHERE NOT archived)::BIGINT AS stream_count,
+       count(*)::BIGINT AS count
+FROM (SELECT true AS archived, unnest({TOKENS_SQL}) AS word FROM corpus_lines
+      UNION ALL SELECT false, unnest({TOKENS_SQL}) FROM line_stream)
+GROUP BY word
+"""
+
 STREAM_SENDER_DELAY_SQL = f"""
 SELECT source, count(*)::BIGINT AS rows, count(d)::BIGINT AS timed, avg(d) AS mean_delay, max(d) AS max_delay,
        count(*) FILTER (WHERE d > {SENDER_LIMIT_SECONDS})::BIGINT AS over_limit,

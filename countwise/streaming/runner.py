@@ -79,12 +79,14 @@ def total_over_batches(stream: DataFrame, count: Callable[[DataFrame], DataFrame
 
     The last column of ``count``'s result is summed over rows that agree in all
     others.  No state is kept between micro-batches and no row comes too
-    late, however far out of order it arrives.
+    late, however far out of order it arrives.  After a stop, a call with the same
+    ``folder`` goes on from the saved progress; a micro-batch written before
+    its progress was saved is written over.
     """
     spark = stream.sparkSession
     nothing = count(spark.createDataFrame([], stream.schema))
     sink = f"{folder}/sink"
-    nothing.write.parquet(f"{sink}/{BATCH_COLUMN}=-1")
+    nothing.write.mode("overwrite").parquet(f"{sink}/{BATCH_COLUMN}=-1")
     start_batches(stream, sink, f"{folder}/checkpoint", count, "append", available_now=True).awaitTermination()
     *keys, value = nothing.columns
     return spark.read.schema(nothing.schema).parquet(sink).groupBy(*keys).agg(F.sum(value).alias(value))

@@ -155,3 +155,43 @@ def test_constructors_and_helpers(spark):
     assert records.merge_counts(both).count() == 1
     with pytest.raises(Exception, match="not a count record"):
         records.merge_counts(both, on_error="fail").collect()
+
+
+def plain_huber(rows, limit, steps=5000):
+    """Intercept and coefficients by many reweighted least-squares steps on scaled features."""
+    x, y, w = (np.array([r[i] for r in rows], float) for i in range(3))
+    mean, spread = x.mean(axis=0), x.std(axis=0)
+    z = np.column_stack([np.ones(len(x)), (x - mean) / spread])
+    point = np.zeros(z.shape[1])
+    for _ in range(steps):
+        error = np.abs(y - z @ point)
+        eased = w * limit / np.maximum(error, limit)
+        before, point = point, np.linalg.solve(z.T @ (z * eased[:, None]), z.T @ (eased * y))
+        if np.abs(point - before).max() < 1e-13:
+            break
+    return lambda features: point[0] + (np.array(features) - mean) / spread @ point[1:]
+
+
+def finite(*values):
+    return all(v is not None and np.isfinite(v) for v in values)
+
+
+def test_robust_predictions_match_a_plain_minimiser(spark, odd_dir):
+    table = spark.read.parquet(f"{odd_dir}/fit_rows.parquet").collect()
+    usable = [r for r in table if r.features is not None and len(r.features) == 6 and finite(*r.features)]
+    predict = plain_huber([(r.features, r.label, r.weight) for r in usable if finite(r.label, r.weight) and r.weight > 0], 5.0)
+    got = {r.row_id: r for r in plans.robust_fit_predict(spark, odd_dir).collect()}
+    assert set(got) == {r.row_id for r in usable}
+    for r in usable:
+        assert got[r.row_id].prediction == pytest.approx(predict(r.features), rel=1e-8, abs=1e-8)
+
+
+def test_outliers_and_weights_do_not_move_a_robust_fit(spark):
+    rows = [([float(i), float(i * i % 7)], 2.0 + 3.0 * i - (i * i % 7), 1e-6) for i in range(60)]
+    rows += [([5.0, 1.0], 1e9, 1e-6), ([1.0, 2.0], float("nan"), 1.0), ([1.0, 2.0], 5.0, 0.0), ([1.0], 5.0, 1.0), (None, 5.0, 1.0)]
+    df = spark.createDataFrame(rows, "f array<double>, y double, w double")
+    fit = fitting.fit_huber(df, "f", "y", "w", 2, 5.0)
+    assert fit.converged and fit.rows == 61 and fit.coefficients == pytest.approx([3, -1], abs=0.2)
+    heavy = fitting.fit_huber(df.withColumn("w", F.col("w") * 1e9), "f", "y", "w", 2, 5.0)
+    assert heavy.coefficients == pytest.approx(fit.coefficients, rel=1e-9) and heavy.intercept == pytest.approx(fit.intercept, rel=1e-9)
+    assert fitting.fit_huber(df.where("w = 0"), "f", "y", "w", 2, 5.0) is None

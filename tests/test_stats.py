@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from countwise.functions import probability as prob
 from countwise.functions import random as rnd
 from countwise.operators import binning, stats
+from countwise.operators.ranking import with_running_total
 from countwise.plans import stats as plans
 from tests.compare import assert_same_rows
 
@@ -180,3 +181,60 @@ def test_poisson_draws_with_a_large_mean(spark):
     found = spark.range(400).select(poisson(50_000.0, 1, "id").alias("x")).agg(F.mean("x"), F.variance("x")).first()
     assert abs(found[0] - 50_000) < 5 * (50_000 / 400) ** 0.5
     assert 0.7 < found[1] / 50_000 < 1.4
+
+
+def test_distribution_functions(spark):
+    z = spark.range(-900, 900).select((F.col("id") / 100).alias("z"))
+    assert all(r.p == pytest.approx(math.erfc(-r.z / math.sqrt(2)) / 2, abs=1e-15) for r in z.select("z", prob.normal_cdf("z").alias("p")).collect())
+    assert spark.range(1).select(prob.normal_cdf(F.lit(float("inf"))), prob.normal_cdf(F.lit(float("-inf")))).first() == pytest.approx((1, 0), abs=1e-15)
+    for mean in (0.01, 3.0, 150.0, 2000.0):
+        below = lambda k: math.fsum(math.exp(i * math.log(mean) - mean - math.lgamma(i + 1)) for i in range(min(k, 5000) + 1))
+        counts = spark.createDataFrame([(k,) for k in (-1, 0, 2, int(mean), int(mean + 5 * mean**0.5), 10**9)], "k int")
+        assert all(r.p == pytest.approx(below(r.k), abs=1e-11) for r in counts.select("k", prob.poisson_cdf("k", mean).alias("p")).collect())
+
+
+def test_running_totals_span_tasks(spark):
+    rows = [("hot", i, i % 5) for i in range(3000)] + [("b", 1, 7), (None, 2, 1), (None, 1, 2)]
+    df = spark.createDataFrame(rows, "g string, at long, w long").repartition(4)
+    got = {(r.g, r.at): r.total for r in with_running_total(df.na.fill("", "g"), "g", "at", "w").collect()}
+    assert got == {(g or "", at): sum(w for its, other, w in rows if its == g and other <= at) for g, at, _ in rows[-3:]} | {
+        ("hot", i): sum(j % 5 for j in range(i + 1)) for i in range(3000)
+    }
+
+
+def plain_distance(values, family, param):
+    def model(t):
+        if family == "gaussian":
+            return math.erfc(-(t - param) / math.sqrt(2)) / 2
+        if family == "exponential":
+            return -math.expm1(-param * t) if t > 0 else 0.0
+        return math.fsum(math.exp(i * math.log(param) - param - math.lgamma(i + 1)) for i in range(int(min(t, 5000)) + 1)) if t >= 0 else 0.0
+
+    gaps = [0.0]
+    for value in set(values):
+        gaps.append(abs(sum(v <= value for v in values) / len(values) - model(value)))
+        gaps.append(abs(sum(v < value for v in values) / len(values) - model(value - 1 if family == "poisson" else value)))
+    return max(gaps)
+
+
+def test_model_distances_match_plain_sums(spark, odd_dir):
+    series = {}
+    for r in {r.obs_id: r for r in plans.observations(spark, odd_dir).collect()}.values():
+        series.setdefault(r.series, []).append(r)
+    got = {r.series: r for r in plans.series_model_distance(spark, odd_dir).collect()}
+    models = [m for m in plans.series_models(spark, odd_dir).collect() if m.family in ("poisson", "exponential", "gaussian")]
+    assert set(got) == {m.series for m in models}
+    for m in models:
+        values = [float(v) for v in (r.k if m.family == "poisson" else r.x for r in series.get(m.series, [])) if v is not None and v == v]
+        assert got[m.series].n == len(values)
+        if values and math.isfinite(m.param) and (m.family == "gaussian" or m.param > 0):
+            assert got[m.series].distance == pytest.approx(plain_distance(values, m.family, m.param), abs=1e-12)
+        else:
+            assert got[m.series].distance is None
+
+
+def test_models_without_values_or_distribution(spark):
+    values = spark.createDataFrame([("a", 1.0), ("b", float("nan"))], "series string, value double")
+    models = spark.createDataFrame([("a", "exponential", 0.0), ("b", "gaussian", 1.0), ("c", "poisson", 2.0), ("d", "other", 1.0)], "series string, family string, param double")
+    got = {r.series: (r.n, r.distance) for r in stats.model_distance(values, models).collect()}
+    assert got == {"a": (1, None), "b": (0, None), "c": (0, None)}

@@ -6,11 +6,13 @@ from collections import Counter
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from countwise.plans import streams as plans
 from countwise.sources.streams import read_line_files
 from countwise.streaming import runner
 from countwise.streaming import word_counts as wc
+from countwise.streaming.totals import WordTotalsTable
 from tests.compare import assert_same_rows
 
 # Stream lines and arrival times made up for the tests.
@@ -133,6 +135,41 @@ def test_plans_match_sql(spark, sf_small, name):
     assert_same_rows(getattr(plans, name)(spark, sf_small), getattr(plans, name.upper() + "_SQL"), sf_small)
 
 
+def test_word_totals_match_sql(spark, odd_dir):
+    assert_same_rows(plans.word_totals_update(spark, odd_dir), plans.WORD_TOTALS_UPDATE_SQL, odd_dir)
+
+
+def test_word_totals_count_once_over_restarts(spark):
+    folder = tempfile.mkdtemp(prefix="totals-")
+    inbox = os.path.join(folder, "in")
+    archive = spark.createDataFrame([("a b",), ("a",), (None,)], "line string")
+    land(inbox, F3[:2])
+    for _ in range(2):
+        table = WordTotalsTable(spark, os.path.join(folder, "table"))
+        table.add_archive(archive)
+        table.start(read_line_files(spark, inbox, max_files_per_trigger=1), os.path.join(folder, "ck"), available_now=True).awaitTermination()
+        land(inbox, F3[2:], start=2)
+    assert {tuple(r) for r in table.current().collect()} == {("a", 2, 3, 5), ("b", 1, 2, 3), ("c", 0, 3, 3)}
+
+
+def test_counts_written_before_a_stop_are_written_over(spark):
+    folder = tempfile.mkdtemp(prefix="stop-")
+    land(os.path.join(folder, "in"), F3)
+    stream = read_line_files(spark, os.path.join(folder, "in"), max_files_per_trigger=1)
+    write = runner.batch_sink(os.path.join(folder, "run", "sink"), wc.batch_word_counts)
+
+    def write_and_stop(batch, batch_id):
+        write(batch, batch_id)
+        if batch_id == 1:
+            raise InterruptedError("stopped before progress was saved")
+
+    first = stream.writeStream.foreachBatch(write_and_stop).option("checkpointLocation", os.path.join(folder, "run", "checkpoint"))
+    with pytest.raises(StreamingQueryException, match="stopped before"):
+        first.trigger(availableNow=True).start().awaitTermination()
+    got = runner.total_over_batches(stream, wc.batch_word_counts, os.path.join(folder, "run"))
+    assert as_table(got.collect(), "batch_start") == {0: {"a": 2, "b": 1}, 5: {"b": 1, "c": 1}, 10: {"a": 1}, 30: {"c": 2}}
+
+
 def test_preview_and_event_windows(spark, sf_small):
     counts = {(r.batch_start, r.word): r["count"] for r in plans.stream_batch_word_count(spark, sf_small).collect()}
     preview = plans.stream_batch_preview(spark, sf_small).collect()
