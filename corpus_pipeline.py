@@ -16,10 +16,23 @@ from countwise.llm.storage import written
 from countwise.session import table_path
 
 
+READ = ("doc_id", "text", "source")
+
+
+def _aside(docs: DataFrame) -> DataFrame:
+    """The documents with all columns that no stage reads renamed, so that no result replaces them."""
+    return docs.toDF(*(name if name in READ else f"__column{at}" for at, name in enumerate(docs.columns)))
+
+
+def _back(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from an operator's result on ``_aside(docs)``."""
+    return found.select(_aside(docs).columns).toDF(*docs.columns)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject; the trees learn from ``labels``."""
     trees = quality.fit_quality(docs, spark.read.parquet(table_path(sf_dir, "labels")))
-    return quality.assess_quality(docs, trees, keep_text=True).where("kept").select(docs.columns)
+    return _back(quality.assess_quality(_aside(docs), trees, keep_text=True).where("kept"), docs)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,23 +42,26 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     of rows repeated exactly, one stays.
     """
     key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-    groups = simhash.near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle=3, distance=2)
-    chosen = groups.where("doc_id = component_id").select(F.col("doc_id").alias("__key")).distinct()
-    keyed = docs.withColumn("__key", key)
-    return keyed.join(chosen, "__key", "left_semi").dropDuplicates(["__key"]).select(docs.columns)
+    groups = written(simhash.near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle=3, distance=2), "groups")
+    others = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("__key")).distinct()
+    repeated = groups.groupBy(F.col("doc_id").alias("__key")).count().where("count > 1").select("__key")
+    kept = docs.withColumn("__key", key).join(others, "__key", "left_anti")
+    # only the texts of repeated rows are grouped
+    once = kept.join(repeated, "__key", "left_anti")
+    return once.union(kept.join(repeated, "__key", "left_semi").dropDuplicates(["__key"])).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that share ten consecutive words with a benchmark item."""
-    found = decontaminate.find_passages(docs, spark.read.parquet(table_path(sf_dir, "benchmark")), length=10)
-    return found.where(F.size("hit_words") == 0).select(docs.columns)
+    found = decontaminate.find_passages(_aside(docs), spark.read.parquet(table_path(sf_dir, "benchmark")), length=10)
+    return _back(found.where(F.size("hit_words") == 0), docs)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take every document as often as the mix of sources wants it; repeats become rows."""
-    mixed = mixing.mix_sources(docs, queries.SOURCE_WEIGHTS)
+    mixed = mixing.mix_sources(_aside(docs), queries.SOURCE_WEIGHTS)
     copies = F.explode(F.array_repeat(F.lit(1), F.col("times").cast("int")))
-    return mixed.select(*docs.columns, copies.alias("__copy")).select(docs.columns)
+    return _back(mixed.select("*", copies.alias("__copy")), docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
