@@ -12,6 +12,7 @@ ids are equal to that library's.
 
 from __future__ import annotations
 
+import itertools
 import json
 import re
 from collections.abc import Callable, Iterable, Iterator
@@ -29,10 +30,11 @@ _WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}
 _UNSETTLED = re.compile(r"[^\x00-Ֆ -⁯₠-₿←-⯿　-龥가-힣︀-￯\U0001f300-\U0001f9ff]")
 # A single space between other characters always starts a word, so a text may be cut there.
 _CUT = re.compile(r"(?<=\S)(?= \S)")
-_SEGMENT = 1 << 20
+_SEGMENT = 1 << 18
 
 # Words whose ids a task remembers; the first ones met include the frequent ones.
-_REMEMBERED_WORDS = 300_000
+_REMEMBERED_WORDS = 150_000
+_ROWS_AT_ONCE = 500
 _NO_PAIR = np.iinfo(np.int32).max
 
 
@@ -225,7 +227,9 @@ def encoder(vocabulary_path: str) -> Callable[[Column | str], Column]:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode_texts = Encoder(definition)
         for texts in batches:
-            yield pa.array(encode_texts(text.as_py() or "" for text in texts), pa.binary())
+            # in small pieces, so a task never holds the ids of a whole batch twice
+            for ids in itertools.batched(encode_texts(text.as_py() or "" for text in texts), _ROWS_AT_ONCE):
+                yield pa.array(ids, pa.binary())
 
     return F.arrow_udf(encode, "binary")
 
@@ -243,6 +247,7 @@ def decoder(vocabulary_path: str) -> Callable[[Column | str], Column]:
         pieces = Vocabulary(definition).pieces
         for column in batches:
             texts = (b"".join(map(pieces.__getitem__, np.frombuffer(ids.as_py() or b"", "<u4").tolist())) for ids in column)
-            yield pa.array([text.decode(errors="replace") for text in texts], pa.string())
+            for some in itertools.batched((text.decode(errors="replace") for text in texts), _ROWS_AT_ONCE):
+                yield pa.array(some, pa.string())
 
     return F.arrow_udf(decode, "string")
