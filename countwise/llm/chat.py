@@ -13,6 +13,7 @@ rows in order; no step holds a whole conversation, however long.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import re
 from collections.abc import Iterator
 
@@ -82,8 +83,10 @@ def format_turn(role: str | None, parts: list[dict], trained_role: str = "assist
     """One formatted turn; the loss mask covers the content of ``trained_role`` alone."""
     head = f"### {escape(role or '').replace(':', chr(92) + ':')}: "
     content = Flattener(len(head))
-    for part in parts:
-        content.visit(part)
+    for kind, run in itertools.groupby(parts, lambda part: part["kind"]):
+        # neighbouring texts are escaped as one, since a marker may arise where they meet
+        for part in [{"kind": kind, "text": "".join(part["text"] or "" for part in run)}] if kind == "text" else run:
+            content.visit(part)
     start, end = (len(head), content.length) if role == trained_role else (0, 0)
     return {
         "formatted": head + "".join(content.pieces) + _END, "loss_start": start, "loss_end": end,
