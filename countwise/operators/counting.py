@@ -98,3 +98,15 @@ def top_words_per_group(df: DataFrame, k: int, line_col: str = "line", by: str =
         .filter(F.col("rank") <= F.lit(k))
         .select(by, F.col("rank").cast("int").alias("rank"), "word", "count")
     )
+
+
+def word_weights(df: DataFrame, line_col: str = "line", by: str = "path") -> DataFrame:
+    """``by, word, count, files, weight``: how strongly each word marks each file that has it.
+
+    ``files`` is the number of files with the word; the weight is the count times the
+    logarithm of the share of files without it, ln(all files with a word / files).
+    """
+    counts = df.select(by, F.explode(tokens(line_col)).alias("word")).groupBy(by, "word").agg(F.count(F.lit(1)).alias("count"))
+    files = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    total = counts.select(F.countDistinct(by).alias("total")).select(F.col("total")).scalar()
+    return counts.join(files, "word").select(by, "word", "count", "files", (F.col("count") * F.log(total / F.col("files"))).alias("weight"))

@@ -16,6 +16,8 @@ expressions; only the transpose and the tile means move cells.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -313,3 +315,48 @@ def random_heatmap(rows: DataFrame, seed: int, tile: int = 10) -> DataFrame:
         "matrix_id", "i", "j", keyed_uniform(seed, "matrix", F.col("matrix_id"), F.col("i"), F.col("j")).alias("value")
     )
     return tile_means(drawn, ["matrix_id"], "i", "j", "value", tile)
+
+
+_GRAM_ROWS = 1024
+
+
+def gram(rows: DataFrame) -> DataFrame:
+    """Every valid matrix's transpose times the matrix: ``c`` rows of ``c`` products of columns.
+
+    Rows are dealt by matrix and blocks of rows.  A task turns each block into its
+    own product, and the products of a matrix are added up cell by cell, so a tall matrix
+    never meets in one place.  A product with a column that has a null cell is null,
+    else NaN if either column has a NaN.
+    """
+    valid = summary(light_rows(rows)).filter(F.col("valid")).select("matrix_id")
+
+    def multiply(batches):
+        for batch in batches:
+            ids = batch.column("matrix_id").to_numpy()
+            starts = np.flatnonzero(np.diff(ids, prepend=ids[:1] - 1))
+            for start, end in zip(starts, np.append(starts[1:], len(ids))):
+                vals = batch.column("vals").slice(start, end - start)
+                widths = vals.value_lengths().drop_null().to_numpy()
+                if not len(widths) or widths.min() != widths.max() or not widths[0] or vals.null_count:
+                    continue  # not a valid matrix
+                cells = vals.flatten()
+                lost = cells.is_null().to_numpy(zero_copy_only=False).reshape(-1, widths[0]).any(axis=0)
+                table = cells.fill_null(0.0).to_numpy(zero_copy_only=False).reshape(-1, widths[0])
+                with np.errstate(all="ignore"):
+                    product = table.T @ table
+                c = len(product)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(c * c, ids[start])), pa.array(np.repeat(np.arange(c), c)), pa.array(np.tile(np.arange(c), c)),
+                     pa.array(product.ravel()), pa.array((lost[:, None] | lost).ravel())],
+                    ["matrix_id", "a", "b", "value", "lost"],
+                )
+
+    dealt = rows.select("matrix_id", F.floor(F.col("row_id") / _GRAM_ROWS).alias("block"), "row_id", "vals", vals_hash()).repartition("matrix_id", "block")
+    blocks = dealt.dropDuplicates(["matrix_id", "block", "row_id", "vals_hash"]).join(valid, "matrix_id", "left_semi")
+    products = blocks.sortWithinPartitions("matrix_id").select("matrix_id", "vals").mapInArrow(
+        multiply, "matrix_id bigint, a bigint, b bigint, value double, lost boolean"
+    )
+    cells = products.groupBy("matrix_id", "a", "b").agg(F.when(~F.bool_or("lost"), F.sum("value")).alias("value"))
+    return cells.groupBy("matrix_id", F.col("a").alias("row_id")).agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("b", "value"))), lambda cell: cell["value"]).alias("vals")
+    )

@@ -46,6 +46,11 @@ def matrix_transpose(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matrices.transpose(matrix_rows(spark, tables_dir))
 
 
+def matrix_gram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per valid matrix: its transpose times itself, the products of all its columns."""
+    return matrices.gram(matrix_rows(spark, tables_dir))
+
+
 def matrix_set_row(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per valid 5-column matrix with five or more rows: row 4 set to [1, 2, 3, 4, 5]."""
     return matrices.set_row(matrix_rows(spark, tables_dir), NEW_ROW_INDEX, NEW_ROW)

@@ -93,6 +93,12 @@ def exponential_moment_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def mean_bootstrap_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per series: the mean of its measurements, and how sure it is by a thousand random resamples."""
+    observed = distinct_observations(spark, tables_dir, F.col("x").isNotNull())
+    return stats.bootstrap_means(observed, "x", "series", "obs_id", seed=RANDOM_SEED)
+
+
 def series_model_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per modelled series: the largest gap between its observed and its modelled distribution."""
     models = series_models(spark, tables_dir)

@@ -82,6 +82,11 @@ def stream_window_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def stream_window_word_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every token's count changes from one sliding window to the next."""
+    return wc.window_changes(stream_window_word_count(spark, tables_dir))
+
+
 def stream_arrival_poisson_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sender: mean, variance and dispersion of lines per 5-second batch."""
     folder = run_folder(spark, "stream-arrival-check")
@@ -155,6 +160,14 @@ GROUP BY s, word
 
 STREAM_WINDOW_WORD_COUNT_SQL = _WINDOWED.format(bucket=_bucket("t", 10), time="received_at", tokens=TOKENS_SQL)
 
+STREAM_WINDOW_WORD_CHANGE_SQL = f"""
+WITH w AS ({STREAM_WINDOW_WORD_COUNT_SQL})
+SELECT window_start, window_end, word, sum(c)::BIGINT AS count, sum(p)::BIGINT AS previous_count, (sum(c) - sum(p))::BIGINT AS change
+FROM (SELECT window_start, window_end, word, count AS c, 0 AS p FROM w
+      UNION ALL SELECT window_start + INTERVAL 10 SECOND, window_end + INTERVAL 10 SECOND, word, 0, count FROM w)
+GROUP BY ALL
+"""
+
 STREAM_WINDOW_TOP_WORDS_SQL = f"""
 SELECT window_start, window_end, rank::INTEGER AS rank, word, count FROM (
   SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY count DESC, word ASC) AS rank

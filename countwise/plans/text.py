@@ -81,6 +81,11 @@ def top_words_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counting.top_words_per_group(corpus_lines(spark, tables_dir), TOP_WORDS_PER_FILE)
 
 
+def file_word_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strongly every word marks every file that has it: the weights of a search index."""
+    return counting.word_weights(corpus_lines(spark, tables_dir))
+
+
 # DuckDB expression for the token list of a line, for the SQL checks.
 TOKENS_SQL = (
     "CASE WHEN line IS NULL THEN NULL WHEN line = '' THEN [''] "
@@ -135,6 +140,12 @@ FROM (SELECT path, unnest({TOKENS_SQL}) AS word FROM corpus_lines)
 GROUP BY word
 """
 
+FILE_WORD_WEIGHTS_SQL = f"""
+WITH c AS (SELECT path, word, count(*)::BIGINT AS count FROM (SELECT path, unnest({TOKENS_SQL}) AS word FROM corpus_lines) GROUP BY path, word),
+f AS (SELECT word, count(*)::BIGINT AS files FROM c GROUP BY word)
+SELECT path, word, count, files, count * ln((SELECT count(DISTINCT path) FROM c) / files) AS weight FROM c JOIN f USING (word)
+"""
+
 TOP_WORDS_PER_FILE_SQL = f"""
 SELECT path, rank::INTEGER AS rank, word, count FROM (
   SELECT path, word, count, row_number() OVER (PARTITION BY path ORDER BY count DESC, word ASC) AS rank

@@ -77,3 +77,20 @@ def source_batch_counts(
     timed = _timed(df, time_col, delay)
     counts = timed.groupBy("source", F.window(time_col, every).alias("w")).agg(F.count(F.lit(1)).alias("lines"))
     return counts.select("source", F.col("w.start").alias("batch_start"), "lines")
+
+
+def window_changes(counts: DataFrame, slide: str = WINDOW_SLIDE) -> DataFrame:
+    """Every window's word counts beside those of the window before, which started one ``slide`` earlier.
+
+    ``counts`` comes from :func:`window_word_counts`.  Each count stands for itself
+    and, one window later, as the count before, so a word that vanishes gets a last row with count 0.
+    """
+    later = F.expr(f"INTERVAL {slide}")
+    both = F.explode(F.array(
+        F.struct(F.lit(0).cast("bigint").alias("ago"), F.col("count"), F.lit(0).cast("bigint").alias("previous_count")),
+        F.struct(F.lit(1).cast("bigint").alias("ago"), F.lit(0).cast("bigint").alias("count"), F.col("count").alias("previous_count")),
+    )).alias("at")
+    moved = lambda name: F.when(F.col("at.ago") == 1, F.col(name) + later).otherwise(F.col(name)).alias(name)
+    rows = counts.select("window_start", "window_end", "word", both).select(moved("window_start"), moved("window_end"), "word", "at.count", "at.previous_count")
+    summed = rows.groupBy("window_start", "window_end", "word").agg(F.sum("count").alias("count"), F.sum("previous_count").alias("previous_count"))
+    return summed.withColumn("change", F.col("count") - F.col("previous_count"))

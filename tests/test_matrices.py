@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -99,3 +100,31 @@ def test_rows_that_differ_in_null_cells_are_not_copies(spark):
         assert matrices.row_means(rows).count() == 2
         for query in (matrices.transpose, matrices.heatmap_tiles, lambda rows: matrices.column(rows, 0)):
             assert query(rows).count() == 0
+
+
+def test_gram_matches_numpy(spark, odd_dir):
+    valid = {r.matrix_id for r in plans.matrix_shape(spark, odd_dir).where("valid").collect()}
+    stored = {}
+    for r in plans.matrix_rows(spark, odd_dir).distinct().collect():
+        if r.matrix_id in valid:
+            stored.setdefault(r.matrix_id, {})[r.row_id] = r.vals
+    got = {}
+    for r in plans.matrix_gram(spark, odd_dir).collect():
+        got.setdefault(r.matrix_id, {})[r.row_id] = r.vals
+    assert set(got) == {m for m, rows in stored.items() if rows[0]}
+    for m, rows in got.items():
+        cells = np.array([stored[m][i] for i in range(len(stored[m]))], float)  # null cells become NaN
+        lost = np.array([[x is None for x in stored[m][i]] for i in range(len(cells))]).any(axis=0)
+        product, size = cells.T @ cells, np.abs(cells).T @ np.abs(cells)
+        for a in range(len(product)):
+            for b in range(len(product)):
+                value = rows[a][b]
+                if lost[a] or lost[b]:
+                    assert value is None
+                else:
+                    assert np.isnan(value) and np.isnan(product[a, b]) or abs(value - product[a, b]) <= 1e-9 * size[a, b]
+
+
+def test_gram_of_a_tall_matrix_in_blocks(spark):
+    tall = spark.range(5000).selectExpr("7L AS matrix_id", "id AS row_id", "array(cast(id % 3 AS double), 1D) AS vals")
+    assert [r.vals for r in matrices.gram(tall.union(tall)).orderBy("row_id").collect()] == [[8331.0, 4999.0], [4999.0, 5000.0]]

@@ -238,3 +238,18 @@ def test_models_without_values_or_distribution(spark):
     models = spark.createDataFrame([("a", "exponential", 0.0), ("b", "gaussian", 1.0), ("c", "poisson", 2.0), ("d", "other", 1.0)], "series string, family string, param double")
     got = {r.series: (r.n, r.distance) for r in stats.model_distance(values, models).collect()}
     assert got == {"a": (1, None), "b": (0, None), "c": (0, None)}
+
+
+def test_bootstrap_intervals_cover_the_mean(spark):
+    noise = rnd.gaussian(0.0, 1.0, 5, "id")
+    rows = spark.range(200 * 60).select("id", (F.col("id") % 200).cast("string").alias("series"), (noise + 3).alias("x")).cache()
+    got = stats.bootstrap_means(rows, "x", "series", "id").collect()
+    assert len(got) == 200 and all(r.n == 60 and r.low < r.mean < r.high for r in got)
+    assert 0.88 <= sum(r.low <= 3 <= r.high for r in got) / 200 <= 0.99
+    again = {r.series: r for r in stats.bootstrap_means(rows.repartition(5, "x"), "x", "series", "id").collect()}
+    assert all(again[r.series].low == pytest.approx(r.low, rel=1e-9) and again[r.series].high == pytest.approx(r.high, rel=1e-9) for r in got)
+
+
+def test_bootstrap_of_single_and_missing_values(spark):
+    rows = spark.createDataFrame([(1, "one", 4.0), (2, "none", None), (3, "none", float("inf")), (4, None, 2.0)], "id long, series string, x double")
+    assert [tuple(r) for r in stats.bootstrap_means(rows, "x", "series", "id").collect()] == [("one", 1, 4.0, 4.0, 4.0)]

@@ -128,7 +128,7 @@ def test_arrival_windows_count_every_row_whatever_the_order_of_files(spark, monk
 
 @pytest.mark.parametrize(
     "name",
-    ["stream_batch_word_count", "stream_window_word_count", "stream_window_top_words", "stream_arrival_poisson_check",
+    ["stream_batch_word_count", "stream_window_word_count", "stream_window_word_change", "stream_window_top_words", "stream_arrival_poisson_check",
      "stream_sender_delay"],
 )
 def test_plans_match_sql(spark, sf_small, name):
