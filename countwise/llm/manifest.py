@@ -12,8 +12,6 @@ all but a child's own column are its siblings, which prove it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 

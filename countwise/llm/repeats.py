@@ -1,8 +1,7 @@
-"""Removal of long byte strings that documents share, by distributed prefix doubling.
+"""Removal of long byte strings that documents share, by comparing sampled positions at growing lengths.
 
 A suffix array would rank every position of the corpus by the string that
-starts there: Spark sorts positions by the rank of a short prefix, then pairs of
-ranks give the ranks of prefixes twice as long.  Only repeats of a fixed length
+starts there, from short prefixes to ever longer ones.  Only repeats of a fixed length
 matter here, which saves most of that work without losing any:
 
 * Only anchors are ranked.  The anchor of a window of ``length`` bytes is its
