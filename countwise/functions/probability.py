@@ -92,6 +92,23 @@ def poisson_cdf(k: Column | str, lam: Column | str | float) -> Column:
     return F.when(k < low, F.lit(0.0)).otherwise(F.least(F.aggregate(steps, start, add, lambda state: state["total"]), F.lit(1.0)))
 
 
+def poisson_log_tail(k: Column | str, lam: Column | str) -> Column:
+    """ln P(X >= k) for a Poisson variable with mean ``lam`` > 0 and integers k above the mean.
+
+    The logarithm stays exact where the probability itself is too small for a double.
+    """
+    k, lam = _col(k).cast("double"), _col(lam)
+    # terms relative to P(X = k); those left out amount to less than 1e-20
+    steps = F.sequence(F.lit(1), (F.ceil(F.lit(12.0) * F.sqrt(k)) + F.lit(40)).cast("int"))
+    start = F.struct(F.lit(1.0).alias("term"), F.lit(1.0).alias("total"))
+
+    def add(state: Column, i: Column) -> Column:
+        term = state["term"] * lam / (k + i)
+        return F.struct(term.alias("term"), (state["total"] + term).alias("total"))
+
+    return k * F.log(lam) - lam - log_factorial(k) + F.log(F.aggregate(steps, start, add, lambda state: state["total"]))
+
+
 # Numerator and denominator of the upper tail of the standard normal distribution over its
 # density, highest power first (J. F. Hart and others, Computer Approximations, 1968).
 _TAIL_ABOVE = [

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from countwise.plans.text import TOKENS_SQL
 from countwise.session import run_folder, table_path
 from countwise.sources.streams import read_line_files
-from countwise.streaming import runner
+from countwise.streaming import bursts, runner
 from countwise.streaming import word_counts as wc
 from countwise.streaming.delays import sender_delay_stats, storage_delay
 from countwise.streaming.totals import WordTotalsTable
@@ -87,6 +87,14 @@ def stream_window_word_change(spark: SparkSession, tables_dir: str) -> DataFrame
     return wc.window_changes(stream_window_word_count(spark, tables_dir))
 
 
+def stream_word_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that come far more often in a 30-second window than in the hour before."""
+    stream = line_stream(spark, tables_dir)
+    rows = spark.read.schema(stream.schema).parquet(table_path(tables_dir, "line_stream"))
+    delay = f"{storage_delay(rows, 'received_at') + 1} seconds"
+    return bursts.drain_bursts(stream, rows, run_folder(spark, "stream-word-bursts"), delay=delay)
+
+
 def stream_arrival_poisson_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sender: mean, variance and dispersion of lines per 5-second batch."""
     folder = run_folder(spark, "stream-arrival-check")
@@ -174,6 +182,22 @@ SELECT window_start, window_end, rank::INTEGER AS rank, word, count FROM (
   FROM ({STREAM_WINDOW_WORD_COUNT_SQL})) WHERE rank <= {TOP_WORDS_PER_WINDOW}
 """
 
+STREAM_WORD_BURSTS_SQL = f"""
+WITH b AS (SELECT {_bucket('received_at', 10)} AS s, word, count(*) AS c
+           FROM (SELECT received_at, unnest({TOKENS_SQL}) AS word FROM line_stream) GROUP BY ALL),
+w AS (SELECT s - to_seconds(10 * k) AS s, word, sum(c) AS c, sum(CASE WHEN k = 0 THEN c ELSE 0 END) AS fresh FROM b, range(3) AS r(k) GROUP BY ALL),
+t AS (SELECT s, sum(c) AS n, sum(fresh) AS fresh FROM w GROUP BY s),
+past AS (SELECT s, n, coalesce(sum(fresh) OVER (ORDER BY s RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND INTERVAL 1 SECOND PRECEDING), 0) AS h FROM t),
+e AS (SELECT s, word, c, n * (coalesce(sum(fresh) OVER (PARTITION BY word ORDER BY s RANGE BETWEEN INTERVAL 1 HOUR PRECEDING
+                                                        AND INTERVAL 1 SECOND PRECEDING), 0) + 1)::DOUBLE / (h + 1) AS m
+      FROM w JOIN past USING (s)),
+p AS (SELECT *, -list_sum(list_transform(range(c::BIGINT, c::BIGINT + 300), lambda i: exp((i - c) * ln(m) - lgamma(i + 1) + lgamma(c + 1)))) AS tail
+      FROM e WHERE c > m)
+SELECT s AS window_start, s + INTERVAL 30 SECOND AS window_end, word, c::BIGINT AS count, m AS expected,
+       -(c * ln(m) - m - lgamma(c + 1) + ln(-tail)) / ln(10) AS surprise
+FROM p WHERE surprise > 3
+"""
+
 STREAM_ARRIVAL_POISSON_CHECK_SQL = f"""
 WITH c AS (SELECT source, {_bucket('received_at', 5)} AS b, count(*) AS n FROM line_stream GROUP BY ALL),
 span AS (SELECT ((epoch(max(b)) - epoch(min(b))) / 5 + 1)::BIGINT AS nb FROM c),

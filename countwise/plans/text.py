@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from countwise.functions.text import split_fields as split_column
-from countwise.operators import counting, sketches
+from countwise.operators import counting, phrases, sketches
 from countwise.sources.tables import read_table
 
 TOP_WORDS_K = 100
@@ -86,6 +86,11 @@ def file_word_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counting.word_weights(corpus_lines(spark, tables_dir))
 
 
+def word_pair_association(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much more often than chance every pair of neighbouring words occurs."""
+    return phrases.pair_association(corpus_lines(spark, tables_dir))
+
+
 # DuckDB expression for the token list of a line, for the SQL checks.
 TOKENS_SQL = (
     "CASE WHEN line IS NULL THEN NULL WHEN line = '' THEN [''] "
@@ -153,3 +158,17 @@ SELECT path, rank::INTEGER AS rank, word, count FROM (
         FROM (SELECT path, unnest({TOKENS_SQL}) AS word FROM corpus_lines) GROUP BY path, word))
 WHERE rank <= {TOP_WORDS_PER_FILE}
 """
+
+WORD_PAIR_ASSOCIATION_SQL = f"""
+WITH p AS (SELECT toks[i] AS first, toks[i + 1] AS second, count(*)::BIGINT AS count
+           FROM (SELECT {TOKENS_SQL} AS toks FROM corpus_lines), LATERAL (SELECT unnest(range(1, len(toks))) AS i) GROUP BY ALL),
+t AS (SELECT *, sum(count) OVER (PARTITION BY first)::BIGINT AS first_count, sum(count) OVER (PARTITION BY second)::BIGINT AS second_count,
+             sum(count) OVER ()::DOUBLE AS n FROM p),
+cells AS (SELECT *, [count, first_count - count, second_count - count, n - first_count - second_count + count]::DOUBLE[] AS o,
+                 [first_count / n * second_count, first_count / n * (n - second_count), (n - first_count) / n * second_count,
+                  (n - first_count) / n * (n - second_count)] AS e FROM t)
+SELECT first, second, count, first_count, second_count,
+       CASE WHEN count < e[1] THEN -2 ELSE 2 END
+         * list_sum(list_transform([1, 2, 3, 4], lambda i: CASE WHEN o[i] = 0 THEN 0 ELSE o[i] * ln(o[i] / e[i]) END)) AS score
+FROM cells
+"""

@@ -1,8 +1,8 @@
 """Vector queries over ``vectors`` (vec_id, tag, v, w).
 
 Single-vector queries take every row whose ``v`` is not null; pairwise queries
-take rows where both ``v`` and ``w`` are present.  All are per-row column
-expressions: one scan, no shuffle.
+take rows where both ``v`` and ``w`` are present.  All but the histogram and the
+nearest vectors are per-row column expressions: one scan, no shuffle.
 """
 
 from __future__ import annotations
@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from countwise.functions import vectors as vec
 from countwise.operators.binning import finite, histogram
+from countwise.operators.nearest import nearest
 from countwise.session import table_path
 
 NORM_HISTOGRAM_BINS = 50
+NEIGHBOURS = 10
 
 
 def vectors_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,6 +146,11 @@ def vector_norm_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return histogram(norms.filter(finite(F.col("norm2"))), "norm2", NORM_HISTOGRAM_BINS)
 
 
+def vector_nearest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most similar others of every vector."""
+    return nearest(_with_v(spark, tables_dir), NEIGHBOURS)
+
+
 # DuckDB checks.  DuckDB orders NaN above every number, like Spark, but its
 # list_sum skips nulls and returns NULL for an empty list, so sums are folds.
 _HAS_NULL = "list_count(v) < len(v)"

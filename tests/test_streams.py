@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from countwise.plans import streams as plans
 from countwise.sources.streams import read_line_files
-from countwise.streaming import runner
+from countwise.streaming import bursts, runner
 from countwise.streaming import word_counts as wc
 from countwise.streaming.totals import WordTotalsTable
 from tests.compare import assert_same_rows
@@ -129,7 +129,7 @@ def test_arrival_windows_count_every_row_whatever_the_order_of_files(spark, monk
 @pytest.mark.parametrize(
     "name",
     ["stream_batch_word_count", "stream_window_word_count", "stream_window_word_change", "stream_window_top_words", "stream_arrival_poisson_check",
-     "stream_sender_delay"],
+     "stream_sender_delay", "stream_word_bursts"],
 )
 def test_plans_match_sql(spark, sf_small, name):
     assert_same_rows(getattr(plans, name)(spark, sf_small), getattr(plans, name.upper() + "_SQL"), sf_small)
@@ -332,3 +332,35 @@ def test_sender_delay_report(spark):
     assert (one.rows, one.timed, one.over_limit, one.ahead) == (4, 3, 1, 1)
     assert one.max_delay == 1200.0 and one.mean_delay == pytest.approx((2 + 1200 - 5) / 3)
     assert (got["h:2"].mean_delay, got["h:2"].ahead) == (0.0, 0)
+
+
+def test_bursts_are_found_once_over_many_files_and_a_stop(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="bursts-")
+    # made-up lines: two hours of the same words, with a surge of one of them
+    rows = [(second, "a b c d") for second in range(0, 7200, 5)] + [(second, "surge " * 9) for second in (5000, 5003, 7195)]
+    os.makedirs(f"{folder}/in")
+    for n in range(6):
+        some = [(T0 + dt.timedelta(seconds=second), "h:1", line, None) for second, line in sorted(rows) if second // 1200 == n]
+        pq.write_table(pa.table(list(zip(*some)), schema=SCHEMA), f"{folder}/in/{n}.parquet")
+        os.utime(f"{folder}/in/{n}.parquet", (1_700_000_000 + n, 1_700_000_000 + n))
+    stream = read_line_files(spark, f"{folder}/in", max_files_per_trigger=1)
+    table = spark.read.schema(stream.schema).parquet(f"{folder}/in")
+    expected = sorted(map(tuple, bursts.find_bursts(bursts.interval_counts(table, delay=None)).collect()))
+    assert {r[2] for r in expected} == {"surge"} and len(expected) == 2 * 3
+
+    find, calls = bursts.find_bursts, []
+
+    def stop_once(*args):
+        calls.append(1)
+        if len(calls) == 5:
+            raise RuntimeError("stopped for the test")
+        return find(*args)
+
+    monkeypatch.setattr(bursts, "find_bursts", stop_once)
+    with pytest.raises(StreamingQueryException):
+        bursts.start_bursts(stream, f"{folder}/run", available_now=True).awaitTermination()
+    got = bursts.drain_bursts(stream, table, f"{folder}/run")
+    assert sorted(map(tuple, got.collect())) == expected
+    kept = spark.read.parquet(f"{folder}/run/history-0", f"{folder}/run/history-1")
+    span = kept.selectExpr("max(unix_seconds(batch_end)) - min(unix_seconds(batch_start))").first()[0]
+    assert span < 7200

@@ -70,7 +70,8 @@ def test_all_null_path_has_zero_lines(spark):
 @pytest.mark.parametrize(
     "name",
     ["word_count", "ranked_word_count", "top_words", "split_fields", "line_tokens",
-     "word_frequency_spectrum", "tokens_per_line_stats", "word_file_frequency", "top_words_per_file", "file_word_weights"],
+     "word_frequency_spectrum", "tokens_per_line_stats", "word_file_frequency", "top_words_per_file", "file_word_weights",
+     "word_pair_association"],
 )
 def test_plans_match_sql(spark, odd_dir, name):
     assert_same_rows(getattr(text, name)(spark, odd_dir), getattr(text, name.upper() + "_SQL"), odd_dir)

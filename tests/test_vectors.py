@@ -1,9 +1,11 @@
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from countwise.functions import vectors as vec
+from countwise.operators.nearest import nearest
 from countwise.plans import vectors as plans
 from tests.compare import assert_same_rows
 
@@ -93,3 +95,33 @@ SQL_CHECKED = [name[: -len("_SQL")].lower() for name in dir(plans) if name.endsw
 @pytest.mark.parametrize("name", SQL_CHECKED)
 def test_plans_match_sql(spark, odd_dir, name):
     assert_same_rows(getattr(plans, name)(spark, odd_dir), getattr(plans, name.upper() + "_SQL"), odd_dir)
+
+
+def unit(v):
+    """A usable vector scaled to norm 1, or None."""
+    if not v or any(x is None or not math.isfinite(x) for x in v) or not any(v):
+        return None
+    v = np.array(v) / max(map(abs, v))
+    return v / np.linalg.norm(v)
+
+
+@pytest.mark.parametrize("block_bytes", [4 << 20, 40_000])
+def test_nearest_vectors_match_brute_force(spark, odd_dir, block_bytes):
+    table = plans.vectors_table(spark, odd_dir)
+    units = {r.vec_id: unit(r.v) for r in table.collect()}
+    units = {i: v for i, v in units.items() if v is not None}
+    got = {}
+    for r in nearest(table, 10, block_bytes=block_bytes).collect():
+        assert r.similarity == pytest.approx(float(units[r.vec_id] @ units[r.neighbour_id]), abs=1e-12)
+        got.setdefault(r.vec_id, {})[r.neighbour_id] = r.similarity
+    for i, v in units.items():
+        best = sorted((float(v @ w) for j, w in units.items() if j != i and len(w) == len(v)), reverse=True)[:10]
+        assert sorted(got.get(i, {}).values(), reverse=True) == pytest.approx(best, abs=1e-12)
+
+
+def test_nearest_vectors_of_given_queries(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [1e200, 1e200]), (4, [0.0, 0.0]), (5, None), (6, [1.0]), (7, []), (8, [-1e-200, 0.0])]
+    df = spark.createDataFrame(rows, "vec_id long, v array<double>")
+    got = [tuple(r) for r in nearest(df, 2, queries=df.where("vec_id IN (1, 4, 6)")).orderBy("similarity").collect()]
+    assert got == [(1, 3, pytest.approx(0.5**0.5)), (1, 2, pytest.approx(1.0))]
+    assert nearest(df.where("vec_id > 3"), 2, queries=df.limit(0)).count() == 0
