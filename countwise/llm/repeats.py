@@ -12,6 +12,9 @@ matter here, which saves most of that work without losing any:
   window has.  Only what still repeats is sorted by all windows of full length.
 * An anchor whose whole surroundings occur in an earlier document needs no further
   sorting: all its windows are repeats.
+* No common phrase fills a task.  Where many anchors of one piece of text share their 16 bytes,
+  one stays with them as a sign for all others elsewhere; the rest go straight to the windows of full
+  length, which differ more.  Of equal windows in a piece of text only the earliest is sorted.
 
 Hashes stand for ranks: equal strings have equal hashes, and no result rests on less than 96 bits of them.
 """
@@ -29,6 +32,11 @@ from countwise.llm import textbuf
 from countwise.llm.storage import written
 
 _PREFIX = 16
+# So many anchors with the same 16 bytes and different surroundings in one piece of text are a crowd.
+_CROWD = 16
+# What is known of an anchor before the sort: it repeats an earlier one, it skips the sort by
+# its 16 bytes, or it is the sign that others do.
+_KNOWN, _SKIPS, _SIGN = 1, 2, 3
 
 
 def _least(hashes: np.ndarray, window: int) -> np.ndarray:
@@ -83,9 +91,10 @@ def _anchors(texts: pa.Array, length: int) -> dict[str, np.ndarray]:
 def _anchor_table(docs: DataFrame, length: int) -> DataFrame:
     """All anchors, packed into few columns since all of them are shuffled.
 
-    ``place`` holds the first window, the number of further windows and, as its last bit,
-    whether the surroundings are known to occur in an earlier document of the same chunk.
-    So text that very many documents share adds one row a chunk to later sorts.
+    ``place`` holds the first window, the number of further windows and, as its last two bits,
+    what is known already: whether the surroundings occur in an earlier document of the same chunk,
+    and whether the anchor is one of a crowd.  So text that very many documents share, and phrases
+    in ever new surroundings, add few rows a chunk to any one key.
     """
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,9 +111,15 @@ def _anchor_table(docs: DataFrame, length: int) -> DataFrame:
             known = np.zeros(len(order), bool)
             known[order] = ids[order] > ids[order][np.flatnonzero(~same)][group] if len(order) else False
             rest = found["around"] << 32 | found["before"] << 16 | found["after"]
-            place = found["first"] << 16 | (found["last"] - found["first"]) << 1 | known
-            # known rows are spread evenly, as nothing is left to compare
-            prefix = np.where(known, textbuf.mix((ids * 31 + found["first"]).astype(np.uint64)).view(np.int64), found["prefix"])
+            fresh = order[~known[order]]
+            _, at, crowd = np.unique(found["prefix"][fresh], return_index=True, return_counts=True)
+            state = known.astype(np.int64)
+            state[fresh] = np.where(np.repeat(crowd, crowd) >= _CROWD, _SKIPS, 0)
+            state[fresh[at[crowd >= _CROWD]]] = _SIGN
+            place = found["first"] << 17 | (found["last"] - found["first"]) << 2 | state
+            # rows with nothing to compare here are spread evenly; the upper half stays for the sort by windows
+            spread = found["prefix"] >> 32 << 32 | textbuf.mix((ids * 31 + found["first"]).astype(np.uint64)).view(np.int64) & 0xFFFFFFFF
+            prefix = np.where((state == _KNOWN) | (state == _SKIPS), spread, found["prefix"])
             columns = [pa.array(c) for c in (ids, place, prefix, rest)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "place", "prefix", "rest"])
 
@@ -118,18 +133,22 @@ def _repeated_anchors(anchors: DataFrame) -> DataFrame:
     part = lambda column, shift, bits: F.shiftright(column, shift).bitwiseAND(F.lit((1 << bits) - 1))
     near = lambda column: (F.col(column) > 0) & differ("around", by(column)) & differ("doc_id", by(column))
     return (
-        anchors.repartition("prefix").withColumn("known", part("place", 0, 1) == 1)
-        .withColumn("shared", differ("doc_id", by())).where("shared OR known")
+        anchors.repartition("prefix").withColumn("state", part("place", 0, 2)).withColumn("known", F.col("state") == _KNOWN)
+        .withColumn("crowded", (F.max("state").over(by()) == _SIGN) | (F.col("state") == _SKIPS))
+        .withColumn("shared", differ("doc_id", by())).where("shared OR known OR crowded")
         .withColumns({"around": F.shiftright("rest", 32), "before": part("rest", 16, 16), "after": part("rest", 0, 16)})
         .withColumn("whole", F.col("known") | (F.col("doc_id") > F.min("doc_id").over(by("around"))))
-        .withColumn("near", near("before")).withColumn("near", F.col("near") | near("after")).where("whole OR near")
-        .withColumns({"first": F.shiftright("place", 16).cast("int"), "more": part("place", 1, 15).cast("int")})
+        .withColumn("near", near("before")).withColumn("near", F.col("crowded") | F.col("near") | near("after")).where("whole OR near")
+        .withColumns({"first": F.shiftright("place", 17).cast("int"), "more": part("place", 2, 15).cast("int")})
         .select("doc_id", "first", (F.col("first") + F.col("more")).alias("last"), F.when(~F.col("whole"), F.col("prefix")).alias("prefix"))
     )
 
 
 def _windows(found: DataFrame, length: int) -> DataFrame:
-    """The hash of every window of the given anchors, with half of its anchor's own hash."""
+    """The hash of every window of the given anchors, with half of its anchor's own hash.
+
+    Windows that repeat an earlier document of the same chunk have -1 - ``first`` for ``first`` and any hash.
+    """
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in textbuf.chunks(batches, "text"):
@@ -142,7 +161,14 @@ def _windows(found: DataFrame, length: int) -> DataFrame:
             row, prefix = np.repeat(row, sizes), np.repeat(prefix, sizes)
             hashes = textbuf.slice_hashes(textbuf.prefix_hashes(data), borders[row] + at, borders[row] + at + length)
             half = (prefix >> 32).astype(np.int32)
-            columns = [chunk.column("doc_id").to_numpy()[row], at.astype(np.int32), half, hashes.view(np.int64)]
+            ids, hashes = chunk.column("doc_id").to_numpy()[row], hashes.view(np.int64)
+            order = np.lexsort((ids, half, hashes))
+            new = np.ones(len(order), bool)
+            new[1:] = (hashes[order][1:] != hashes[order][:-1]) | (half[order][1:] != half[order][:-1])
+            known = np.zeros(len(order), bool)
+            known[order] = ids[order] > ids[order][np.flatnonzero(new)][np.cumsum(new) - 1] if len(order) else False
+            at, hashes = np.where(known, -1 - at, at), np.where(known, textbuf.mix((ids * 31 + at).astype(np.uint64)).view(np.int64), hashes)
+            columns = [ids, at.astype(np.int32), half, hashes]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "first", "prefix", "window"])
 
     return found.mapInArrow(windows, "doc_id bigint, first int, prefix int, window bigint")
@@ -166,7 +192,9 @@ def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text") -> Dat
     same = Window.partitionBy("window", "prefix")
     windows = (
         _windows(named.join(open_anchors, "doc_id"), length)
-        .withColumn("source", F.min("doc_id").over(same)).where("doc_id > source").select("doc_id", "first", F.col("first").alias("last"))
+        .withColumn("source", F.min("doc_id").over(same)).where("doc_id > source OR first < 0")
+        .withColumn("first", F.when(F.col("first") < 0, -1 - F.col("first")).otherwise(F.col("first")))
+        .select("doc_id", "first", F.col("first").alias("last"))
     )
     runs = repeated.where("prefix IS NULL").select("doc_id", "first", "last").union(windows)
     runs = runs.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
