@@ -4,9 +4,10 @@ Texts and license templates become hashes of five consecutive words
 ("shingles").  Windows of a text get a few minimum hashes each (bands of one row),
 and so do all windows of the templates.  Two windows that share a fraction s of their
 shingles agree on a band with probability s, so on at least one of b bands with
-probability 1 - (1 - s) ** b.  Windows are short enough for one to lie wholly inside
-each notice, where s is 1 and the notice is found for certain; further bands find
-notices that were edited.  Templates retrieved that way are verified: enough of their
+probability 1 - (1 - s) ** b.  Windows of a text overlap by half, and are short enough for one to
+lie wholly inside each notice, where s is 1 and the notice is found for certain.  Further bands find
+notices that were edited: where nine shingles in a row are left of one with eleven or more, some window shares
+seven of nine shingles or all, which four bands miss once in 400 cases.  For shorter notices two in a row are enough.  Templates retrieved that way are verified: enough of their
 shingles must occur in the text.  A notice of fewer words is one shingle of its own
 length.  Notices of different licenses that share most of their shingles compete: one goes
 if the text holds less than half of what tells it apart, and more of what the other has.
@@ -34,6 +35,12 @@ _GNU = [
     ("LGPL", "Library General Public License", "2.0", "2"), ("LGPL", "Lesser General Public License", "2.1", "2.1"),
     ("LGPL", "Lesser General Public License", "3.0", "3"), ("AGPL", "Affero General Public License", "3.0", "3"),
 ]
+# when each of these was published, as the heading of its full text says
+_GNU_DATES = ["June 1991", "29 June 2007", "June 1991", "February 1999", "29 June 2007", "19 November 2007"]
+_TITLES = [
+    ("MIT", "MIT License"), ("ISC", "ISC License"), ("BSD-2-Clause", "BSD 2-Clause License"), ("BSD-3-Clause", "BSD 3-Clause License"),
+    ("Apache-2.0", "Apache License 2.0"), ("Apache-2.0", "Apache 2.0 License"), ("MPL-2.0", "Mozilla Public License 2.0"),
+]
 _CC = [
     ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"),
     ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
@@ -79,15 +86,21 @@ TEMPLATES = [
     *((f"{name}-{version}-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
        f"{license} as published by the Free Software Foundation, either version {number} of the License, or (at your option) any later version")
       for name, license, version, number in _GNU if (name, version) != ("GPL", "3.0")),
+    *((f"{name}-{version}-only OR {name}-{version}-or-later", f"GNU {license} Version {number}, {date}")
+      for (name, license, version, number), date in zip(_GNU, _GNU_DATES)),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION"),
+    *((name, f"licensed under the {title}") for name, title in _TITLES),
     *((f"CC-{short}-{version}", text) for short, long in _CC for version, port in (("3.0", "Unported"), ("4.0", "International")) for text in (
         f"This work is licensed under a Creative Commons {long} {version} {port} License", f"Licensed under CC {short} {version}")
       if (short, version, text[:4]) not in (("BY", "4.0", "This"), ("BY-NC", "4.0", "Lice"))),
 ]
 
+TEMPLATES += [(name, f"SPDX-License-Identifier: {name}") for name in sorted({name for name, _ in TEMPLATES}) if " " not in name and "Ref" not in name]
+
 _WORDS = 5
 # Window length, distance between windows of a text, and bands.  A notice takes the longest
 # windows of which one must lie inside it: those with length + distance - 1 shingles at most.
-_WINDOWS = [(1, 1, 1), (2, 2, 2), (4, 4, 3), (8, 8, 4)]
+_WINDOWS = [(1, 1, 1), (2, 1, 2), (8, 4, 4)]
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
