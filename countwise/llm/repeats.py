@@ -33,7 +33,7 @@ from countwise.llm.storage import written
 
 _PREFIX = 16
 # So many anchors with the same 16 bytes and different surroundings in one piece of text are a crowd.
-_CROWD = 16
+_CROWD = 64
 # What is known of an anchor before the sort: it repeats an earlier one, it skips the sort by
 # its 16 bytes, or it is the sign that others do.
 _KNOWN, _SKIPS, _SIGN = 1, 2, 3
@@ -112,10 +112,12 @@ def _anchor_table(docs: DataFrame, length: int) -> DataFrame:
             known[order] = ids[order] > ids[order][np.flatnonzero(~same)][group] if len(order) else False
             rest = found["around"] << 32 | found["before"] << 16 | found["after"]
             fresh = order[~known[order]]
-            _, at, crowd = np.unique(found["prefix"][fresh], return_index=True, return_counts=True)
+            _, at, sizes = np.unique(found["prefix"][fresh], return_index=True, return_counts=True)
+            # a long text may repeat the same surroundings, which count once
+            crowded = np.add.reduceat((~same[~known[order]]).astype(int), at) >= _CROWD if len(at) else np.zeros(0, bool)
             state = known.astype(np.int64)
-            state[fresh] = np.where(np.repeat(crowd, crowd) >= _CROWD, _SKIPS, 0)
-            state[fresh[at[crowd >= _CROWD]]] = _SIGN
+            state[fresh] = np.where(np.repeat(crowded, sizes), _SKIPS, 0)
+            state[fresh[at[crowded]]] = _SIGN
             place = found["first"] << 17 | (found["last"] - found["first"]) << 2 | state
             # rows with nothing to compare here are spread evenly; the upper half stays for the sort by windows
             spread = found["prefix"] >> 32 << 32 | textbuf.mix((ids * 31 + found["first"]).astype(np.uint64)).view(np.int64) & 0xFFFFFFFF
