@@ -120,9 +120,10 @@ def _anchor_table(docs: DataFrame, length: int) -> DataFrame:
             state[fresh[at[crowded]]] = _SIGN
             place = found["first"] << 17 | (found["last"] - found["first"]) << 2 | state
             # rows with nothing to compare here are spread evenly; the upper half stays for the sort by windows
-            spread = found["prefix"] >> 32 << 32 | textbuf.mix((ids * 31 + found["first"]).astype(np.uint64)).view(np.int64) & 0xFFFFFFFF
+            spread = np.where(known, 0, found["prefix"] >> 32 << 32) | textbuf.mix((ids * 31 + found["first"]).astype(np.uint64)).view(np.int64) & 0xFFFFFFFF
             prefix = np.where((state == _KNOWN) | (state == _SKIPS), spread, found["prefix"])
-            columns = [pa.array(c) for c in (ids, place, prefix, rest)]
+            # zeros take little room in the shuffle
+            columns = [pa.array(c) for c in (ids, place, prefix, np.where(known, 0, rest))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "place", "prefix", "rest"])
 
     return docs.mapInArrow(anchors, "doc_id bigint, place bigint, prefix bigint, rest bigint")
@@ -189,7 +190,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text") -> Dat
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
     # both joins below read the same rows, so Spark shuffles the texts once
     named = texts.where("doc_id IS NOT NULL")
-    repeated = written(_repeated_anchors(_anchor_table(named, length)), "repeated-anchors")
+    repeated = written(_repeated_anchors(_anchor_table(named, length)), "repeated-anchors", compression="zstd")
     open_anchors = repeated.where("prefix IS NOT NULL").groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "prefix")).alias("anchors"))
     same = Window.partitionBy("window", "prefix")
     windows = (

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from countwise.session import run_folder
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write ``df`` as Parquet under the session's checkpoint folder and read it back.
 
     This ends the lineage: a lost executor never repeats the work before it,
     and later joins see the table's true size.
     """
     folder = run_folder(df.sparkSession, name)
-    df.write.parquet(folder)
+    df.write.options(**options).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
