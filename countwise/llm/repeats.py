@@ -8,8 +8,9 @@ matter here, which saves most of that work without losing any:
   16-byte string with the smallest hash, so equal windows have equal anchors, and
   about one position in eighteen is one.
 * A position leaves the sort as soon as its string is unique.  Anchors are sorted
-  by their 16 bytes, then with as many bytes before or after them as at least half of each
-  window has.  Only what still repeats is sorted by all windows of full length.
+  by their 16 bytes, then with the bytes around them that all windows of a quarter share: those that
+  start at about the same distance before the anchor.  Only quarters that still repeat are sorted by
+  their windows of full length.
 * An anchor whose whole surroundings occur in an earlier document needs no further
   sorting: all its windows are repeats.
 * No common phrase fills a task.  Where many anchors of one piece of text share their 16 bytes,
@@ -34,6 +35,8 @@ from countwise.llm.storage import written
 _PREFIX = 16
 # So many anchors with the same 16 bytes and different surroundings in one piece of text are a crowd.
 _CROWD = 64
+# The windows of an anchor are told apart by so many ranges of their start.
+_PARTS = 4
 # What is known of an anchor before the sort: it repeats an earlier one, it skips the sort by
 # its 16 bytes, or it is the sign that others do.
 _KNOWN, _SKIPS, _SIGN = 1, 2, 3
@@ -51,10 +54,16 @@ def _least(hashes: np.ndarray, window: int) -> np.ndarray:
     return at
 
 
+def _leads(length: int) -> list[tuple[int, int]]:
+    """The least and most bytes that windows of each part have before their anchor."""
+    borders = [part * (length - _PREFIX + 1) // _PARTS for part in range(_PARTS + 1)]
+    return [(low, high - 1) for low, high in zip(borders, borders[1:])]
+
+
 def _short(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray, there: np.ndarray) -> np.ndarray:
-    """A 16-bit hash of each slice, never 0; 0 where it is not ``there``."""
-    hashes = textbuf.slice_hashes(sums, np.where(there, starts, 0), np.where(there, ends, 0)) >> np.uint64(48)
-    return np.where(there, np.maximum(hashes, np.uint64(1)), np.uint64(0))
+    """An 8-bit hash of each slice, never 0; 0 where it is not ``there``."""
+    hashes = textbuf.slice_hashes(sums, np.where(there, starts, 0), np.where(there, ends, 0)) >> np.uint64(56)
+    return np.where(there, np.maximum(hashes, np.uint64(1)), np.uint64(0)).astype(np.int64)
 
 
 def _anchors(texts: pa.Array, length: int) -> dict[str, np.ndarray]:
@@ -62,7 +71,7 @@ def _anchors(texts: pa.Array, length: int) -> dict[str, np.ndarray]:
     data, borders = textbuf.buffer(texts)
     n = len(data) - length + 1
     if n <= 0:
-        return {name: np.zeros(0, np.int64) for name in ("row", "first", "last", "prefix", "around", "before", "after")}
+        return {name: np.zeros(0, np.int64) for name in ("row", "first", "last", "lead", "prefix", "around", "parts")}
     sums = textbuf.prefix_hashes(data)
     every = np.arange(len(data) - _PREFIX + 1)
     prefixes = textbuf.slice_hashes(sums, every, every + _PREFIX)
@@ -78,21 +87,23 @@ def _anchors(texts: pa.Array, length: int) -> dict[str, np.ndarray]:
     last = np.flatnonzero(ends & inside)
     anchor = anchor[first]
     row = np.searchsorted(borders, first, "right") - 1
-    half = (length - _PREFIX + 1) // 2
+    parts = np.zeros(len(anchor), np.int64)
+    for low, high in _leads(length):
+        # what all windows of this part have in common
+        there = (low <= high) & (anchor - low >= first) & (anchor - high <= last)
+        parts = parts << 8 | _short(sums, anchor - low, anchor - high + length, there)
     around = textbuf.mix(textbuf.slice_hashes(sums, first, last + length) + (anchor - first).astype(np.uint64))
     return {
-        "row": row, "first": first - borders[row], "last": last - borders[row], "prefix": prefixes[anchor].view(np.int64),
-        "around": (around >> np.uint64(32)).astype(np.int64),
-        "before": _short(sums, anchor - half, anchor + _PREFIX, anchor - half >= first).astype(np.int64),
-        "after": _short(sums, anchor, anchor + _PREFIX + half, anchor + _PREFIX + half <= last + length).astype(np.int64),
+        "row": row, "first": first - borders[row], "last": last - borders[row], "lead": anchor - first,
+        "prefix": prefixes[anchor].view(np.int64), "around": (around >> np.uint64(32)).astype(np.int64), "parts": parts,
     }
 
 
 def _anchor_table(docs: DataFrame, length: int) -> DataFrame:
     """All anchors, packed into few columns since all of them are shuffled.
 
-    ``place`` holds the first window, the number of further windows and, as its last two bits,
-    what is known already: whether the surroundings occur in an earlier document of the same chunk,
+    ``place`` holds the first window, the number of further windows, the bytes from the first
+    window's start to the anchor and, as its last two bits, what is known already: whether the surroundings occur in an earlier document of the same chunk,
     and whether the anchor is one of a crowd.  So text that very many documents share, and phrases
     in ever new surroundings, add few rows a chunk to any one key.
     """
@@ -110,7 +121,7 @@ def _anchor_table(docs: DataFrame, length: int) -> DataFrame:
             group = np.cumsum(~same) - 1
             known = np.zeros(len(order), bool)
             known[order] = ids[order] > ids[order][np.flatnonzero(~same)][group] if len(order) else False
-            rest = found["around"] << 32 | found["before"] << 16 | found["after"]
+            rest = found["around"] << 32 | found["parts"]
             fresh = order[~known[order]]
             _, at, sizes = np.unique(found["prefix"][fresh], return_index=True, return_counts=True)
             # a long text may repeat the same surroundings, which count once
@@ -118,7 +129,7 @@ def _anchor_table(docs: DataFrame, length: int) -> DataFrame:
             state = known.astype(np.int64)
             state[fresh] = np.where(np.repeat(crowded, sizes), _SKIPS, 0)
             state[fresh[at[crowded]]] = _SIGN
-            place = found["first"] << 17 | (found["last"] - found["first"]) << 2 | state
+            place = found["first"] << 32 | (found["last"] - found["first"]) << 17 | found["lead"] << 2 | state
             # rows with nothing to compare here are spread evenly; the upper half stays for the sort by windows
             spread = np.where(known, 0, found["prefix"] >> 32 << 32) | textbuf.mix((ids * 31 + found["first"]).astype(np.uint64)).view(np.int64) & 0xFFFFFFFF
             prefix = np.where((state == _KNOWN) | (state == _SKIPS), spread, found["prefix"])
@@ -129,21 +140,32 @@ def _anchor_table(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(anchors, "doc_id bigint, place bigint, prefix bigint, rest bigint")
 
 
-def _repeated_anchors(anchors: DataFrame) -> DataFrame:
+def _repeated_anchors(anchors: DataFrame, length: int) -> DataFrame:
     """Anchors whose windows all repeat earlier ones, and with their ``prefix`` those of which some may."""
     by = lambda *columns: Window.partitionBy("prefix", *columns)
     differ = lambda column, over: F.min(column).over(over) < F.max(column).over(over)
     part = lambda column, shift, bits: F.shiftright(column, shift).bitwiseAND(F.lit((1 << bits) - 1))
     near = lambda column: (F.col(column) > 0) & differ("around", by(column)) & differ("doc_id", by(column))
-    return (
+    parts = [f"part_{n}" for n in range(_PARTS)]
+    found = (
         anchors.repartition("prefix").withColumn("state", part("place", 0, 2)).withColumn("known", F.col("state") == _KNOWN)
         .withColumn("crowded", (F.max("state").over(by()) == _SIGN) | (F.col("state") == _SKIPS))
         .withColumn("shared", differ("doc_id", by())).where("shared OR known OR crowded")
-        .withColumns({"around": F.shiftright("rest", 32), "before": part("rest", 16, 16), "after": part("rest", 0, 16)})
+        .withColumn("around", F.shiftright("rest", 32))
+        .withColumns({name: part("rest", 8 * (_PARTS - 1 - n), 8) for n, name in enumerate(parts)})
         .withColumn("whole", F.col("known") | (F.col("doc_id") > F.min("doc_id").over(by("around"))))
-        .withColumn("near", near("before")).withColumn("near", F.col("crowded") | F.col("near") | near("after")).where("whole OR near")
-        .withColumns({"first": F.shiftright("place", 17).cast("int"), "more": part("place", 2, 15).cast("int")})
-        .select("doc_id", "first", (F.col("first") + F.col("more")).alias("last"), F.when(~F.col("whole"), F.col("prefix")).alias("prefix"))
+    )
+    for name in parts:
+        found = found.withColumn(f"near_{name}", near(name))
+    found = found.withColumns({"first": F.shiftright("place", 32), "more": part("place", 17, 15), "lead": part("place", 2, 15)})
+    anchor, last = F.col("first") + F.col("lead"), F.col("first") + F.col("more")
+    entire = F.col("whole") | F.col("crowded")
+    # from the earliest to the latest window of all parts that may repeat
+    start = F.least(*(F.when(F.col(f"near_{name}"), anchor - high) for name, (_, high) in zip(parts, _leads(length))))
+    end = F.greatest(*(F.when(F.col(f"near_{name}"), anchor - low) for name, (low, _) in zip(parts, _leads(length))))
+    return found.where(entire | start.isNotNull()).select(
+        "doc_id", F.when(entire, F.col("first")).otherwise(F.greatest("first", start)).cast("int").alias("first"),
+        F.when(entire, last).otherwise(F.least(last, end)).cast("int").alias("last"), F.when(~F.col("whole"), F.col("prefix")).alias("prefix"),
     )
 
 
@@ -188,9 +210,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text") -> Dat
     same text.  ``length`` must be over 16 and below 32,768.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
-    # both joins below read the same rows, so Spark shuffles the texts once
     named = texts.where("doc_id IS NOT NULL")
-    repeated = written(_repeated_anchors(_anchor_table(named, length)), "repeated-anchors", compression="zstd")
+    repeated = written(_repeated_anchors(_anchor_table(named, length), length), "repeated-anchors", compression="zstd")
     open_anchors = repeated.where("prefix IS NOT NULL").groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "prefix")).alias("anchors"))
     same = Window.partitionBy("window", "prefix")
     windows = (
@@ -199,6 +220,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text") -> Dat
         .withColumn("first", F.when(F.col("first") < 0, -1 - F.col("first")).otherwise(F.col("first")))
         .select("doc_id", "first", F.col("first").alias("last"))
     )
+    # written, so that the shuffled windows are gone before the texts are shuffled again
+    windows = written(windows, "repeated-windows", compression="zstd")
     runs = repeated.where("prefix IS NULL").select("doc_id", "first", "last").union(windows)
     runs = runs.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
 

@@ -1,8 +1,11 @@
 """Operators on whole texts against plain versions of their rules."""
 
+import glob
 import math
 import random
 import re
+import tempfile
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -11,6 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from countwise.llm import chat, decontaminate, language_model, licenses, mixing, quality, repeats, simhash
+from countwise.llm.storage import written
 
 lower = lambda text: re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
 words = lambda text: re.findall(r"[^\x20\x09-\x0D]+", text or "")
@@ -33,6 +37,46 @@ def test_repeats(docs, no_docs, texts):
     assert repeats.remove_repeats(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("length", [17, 20, 50])
+def test_repeats_of_nearly_the_length(spark, length):
+    # made-up texts: pieces of one passage, cut a little above and below the length
+    rng = random.Random(length)
+    noise = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passage = noise(200)
+    piece = lambda: passage[(at := rng.randrange(130)) : at + rng.randrange(length - 5, length + 15)]
+    made = [noise(rng.randrange(30)) + piece() + noise(rng.randrange(30)) for _ in range(150)]
+    seen, expected = set(), []
+    for text in made:
+        windows = [text[at : at + length] for at in range(len(text) - length + 1)]
+        expected.append(len({at + k for at, window in enumerate(windows) if window in seen for k in range(length)}))
+        seen.update(windows)
+    got = repeats.remove_repeats(spark.createDataFrame(list(enumerate(made)), "doc_id long, text string").repartition(3), length)
+    assert [r.n_removed for r in got.orderBy("doc_id").collect()] == expected
+
+
+def test_shorter_repeats_need_no_windows(spark):
+    # made-up texts that share 36 bytes each, too few for a window of 50
+    rng = random.Random(5)
+    noise = lambda: "".join(rng.choice("abcdefgh ") for _ in range(60))
+    docs = spark.createDataFrame([(i, f"{noise()}thirty-six bytes are in every text. {noise()}") for i in range(20)], "doc_id long, text string")
+    found = repeats._repeated_anchors(repeats._anchor_table(docs, 50), 50)
+    assert found.agg(F.coalesce(F.sum(F.col("last") - F.col("first") + 1), F.lit(0))).first()[0] < 60
+
+
+def test_written_tables_leave_no_shuffle_files(spark):
+    folder = spark.sparkContext.getConf().get("spark.local.dir", tempfile.gettempdir())
+    files = lambda: set(glob.glob(f"{folder}/blockmgr-*/*/shuffle_*.data"))
+    rows, before = spark.range(1000).groupBy((F.col("id") % 7).alias("key")).count(), files()
+    rows.write.format("noop").mode("overwrite").save()
+    kept = files()
+    assert kept - before
+    written(rows, "counts")
+    deadline = time.time() + 10
+    while files() - kept and time.time() < deadline:
+        time.sleep(0.2)
+    assert not files() - kept
+
+
 def test_a_common_phrase_fills_no_task(spark):
     # made-up texts: one phrase in ever new surroundings, and a long passage in every tenth text
     rng = random.Random(3)
