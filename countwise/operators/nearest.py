@@ -1,14 +1,17 @@
 """The most similar vectors by cosine, found exactly with blocked matrix products.
 
-All vectors of one length are dealt to blocks by a hash of their id.  Each pair of
-a query block and a data block is one matrix product in one task, which passes on the best
-few neighbours of every query; these meet again per query.  So a length that
-holds most vectors is spread over many tasks, and a task's memory depends on the block size alone.
+All vectors of one length are dealt to blocks by a hash of their id, and each block is
+written once as one row.  Every task then reads some query blocks and some data blocks, multiplies
+each pair of them, and passes on the best few neighbours of every query; these meet again per
+query.  So vectors are shuffled once whatever their number, a length that holds most vectors is
+spread over many tasks, and the memory for products depends on the block size alone.
 The work grows with queries times vectors: for large tables, ask for fewer queries.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,11 +19,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from countwise.operators.binning import finite
+from countwise.session import run_folder
 
 BLOCK_BYTES = 4 << 20
 # a product of two blocks has at most the square of this many values
 BLOCK_ROWS = 2048
-_CELL = ["size", "query_block", "data_block"]
+# Blocks per file: enough to keep files large, few enough to spread small tables over tasks.
+_FILE_BLOCKS = 8
 
 
 def _unit(table: pa.Table, id_col: str, vector_col: str) -> tuple[np.ndarray, np.ndarray]:
@@ -49,38 +54,60 @@ def nearest(
         whole = F.forall("v", lambda x: x.isNotNull() & finite(x)) & F.exists("v", lambda x: x != 0)
         return rows.where(F.col("id").isNotNull() & F.col("v").isNotNull() & whole).withColumn("size", F.size("v"))
 
-    data = usable(vectors)
-    asked = data if queries is None else usable(queries)
-
-    def dealt(rows: DataFrame, own: str, other: str, blocks: DataFrame) -> DataFrame:
-        """Each row once for every block of the other side."""
-        block = F.pmod(F.xxhash64("id"), F.col(own)).cast("int").alias(own)
-        partner = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)
-        return rows.join(blocks, "size").select("id", "v", "size", block, partner)
-
-    def blocks_of(rows: DataFrame, name: str) -> DataFrame:
+    def packed(rows: DataFrame) -> DataFrame:
+        """One row per block: its ids in ascending order and their vectors, one after the other."""
         most = F.greatest(F.least(F.lit(block_bytes) / (8 * F.col("size")), F.lit(BLOCK_ROWS)), F.lit(1))
-        return rows.groupBy("size").agg(F.count("*").alias("rows")).select("size", F.ceil(F.col("rows") / most).cast("int").alias(name))
-
-    # one row per vector length
-    blocks = blocks_of(asked, "query_block").join(blocks_of(data, "data_block"), "size")
-
-    def best(left: pa.Table, right: pa.Table) -> pa.Table:
-        schema = pa.schema([("vec_id", pa.int64()), ("neighbour_id", pa.int64()), ("similarity", pa.float64())])
-        if not len(left) or not len(right):
-            return schema.empty_table()
-        (ids, rows), (others, columns) = _unit(left, "id", "v"), _unit(right, "other_id", "other_v")
-        similar = rows @ columns.T
-        similar[ids[:, None] == others] = -np.inf
-        few = min(k, len(others))
-        at = np.argpartition(-similar, few - 1, axis=1)[:, :few]
-        values = np.take_along_axis(similar, at, 1).ravel()
-        real = values > -np.inf
-        return pa.table([np.repeat(ids, few)[real], others[at].ravel()[real], values[real]], schema=schema)
-
-    left, right = dealt(asked, "query_block", "data_block", blocks), dealt(data, "data_block", "query_block", blocks)
-    # renamed, since both sides may come from the same columns
-    right = right.select(*(F.col(name).alias(f"other_{name}") for name in ("id", "v", *_CELL)))
-    found = left.groupBy(*_CELL).cogroup(right.groupBy(*(f"other_{name}" for name in _CELL))).applyInArrow(best, "vec_id bigint, neighbour_id bigint, similarity double")
+        # one row per vector length
+        blocks = rows.groupBy("size").agg(F.count("*").alias("rows")).select("size", F.ceil(F.col("rows") / most).alias("blocks"))
+        block = F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block")
+
+        def pack(table: pa.Table) -> pa.Table:
+            ids, units = _unit(table, "id", "v")
+            return pa.table({"size": [units.shape[1]], "ids": [ids], "units": [units.ravel()]}, schema=schema)
+
+        schema = pa.schema([("size", pa.int32()), ("ids", pa.list_(pa.int64())), ("units", pa.list_(pa.float64()))])
+        dealt = rows.join(blocks, "size").select("size", block, "id", "v").groupBy("size", "block")
+        folder = run_folder(rows.sparkSession, "vector-blocks")
+        found = dealt.applyInArrow(pack, "size int, ids array<bigint>, units array<double>")
+        found.write.option("maxRecordsPerFile", _FILE_BLOCKS).parquet(folder)
+        return rows.sparkSession.read.schema(found.schema).parquet(folder)
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The best neighbours of each query block among the data blocks that follow each other."""
+
+        def found() -> pa.RecordBatch:
+            real = values > -np.inf
+            columns = [np.repeat(ids, real.sum(axis=1)), neighbours[real], values[real]]
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["vec_id", "neighbour_id", "similarity"])
+
+        ids = None
+        for batch in batches:
+            for at in range(batch.num_rows):
+                asked, queries, others, columns = (batch.column(n)[at].values.to_numpy() for n in range(4))
+                if ids is None or not np.array_equal(ids, asked):
+                    if ids is not None:
+                        yield found()
+                    # copied, so that the batch can be freed
+                    ids, rows = asked.copy(), queries.reshape(len(asked), -1).copy()
+                    values, neighbours = np.full((len(ids), k), -np.inf), np.zeros((len(ids), k), np.int64)
+                similar = rows @ columns.reshape(len(others), -1).T
+                _, own, same = np.intersect1d(ids, others, assume_unique=True, return_indices=True)
+                similar[own, same] = -np.inf
+                better = np.flatnonzero(similar.max(axis=1) > values.min(axis=1))
+                similar, few = similar[better], min(k, len(others))
+                top = np.argpartition(-similar, few - 1, axis=1)[:, :few]
+                merged = np.hstack([values[better], np.take_along_axis(similar, top, 1)])
+                both = np.hstack([neighbours[better], others[top]])
+                top = np.argpartition(-merged, k - 1, axis=1)[:, :k]
+                values[better], neighbours[better] = np.take_along_axis(merged, top, 1), np.take_along_axis(both, top, 1)
+        if ids is not None:
+            yield found()
+
+    data = packed(usable(vectors))
+    asked = data if queries is None else packed(usable(queries))
+    others = data.select(*(F.col(name).alias(f"other_{name}") for name in data.columns))
+    # a difference, since a join by equal lengths would send all vectors of one length to one task
+    pairs = asked.crossJoin(others).where(F.col("size") - F.col("other_size") == 0).select("ids", "units", "other_ids", "other_units")
+    found = pairs.mapInArrow(best, "vec_id bigint, neighbour_id bigint, similarity double")
     order = Window.partitionBy("vec_id").orderBy(F.col("similarity").desc(), "neighbour_id")
     return found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= F.lit(k)).drop("place")

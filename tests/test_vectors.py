@@ -125,3 +125,13 @@ def test_nearest_vectors_of_given_queries(spark):
     got = [tuple(r) for r in nearest(df, 2, queries=df.where("vec_id IN (1, 4, 6)")).orderBy("similarity").collect()]
     assert got == [(1, 3, pytest.approx(0.5**0.5)), (1, 2, pytest.approx(1.0))]
     assert nearest(df.where("vec_id > 3"), 2, queries=df.limit(0)).count() == 0
+
+
+def test_nearest_vectors_are_shuffled_once(spark, capsys):
+    df = spark.range(300).selectExpr("id AS vec_id", "array(cos(id), sin(id)) AS v")
+    found = nearest(df, 2, block_bytes=160)
+    found.explain()
+    plan = capsys.readouterr().out
+    # only the best neighbours of each query are dealt anew, no copies of vectors
+    assert plan.count("Exchange hashpartitioning") == 1 and "explode" not in plan
+    assert found.count() == 600
