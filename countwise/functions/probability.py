@@ -92,6 +92,12 @@ def poisson_cdf(k: Column | str, lam: Column | str | float) -> Column:
     return F.when(k < low, F.lit(0.0)).otherwise(F.least(F.aggregate(steps, start, add, lambda state: state["total"]), F.lit(1.0)))
 
 
+def poisson_log_pmf(k: Column | str, lam: Column | str) -> Column:
+    """ln P(X = k) for a Poisson variable with mean ``lam`` > 0 and integers k >= 0."""
+    k, lam = _col(k).cast("double"), _col(lam)
+    return k * F.log(lam) - lam - log_factorial(k)
+
+
 def poisson_log_tail(k: Column | str, lam: Column | str) -> Column:
     """ln P(X >= k) for a Poisson variable with mean ``lam`` > 0 and integers k above the mean.
 
@@ -106,7 +112,7 @@ def poisson_log_tail(k: Column | str, lam: Column | str) -> Column:
         term = state["term"] * lam / (k + i)
         return F.struct(term.alias("term"), (state["total"] + term).alias("total"))
 
-    return k * F.log(lam) - lam - log_factorial(k) + F.log(F.aggregate(steps, start, add, lambda state: state["total"]))
+    return poisson_log_pmf(k, lam) + F.log(F.aggregate(steps, start, add, lambda state: state["total"]))
 
 
 # Numerator and denominator of the upper tail of the standard normal distribution over its

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from countwise.functions.probability import poisson_log_tail
+from countwise.functions.probability import poisson_log_pmf, poisson_log_tail
 from countwise.streaming import word_counts as wc
 from countwise.streaming.runner import BATCH_COLUMN
 
@@ -62,8 +62,10 @@ def find_bursts(counts: DataFrame, least: float = 3.0) -> DataFrame:
     totals = _with_history(rows.groupBy("at").agg(*sums)).select("at", F.col("count").alias("all"), F.col("before").alias("all_before"))
     judged = words.join(totals, "at").withColumn("expected", F.col("all") * (F.col("before") + 1) / (F.col("all_before") + 1))
     surprise = -poisson_log_tail("count", "expected") / math.log(10)
-    # below the mean nothing is surprising
-    found = judged.where(F.col("count") > F.col("expected")).withColumn("surprise", surprise).where(F.col("surprise") > least)
+    # Below the mean nothing is surprising.  A tail is at least as likely as its first term, which
+    # settles most other rows without adding up theirs.
+    likely = -poisson_log_pmf("count", "expected") / math.log(10) <= least
+    found = judged.where(F.col("count") > F.col("expected")).where(~likely).withColumn("surprise", surprise).where(F.col("surprise") > least)
     time = lambda seconds: F.timestamp_seconds(F.col("at") + seconds)
     return found.select(time(0).alias("window_start"), time(WINDOW).alias("window_end"), "word", "count", "expected", "surprise")
 

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from countwise.plans import streams as plans
 from countwise.sources.streams import read_line_files
@@ -334,6 +335,23 @@ def test_sender_delay_report(spark):
     assert (got["h:2"].mean_delay, got["h:2"].ahead) == (0.0, 0)
 
 
+def test_tails_are_added_up_for_rare_counts_only(spark, monkeypatch):
+    added = spark.sparkContext.accumulator(0)
+
+    def tail(count, expected):
+        added.add(1)
+        return -20.0
+
+    monkeypatch.setattr(bursts, "poisson_log_tail", F.udf(tail, "double"))
+    # ordinary words come once or twice in every interval, one word comes thirty times at the end
+    counts = spark.range(60 * 40).selectExpr("id div 40 AS n", "id % 40 AS w").selectExpr(
+        "timestamp_seconds(n * 10) AS batch_start", "timestamp_seconds(n * 10 + 10) AS batch_end", "concat('w', w) AS word",
+        "if(n = 59 AND w = 0, 30, 1 + (n + w) % 2) AS count",
+    )
+    assert {r.word for r in bursts.find_bursts(counts).collect()} == {"w0"}
+    assert 0 < added.value < 10
+
+
 def test_bursts_are_found_once_over_many_files_and_a_stop(spark, monkeypatch):
     folder = tempfile.mkdtemp(prefix="bursts-")
     # made-up lines: two hours of the same words, with a surge of one of them
