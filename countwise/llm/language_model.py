@@ -6,26 +6,35 @@ the token before into a prediction, and the scores of what follows are its produ
 with all vectors.  The model is fitted in numpy by noise-contrastive estimation to the
 counts of all pairs of neighbouring classes in the corpus, which Spark adds up.
 
-The most frequent pairs of all tokens, rare ones included, also have a weight of their own,
-added to the pair's score.  It is fitted by noise-contrastive estimation as well,
+All pairs of neighbouring tokens seen in training, rare ones included, also have a weight
+of their own, added to the pair's score.  It is fitted by noise-contrastive estimation as well,
 with the model without these weights as the noise.  For a single weight that has a
 closed solution: the odds of the pair's count, less a discount for chance, to that of the noise.
 
+The model sent to the tasks holds the most frequent tokens and pairs.  The counts of all others
+are exchanged in parts: each piece of the corpus asks for those of its own pairs.
+
 All chances add up to one.
 """
 
 from __future__ import annotations
 
+import itertools
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countwise.llm import textbuf
 from countwise.llm.storage import written
 
+# Pairs whose counts are added up together, at most; about 100 bytes of memory each.
+PART_PAIRS = 1 << 21
+
 # What a pair's count is lowered by, since pairs found a few times are partly chance.
 DISCOUNT = 0.75
 
@@ -83,6 +92,10 @@ class Lexicon:
         """The class of the token at each place; tokens that are not here are in the last."""
         return np.where(places < 0, self.classes - 1, self.classed[places])
 
+    def counts_at(self, places: np.ndarray) -> np.ndarray:
+        """The count of the token at each place; 0 for those that are not here."""
+        return np.where(places < 0, 0, self.counts[places])
+
     def before(self, places: np.ndarray, borders: np.ndarray) -> np.ndarray:
         """The place of the token before each one; a text starts after an end."""
         before = np.empty_like(places)
@@ -91,10 +104,15 @@ class Lexicon:
         return before
 
 
-def _pair_counts(docs: DataFrame, lexicon: Lexicon) -> np.ndarray:
-    size = lexicon.classes
+def _shared(docs: DataFrame, value: object) -> Broadcast:
+    """A value sent to every executor once, with the code it needs; tasks unpickle it."""
+    return docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(value))
+
+
+def _pair_counts(docs: DataFrame, shared: Broadcast, size: int) -> np.ndarray:
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon = pickle.loads(shared.value)
         total = np.zeros(size * size, np.int64)
         for chunk in textbuf.chunks(batches, "text"):
             tokens, borders = _tokens(chunk.column("text"))
@@ -167,10 +185,11 @@ def _most_frequent(counts: DataFrame, limit: int) -> tuple[DataFrame, int, int]:
     return counts.where(level >= lowest), sum(row[1] for row in levels), sum(row[2] for row in levels)
 
 
-def _frequent_pairs(docs: DataFrame, lexicon: Lexicon, limit: int) -> tuple[np.ndarray, np.ndarray]:
+def _frequent_pairs(docs: DataFrame, shared: Broadcast, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent pairs of neighbouring tokens of the lexicon, as sorted keys, with their counts."""
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon = pickle.loads(shared.value)
         for chunk in textbuf.chunks(batches, "text", 4 * textbuf.CHUNK_BYTES):
             tokens, borders = _tokens(chunk.column("text"))
             places = lexicon.places(tokens)
@@ -200,22 +219,35 @@ class Model:
         self.gains = ((pairs[1] - DISCOUNT) / lexicon.counts[before]).astype(np.float32)
         self.noise = np.append(1 - np.bincount(before, self.gains, len(lexicon.counts)), 1.0)
 
-    def chances(self, before: np.ndarray, places: np.ndarray) -> np.ndarray:
+    def gains_of(self, before: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """What the pair's own weight adds to the chance; 0 where the model holds none."""
+        if not len(self.pairs):
+            return np.zeros(len(places), np.float32)
+        keys = before << 32 | places
+        at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
+        return np.where((self.pairs[at] == keys) & (places >= 0), self.gains[at], np.float32(0))
+
+    def noise_beside(self, followers: np.ndarray) -> np.ndarray:
+        """The share of noise after each token if so many more pairs that start with it have weights elsewhere."""
+        followers = followers + np.bincount(self.pairs >> 32, minlength=len(followers))
+        return np.append(np.where(followers > 0, DISCOUNT * followers / np.maximum(self.lexicon.counts, 1), 1.0), 1.0)
+
+    def chances(
+        self, before: np.ndarray, places: np.ndarray,
+        counts: np.ndarray | None = None, noise: np.ndarray | None = None, gains: np.ndarray | None = None,
+    ) -> np.ndarray:
         """The chance of each token after the one before it.
 
-        Tokens outside the lexicon get that of one never seen; it grows in proportion to their count + 1.
+        The model knows the tokens of its lexicon and its most frequent pairs.  To take in all others,
+        give the ``counts`` of the tokens, the share of ``noise`` after those before them and the ``gains`` of the pairs.
         """
         first, then = self.lexicon.classes_at(before), self.lexicon.classes_at(places)
         # batched products of predictions and vectors, one per token
         scores = np.einsum("ij,ij->i", self.predictions[first], self.vectors[then]) + self.bias[then] - self.norms[first]
-        counts = np.where(places < 0, 0, self.lexicon.counts[places])
+        if counts is None:
+            counts = self.lexicon.counts_at(places)
         neural = np.exp(scores.astype(float)) * np.where(then == self.lexicon.classes - 1, (counts + 1) * self.part, 1.0)
-        chances = neural * self.noise[before]
-        if len(self.pairs):
-            keys = before << 32 | places
-            at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
-            chances += np.where((self.pairs[at] == keys) & (places >= 0), self.gains[at], 0)
-        return chances
+        return neural * (self.noise[before] if noise is None else noise) + (self.gains_of(before, places) if gains is None else gains)
 
 
 def fit_model(train: DataFrame, counts: DataFrame, classes: int, lexicon_size: int, pair_limit: int) -> Model:
@@ -226,7 +258,131 @@ def fit_model(train: DataFrame, counts: DataFrame, classes: int, lexicon_size: i
     if not len(tokens):
         tokens, found = np.array([end]), np.array([0])
     lexicon = Lexicon(tokens.view(np.uint64), found, classes)
-    return Model(lexicon, fit_vectors(_pair_counts(train, lexicon)), _frequent_pairs(train, lexicon, pair_limit), vocabulary, train_tokens)
+    shared = _shared(train, lexicon)
+    return Model(lexicon, fit_vectors(_pair_counts(train, shared, lexicon.classes)), _frequent_pairs(train, shared, pair_limit), vocabulary, train_tokens)
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers as bytes, all lowest ones first: the high bytes of small numbers compress to nothing."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _unpacked(parts: list[bytes], kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.concatenate([np.zeros(0, kind), *(np.frombuffer(part, np.uint8).reshape(size, -1).T.copy().view(kind)[:, 0] for part in parts)])
+
+
+class _Piece:
+    """The tokens of some texts, and their pairs that have no weight in the model."""
+
+    def __init__(self, row: dict, model: Model, parts: int):
+        self.places = np.frombuffer(row["places"], np.int32).astype(np.int64)
+        self.borders = np.append(0, np.cumsum(row["lengths"]))
+        self.before = model.lexicon.before(self.places, self.borders)
+        tokens = self.places.astype(np.uint64)
+        tokens[self.places < 0] = np.frombuffer(row["rare"], np.uint64)
+        first = np.empty_like(tokens)
+        first[1:] = tokens[:-1]
+        first[self.borders[:-1]] = self.before[0]
+        self.gains = model.gains_of(self.before, self.places)
+        self.at = np.flatnonzero(self.gains == 0)
+        pairs = textbuf.gram_hashes(np.stack([first[self.at], tokens[self.at]], axis=1).ravel(), 2, np.arange(0, 2 * len(self.at), 2))
+        pairs, example, self.which = np.unique(pairs, return_index=True, return_inverse=True)
+        learned = np.repeat(row["learned"], row["lengths"])[self.at]
+        counts = np.bincount(self.which, learned, len(pairs)).astype(np.uint32)
+        first, rare = first[self.at][example], self.before[self.at][example] < 0
+        # All pairs that start with the same rare token meet in one part, which so knows the token's count.
+        part = (np.where(rare, textbuf.mix(first), pairs) % np.uint64(parts)).astype(np.int64)
+        self.order = np.argsort(part, kind="stable")
+        self.parts, self.starts = np.unique(part[self.order], return_index=True)
+        self.asked = [values[self.order] for values in (pairs, first, counts)]
+
+    def spread(self, answers: list[bytes]) -> np.ndarray:
+        """The answers of all parts, in their order, at every token; 0 where nothing was asked."""
+        values = np.zeros(len(self.order), np.int64)
+        values[self.order] = _unpacked(answers, np.uint32)
+        spread = np.zeros(len(self.places), np.int64)
+        spread[self.at] = values[self.which]
+        return spread
+
+
+def _pieces(source: DataFrame, shared: Broadcast) -> DataFrame:
+    """The texts as places in the lexicon and hashes of all other tokens, a few megabytes of text per row."""
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon, numbers = pickle.loads(shared.value).lexicon, itertools.count(TaskContext.get().partitionId() << 32)
+        for chunk in textbuf.chunks(batches, "text", 2 * textbuf.CHUNK_BYTES):
+            tokens, borders = _tokens(chunk.column("text"))
+            places = lexicon.places(tokens)
+            lists = [pa.ListArray.from_arrays(pa.array([0, chunk.num_rows], pa.int32()), values)
+                     for values in (chunk.column("doc_id"), chunk.column("learned"), pa.array(np.diff(borders)))]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([next(numbers)]), *lists, pa.array([places.astype(np.int32).tobytes()]), pa.array([tokens[places < 0].tobytes()]),
+                 pa.array([len(tokens)])],
+                ["piece", "doc_ids", "learned", "lengths", "places", "rare", "size"],
+            )
+
+    schema = f"piece bigint, doc_ids array<{dict(source.dtypes)['doc_id']}>, learned array<boolean>, lengths array<bigint>, places binary, rare binary, size bigint"
+    return source.mapInArrow(pieces, schema)
+
+
+def _count_other_pairs(pieces: DataFrame, shared: Broadcast, parts: int, frequent: int) -> DataFrame:
+    """Training counts of the pairs that have no weight in the model, for each piece that holds them.
+
+    Per ``piece`` and ``part``: the ``counts`` of its pairs, and the count (``totals``) and number of different
+    successors (``followers``) of their first tokens if rare.  Rows without a piece hold the places of
+    frequent first tokens (``totals``) and the number of their pairs in this part (``followers``).
+    The lexicon holds ``frequent`` tokens.
+    """
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = pickle.loads(shared.value)
+        for row in (row for batch in batches for at in range(batch.num_rows) for row in batch.slice(at, 1).to_pylist()):
+            piece = _Piece(row, model, parts)
+            cut = [[_packed(part) for part in np.split(values, piece.starts[1:])] for values in piece.asked]
+            if len(piece.parts):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(piece.parts), pa.array([row["piece"]] * len(piece.parts)), *map(pa.array, cut)],
+                    ["part", "piece", "pairs", "first", "counts"],
+                )
+
+    def answer(group: pa.Table) -> pa.Table:
+        read = lambda name, kind: _unpacked(group.column(name).to_pylist(), kind)
+        pairs, example, which = np.unique(read("pairs", np.uint64), return_index=True, return_inverse=True)
+        counts = np.bincount(which, read("counts", np.uint32))
+        first, owner = np.unique(read("first", np.uint64)[example], return_inverse=True)
+        totals, followers = np.bincount(owner, counts), np.bincount(owner, counts > 0)
+        known = first < frequent
+        ends = np.cumsum([len(pairs) // 8 for pairs in group.column("pairs").to_pylist()])[:-1]
+        cut = lambda values: [_packed(part) for part in np.split(values.astype(np.uint32), ends)]
+        rare = lambda values: cut(np.where(known, 0, values)[owner][which])
+        last = lambda values: [_packed(values[known].astype(np.uint32))]
+        return pa.table({
+            "piece": pa.array([*group.column("piece").to_pylist(), None], pa.int64()),
+            "part": pa.array(group.column("part").to_pylist()[:1] * (group.num_rows + 1), pa.int64()),
+            "counts": [*cut(counts[which]), b""], "totals": rare(totals) + last(first), "followers": rare(followers) + last(followers),
+        })
+
+    asked = pieces.mapInArrow(ask, "part bigint, piece bigint, pairs binary, first binary, counts binary")
+    return asked.groupBy("part").applyInArrow(answer, "piece bigint, part bigint, counts binary, totals binary, followers binary")
+
+
+def _followers(answers: DataFrame, size: int) -> np.ndarray:
+    """How many of the pairs counted in ``answers`` start with each token of the lexicon."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size, np.int64)
+        for batch in batches:
+            for first, followers in zip(batch.column("totals").to_pylist(), batch.column("followers").to_pylist()):
+                total[_unpacked([first], np.uint32)] += _unpacked([followers], np.uint32)
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["place", "followers"])
+
+    rows = answers.where("piece IS NULL").select("totals", "followers").mapInArrow(add, "place bigint, followers bigint")
+    places, found = _arrays(rows.groupBy("place").agg(F.sum("followers")))
+    followers = np.zeros(size, np.int64)
+    followers[places] = found
+    return followers
 
 
 def score_texts(
@@ -242,36 +398,36 @@ def score_texts(
 
     The model sent to the tasks has a bounded size: the ``lexicon_size`` most
     frequent tokens, and weights for the ``pair_limit`` most frequent of their pairs.
-    Counts of all other tokens are looked up by a join, so the vocabulary may have any size.
+    Both limits change only where a count is looked up: those of all other tokens
+    and pairs are added up in parts and sent to the texts that hold them.
     """
     source = docs.select("doc_id", F.coalesce(learn, F.lit(False)).alias("learned"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
     train = source.where("learned")
-    counts = written(count_tokens(train), "token-counts")
-    model = fit_model(train, counts, classes, lexicon_size, pair_limit)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in textbuf.chunks(batches, "text"):
-            tokens, borders = _tokens(chunk.column("text"))
-            places = model.lexicon.places(tokens)
-            count = np.where(places < 0, 0, model.lexicon.counts[places])
-            chances = model.chances(model.lexicon.before(places, borders), places)
-            rare = np.append(0, np.cumsum(places < 0))[borders].astype(np.int32)
-            add = lambda values: pa.array(np.add.reduceat(values, borders[:-1]))
-            yield pa.RecordBatch.from_arrays(
-                [chunk.column("doc_id"), chunk.column("learned"), pa.array(np.diff(borders)), add((count > 0).astype(np.int64)),
-                 add(np.log10((count + 1) * model.base_part)), add(np.log10(chances)),
-                 pa.ListArray.from_arrays(pa.array(rare), pa.array(tokens[places < 0].view(np.int64)))],
-                ["doc_id", "learned", "n_tokens", "n_known", "base_score", "score", "rare"],
-            )
-
-    schema = f"doc_id {dict(source.dtypes)['doc_id']}, learned boolean, n_tokens bigint, n_known bigint, base_score double, score double, rare array<bigint>"
-    scored = written(source.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()), "scores")
-    found = (
-        scored.select("row", F.explode("rare").alias("token")).join(counts, "token")
-        .groupBy("row").agg(F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("weight"))
-    )
-    plus = lambda column, more: (F.col(column) + F.coalesce(more, F.lit(0))).alias(column)
-    return scored.drop("rare").join(found, "row", "left").select(
-        "doc_id", "learned", "n_tokens", plus("n_known", "known"), F.lit(model.train_tokens).cast("bigint").alias("train_tokens"),
-        plus("base_score", "weight"), plus("score", "weight"),
-    )
+    model = fit_model(train, written(count_tokens(train), "token-counts"), classes, lexicon_size, pair_limit)
+    shared, size = _shared(docs, model), len(model.lexicon.tokens)
+    pieces = written(_pieces(source, shared), "pieces", compression="zstd")
+    parts = (pieces.agg(F.sum("size")).first()[0] or 0) // PART_PAIRS + 1
+    answers = written(_count_other_pairs(pieces, shared, parts, size), "other-pairs", compression="zstd")
+    left = model.noise_beside(_followers(answers, size))
+
+    def score(texts: pa.Table, found: pa.Table) -> pa.Table:
+        model, row = pickle.loads(shared.value), texts.drop_columns("doc_ids").to_pylist()[0]
+        piece, found = _Piece(row, model, parts), found.sort_by("part")
+        pairs, totals, followers = (piece.spread(found.column(name).to_pylist()) for name in ("counts", "totals", "followers"))
+        count = model.lexicon.counts_at(piece.places)
+        # A rare token is the first of a pair at the next place, where its count is.
+        rare = np.flatnonzero(piece.places < 0)
+        count[rare] = totals[rare + 1]
+        before = np.where(piece.before < 0, totals, model.lexicon.counts_at(piece.before))
+        noise = np.where(followers > 0, DISCOUNT * followers / np.maximum(totals, 1), left[piece.before])
+        gains = piece.gains + np.where(pairs > 0, (pairs - DISCOUNT) / np.maximum(before, 1), 0)
+        chances = model.chances(piece.before, piece.places, count, noise, gains)
+        add = lambda values: np.add.reduceat(values, piece.borders[:-1])
+        return pa.table({
+            "doc_id": texts.column("doc_ids").combine_chunks().flatten(), "learned": row["learned"], "n_tokens": row["lengths"],
+            "n_known": add((count > 0).astype(np.int64)), "train_tokens": pa.array([model.train_tokens] * len(row["lengths"]), pa.int64()),
+            "base_score": add(np.log10((count + 1) * model.base_part)), "score": add(np.log10(chances)),
+        })
+
+    schema = f"doc_id {dict(source.dtypes)['doc_id']}, learned boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
+    return pieces.groupBy("piece").cogroup(answers.where("piece IS NOT NULL").groupBy("piece")).applyInArrow(score, schema)

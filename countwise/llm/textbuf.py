@@ -84,7 +84,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def _table(n: int) -> list[np.ndarray]:
     if len(_powers[0]) < n:
-        size = max(n, CHUNK_BYTES + 1)
+        size = max(n, 2 * len(_powers[0]))  # a short text makes a short table, which functions sent to executors carry along
         for at, base in enumerate((_BASE, _INVERSE)):
             _powers[at] = np.full(size, base, np.uint64)
             _powers[at][0] = 1

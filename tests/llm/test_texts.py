@@ -204,6 +204,18 @@ def test_language_model_knows_what_follows_rare_tokens(spark):
     assert sum(scores[i] for i in range(40)) > sum(scores[1000 + i] for i in range(40)) + 4
 
 
+def test_every_pair_has_a_weight_whatever_the_limits(spark, docs, monkeypatch):
+    learn = F.col("doc_id") % 7 != 2
+    monkeypatch.setattr(language_model, "PART_PAIRS", 500)
+    whole, cut = (
+        {r.doc_id: r for r in language_model.score_texts(docs, learn, classes=4, pair_limit=limit, lexicon_size=size).collect()}
+        for limit, size in ((1 << 21, 1 << 18), (1, 6))
+    )
+    assert whole.keys() == cut.keys() and len(cut) == docs.count()
+    for i, row in whole.items():
+        assert math.isclose(row.score, cut[i].score, rel_tol=1e-5) and (row.n_known, row.n_tokens) == (cut[i].n_known, cut[i].n_tokens)
+
+
 def test_chances_of_all_successors_add_up_to_one(docs):
     train = docs.selectExpr("coalesce(text, '') AS text")
     counts = language_model.count_tokens(train).cache()
