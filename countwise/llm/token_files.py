@@ -8,8 +8,10 @@ tasks leave none behind, and the table can lie in any store Spark can reach.
 
 from __future__ import annotations
 
+import functools
 import itertools
 import re
+import string
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
@@ -24,61 +26,105 @@ from tokenizers import Tokenizer
 from countwise.llm import textbuf
 from countwise.llm.wavelet import WaveletMatrix
 
-# Words whose ids a task remembers; the first ones met include the frequent ones.
-_CACHED_WORDS = 300_000
-# Letters, then ASCII symbols but for ' (which takes letters with it) and those of special tokens.
-_PLAIN_WORD = re.compile(r"""([A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+)([!"#$%&()*+,\-./:;=?@\[\\\]^_`{}~]*)""")
+# Pieces of text whose ids a worker remembers until it sets them aside, and the bytes of the longest one.
+_REMEMBERED_PIECES = 250_000
+_REMEMBERED_BYTES = 64
+_CHUNK_BYTES = 1 << 21
+
+_LETTER, _SYMBOL = 1, 2
+_LATIN = "".join(c for c in map(chr, range(0xC0, 0x100)) if c.isalpha())
+# The second byte of these letters in UTF-8; the first is always this one.
+_LATIN_FIRST = 0xC3
+_LATIN_SECOND = np.isin(np.arange(256), [c.encode()[1] for c in _LATIN])
 
 
 class Remembered(dict):
-    """Ids of texts as bytes, worked out when first asked for."""
+    """Ids of pieces of text, worked out when first asked for.
+
+    Once there are many, all are set aside: those asked for again return, the
+    others are forgotten the next time.  Long pieces are not remembered.
+    """
 
-    def __init__(self, encode: Callable):
+    def __init__(self, encode: Callable[[bytes], list[int]]):
         super().__init__()
-        self.encode = encode
+        self.encode, self.aside = encode, {}
 
-    def __missing__(self, text: bytes | str) -> bytes:
-        ids = self[text] = array("I", self.encode(text)).tobytes()
+    def __missing__(self, piece: bytes) -> bytes:
+        ids = self.aside.pop(piece, None) or array("I", self.encode(piece)).tobytes()
+        if len(piece) <= _REMEMBERED_BYTES:
+            self[piece] = ids
         return ids
 
-    def forget(self, bound: int = _CACHED_WORDS) -> None:
-        """Drop the latest texts beyond the bound."""
-        for _ in range(len(self) - bound):
-            self.popitem()
+    def forget(self, bound: int = _REMEMBERED_PIECES) -> None:
+        """Set all pieces aside if there are more than ``bound``."""
+        if len(self) > bound:
+            self.aside = dict(self)
+            self.clear()
 
 
 class Encoder:
-    """Encodes texts word by word, remembering the ids of words already seen.
+    """Encodes texts piece by piece, remembering the ids of pieces already seen.
 
     For byte-level tokenizers that ignore white space and case and split letters
-    from punctuation.  A word of Latin letters with symbols after them goes
-    straight to the tokenizer's model, in two parts, so its letters are encoded
-    once whatever the case and punctuation.  All other words pass through the
-    whole tokenizer.
+    from punctuation.  Words of Latin letters and ASCII symbols are cut where one
+    meets the other, and the pieces go straight to the tokenizer's model, so a run
+    of letters is encoded once whatever its case and the symbols around it.  All
+    other words pass whole through the whole tokenizer: those with other
+    characters, with ' (which takes letters with it) or with symbols of special tokens.
     """
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.words, self.parts = Remembered(self._word), Remembered(self._part)
-        split = self.tokenizer.pre_tokenizer.pre_tokenize_str
-        self.symbols = {c: split(chr(c))[0][0] for c in range(0x21, 0x100) if _PLAIN_WORD.match("a" + chr(c)).end() == 2}
-
-    def _part(self, text: str) -> list[int]:
-        return [token.id for token in self.tokenizer.model.tokenize(text.translate(self.symbols))] if text else []
-
-    def _word(self, word: bytes) -> bytes | list[int]:
-        text = word.decode()
-        plain = _PLAIN_WORD.fullmatch(text)
-        if plain:
-            return self.parts[plain[1].lower()] + self.parts[plain[2]]
+        self.known = Remembered(self._piece)
+        apart = "'" + "".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        symbols = "".join(c for c in string.punctuation if c not in apart)
+        self.kinds = np.zeros(256, np.uint8)
+        self.kinds[list(string.ascii_letters.encode())] = _LETTER
+        self.kinds[list(symbols.encode())] = _SYMBOL
+        letters, split = string.ascii_lowercase + _LATIN.lower(), self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.plain = re.compile(f"[{letters}]+|[{re.escape(symbols)}]+")
+        self.spelling = {ord(c): split(c)[0][0] for c in letters + symbols}
+
+    def _piece(self, piece: bytes) -> list[int]:
+        text = piece.decode()
+        if self.plain.fullmatch(text):
+            return [token.id for token in self.tokenizer.model.tokenize(text.translate(self.spelling))]
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def __call__(self, texts: list[bytes]) -> list[np.ndarray]:
-        """The ids of each UTF-8 text."""
-        ids = [np.frombuffer(b"".join(map(self.words.__getitem__, text.split())), np.uint32) for text in texts]
-        self.words.forget()
-        self.parts.forget()
-        return ids
+    def _cut(self, data: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of words (n + 1 borders, nothing between them) with plain words in small letters, and where pieces start."""
+        kinds = self.kinds[data]
+        latin = np.flatnonzero(data[:-1] == _LATIN_FIRST)
+        latin = latin[_LATIN_SECOND[data[latin + 1]]]
+        kinds[latin] = kinds[latin + 1] = _LETTER
+        whole = np.zeros(len(words) - 1, bool)
+        whole[np.searchsorted(words, np.flatnonzero(kinds == 0), "right") - 1] = True
+        whole = np.repeat(whole, np.diff(words))
+        small = textbuf.LOWER[data]
+        small[latin[data[latin + 1] < "ß".encode()[1]] + 1] += 0x20
+        starts = np.zeros(len(data), bool)
+        starts[1:] = (kinds[1:] != kinds[:-1]) & ~whole[1:]
+        starts[words[:-1]] = True
+        return np.where(whole, data, small), np.flatnonzero(starts)
+
+    def __call__(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text."""
+        data, borders = textbuf.buffer(texts)
+        starts, ends, first = textbuf.spans(data, borders, textbuf.NOT_SPACE)
+        words = np.append(0, np.cumsum(ends - starts))
+        data, pieces = self._cut(data.compress(textbuf.NOT_SPACE[data]), words)
+        buffers = [None, pa.py_buffer(np.append(pieces, len(data))), pa.py_buffer(data)]
+        found = pa.Array.from_buffers(pa.large_binary(), len(pieces), buffers).dictionary_encode()
+        ids = [self.known[piece] for piece in found.dictionary.to_numpy(zero_copy_only=False)]
+        self.known.forget()
+        data, ends = textbuf.buffer(pa.array(ids, pa.large_binary()).take(found.indices))
+        return np.split(data.view(np.uint32), ends[np.searchsorted(pieces, words[first[1:-1]])] // 4)
+
+
+@functools.lru_cache(maxsize=1)
+def _encoder(tokenizer: str) -> Encoder:
+    """The encoder of this Python worker, which keeps what it remembers from task to task."""
+    return Encoder(tokenizer)
 
 
 def write_token_files(
@@ -96,7 +142,7 @@ def write_token_files(
     width = max(end_id, Tokenizer.from_str(definition).get_vocab_size() - 1).bit_length()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, numbers = Encoder(definition), TaskContext.get().partitionId(), itertools.count()
+        encoder, part, numbers = _encoder(definition), TaskContext.get().partitionId(), itertools.count()
         ids: list = []
         parts: list[np.ndarray] = []
         held = 0
@@ -109,9 +155,8 @@ def write_token_files(
             }
             return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(row.values(), types)], list(row))
 
-        for chunk in textbuf.chunks(batches, "text"):
-            texts = encoder(chunk.column("text").cast(pa.binary()).to_pylist())
-            for doc_id, tokens in zip(chunk.column("doc_id").to_pylist(), texts):
+        for chunk in textbuf.chunks(batches, "text", _CHUNK_BYTES):
+            for doc_id, tokens in zip(chunk.column("doc_id").to_pylist(), encoder(chunk.column("text"))):
                 tokens = np.append(tokens, np.uint32(end_id))
                 if parts and held + len(tokens) > shard_tokens:
                     yield shard()

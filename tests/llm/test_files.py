@@ -7,6 +7,7 @@ import tempfile
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from countwise.llm import chat, token_files, warc
@@ -36,6 +37,32 @@ def test_token_files(spark, docs, texts):
         start += len(ids)
 
 
+def test_words_are_encoded_once_whatever_surrounds_them():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encode = token_files.Encoder(file.read())
+    asked, piece_ids = [], encode.known.encode
+    encode.known.encode = lambda piece: asked.append(piece.decode()) or piece_ids(piece)
+    # made-up texts: symbols on all sides, special strings, apostrophes, accents in two forms, other scripts and spaces
+    texts = ["Straße-ÉTÉ", "(straße) \"Été-straße\"", "", " ", "STRAßE,"]
+    odd = ["It's <|endoftext|> <|EndOfText|> a<b", "E\u0301te\u0301 É\u0301", "Ж-ж 中文。x", "a\u00a0b\x1cC 12.5%", "×÷ÿŸ ÞþÐ", "x" * 99 + "-y", "\n"]
+    for some in (texts, odd, [""], texts + odd):
+        want = [encode.tokenizer.encode(text, add_special_tokens=False).ids for text in some]
+        assert [ids.tolist() for ids in encode(pa.array(some))] == want
+        if some is texts:
+            assert sorted(asked) == sorted(["straße", "-", "été", "(", ")", '"', ","])
+
+
+def test_pieces_not_asked_for_lately_are_forgotten():
+    asked = []
+    known = token_files.Remembered(lambda piece: asked.append(piece) or [len(piece)])
+    for piece in (b"a", b"b", b"a", b"c" * 1000):
+        assert known[piece] == len(piece).to_bytes(4, "little")
+    known.forget(bound=1)
+    assert known[b"a"] and known[b"d"] and len(known) == 2 and asked == [b"a", b"b", b"c" * 1000, b"d"]
+    known.forget(bound=1)
+    assert known[b"a"] and known[b"b"] and asked[4:] == [b"b"]
+
+
 @pytest.mark.parametrize("split", ["128m", "20k"])
 def test_archives_with_magics_in_payloads(spark, split):
     # a made-up record inside payloads, which must not be taken for one
