word_pair_association: count the totals of tokens from the lines

Symptom: the query shuffled 849 MB for 0.04 GB of lines.
Evidence: the plan counted and shuffled all pairs of neighbouring words four times: for the pairs, for the totals of first and of second words, and for the number of all pairs. Each copy had other null filters, so Spark could not reuse the exchange.
Fix: the totals and the number of pairs are counted from the lines, which sends one row per word and task. Only the pairs themselves are still shuffled as pairs.
Effect: at 1 GB of input CPU 1264 -> 858 s, shuffle 5.85 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 1.67 GB, longest task 31 -> 21 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 5747 -> 3966 s, shuffle 28.79 -> 10.40 GB, spill 0.00 -> 0.00 GB, read 10.05 -> 10.05 GB, longest task 45 -> 40 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1085 -> 822 s, shuffle 5.85 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 1.67 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 from countwise.functions.text import tokens
 
 
+def _paired_lines(df: DataFrame, line_col: str) -> DataFrame:
+    """Of every line with a pair: the first and the second tokens of its pairs, in order."""
+    words = df.select(tokens(line_col).alias("words")).where(F.size("words") > 1)
+    place = lambda start: F.slice("words", F.lit(start), F.size("words") - 1)
+    return words.select(place(1).alias("first"), place(2).alias("second"))
+
+
 def pair_counts(df: DataFrame, line_col: str = "line") -> DataFrame:
     """``first, second, count`` of every pair of neighbouring tokens of a line, in order."""
-    words = df.select(tokens(line_col).alias("words")).where(F.size("words") > 1)
-    pairs = F.arrays_zip(
-        F.slice("words", F.lit(1), F.size("words") - 1).alias("first"), F.slice("words", F.lit(2), F.size("words") - 1).alias("second")
-    )
-    return words.select(F.inline(pairs)).groupBy("first", "second").agg(F.count(F.lit(1)).alias("count"))
+    pairs = _paired_lines(df, line_col).select(F.inline(F.arrays_zip("first", "second")))
+    return pairs.groupBy("first", "second").agg(F.count(F.lit(1)).alias("count"))
 
 
 def _cell(seen: Column, expected: Column, excess: Column) -> Column:
@@ -33,12 +37,13 @@ def pair_association(df: DataFrame, line_col: str = "line") -> DataFrame:
     place.  The score is the log-likelihood ratio of the pair against independent
     tokens, negative for pairs rarer than chance.  Null lines have no pairs.
 
-    Pairs are added up inside each task first, and both token totals come from the added-up
-    pairs, so a token found in a third of all pairs sends one row per different neighbour.
+    Pairs are added up inside each task first, so a token found in a third of all pairs sends
+    one row per different neighbour.  Both token totals are counted from the lines: that sends
+    one row per token and task, where taking them from the pairs would shuffle all pairs again.
     """
-    counts = pair_counts(df, line_col)
-    total = counts.select(F.sum("count").cast("double").alias("total")).scalar()
-    by = lambda place: counts.groupBy(place).agg(F.sum("count").alias(f"{place}_count"))
+    counts, lines = pair_counts(df, line_col), _paired_lines(df, line_col)
+    total = lines.select(F.sum(F.size("first")).cast("double").alias("total")).scalar()
+    by = lambda place: lines.select(F.explode(place).alias(place)).groupBy(place).agg(F.count(F.lit(1)).alias(f"{place}_count"))
     rows = counts.join(by("first"), "first").join(by("second"), "second").withColumn("total", total)
     both, first, second, n = (F.col(c).cast("double") for c in ("count", "first_count", "second_count", "total"))
     rest_first, rest_second = n - first, n - second

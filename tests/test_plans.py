@@ -51,6 +51,11 @@ def test_word_count_aggregates_partially(spark, sf_small):
     assert "partial_count" in physical
 
 
+def test_pairs_of_words_are_shuffled_for_counting_once(spark, sf_small):
+    physical = plan(text.word_pair_association(spark, sf_small))
+    assert len(re.findall(r"Exchange hashpartitioning\(first#\d+, second#\d+", physical)) == 1, physical
+
+
 def exchange_inputs(df) -> list[str]:
     """The input column lists of every exchange in the formatted plan."""
     jvm = df.sparkSession.sparkContext._jvm

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from countwise.functions.text import split_fields, tokens
-from countwise.operators import counting, sketches
+from countwise.operators import counting, phrases, sketches
 from countwise.plans import text
 from countwise.sources.text import read_lines
 from tests.compare import assert_same_rows
@@ -77,6 +77,13 @@ def test_plans_match_sql(spark, odd_dir, name):
     assert_same_rows(getattr(text, name)(spark, odd_dir), getattr(text, name.upper() + "_SQL"), odd_dir)
 
 
+def test_pair_totals_count_repeated_lines_and_skip_lines_without_pairs(spark):
+    lines = spark.createDataFrame([(line,) for line in ("a b a", "a b a", "a", "", "  ", None, " a", "b  ")], "line string")
+    got = sorted(tuple(r)[:5] for r in phrases.pair_association(lines).collect())
+    assert got == [("", "a", 1, 1, 3), ("a", "b", 2, 2, 2), ("b", "a", 2, 2, 3)]
+    assert phrases.pair_association(lines.where("line IS NULL")).collect() == []
+
+
 def test_rank_is_gapless_across_partitions(spark, sf_small):
     counts = counting.word_count(text.corpus_lines(spark, sf_small))
     for parts in (1, 5, 16):
