@@ -22,6 +22,7 @@ from countwise.streaming.runner import BATCH_COLUMN
 INTERVAL = 10
 WINDOW = 30
 HISTORY = 3600
+SPAN = 2 * HISTORY
 _COUNTS = "batch_start timestamp, batch_end timestamp, word string, count bigint"
 
 
@@ -30,17 +31,29 @@ def interval_counts(df: DataFrame, time_col: str = "received_at", delay: str | N
     return wc.batch_word_counts(df, time_col, f"{INTERVAL} seconds", delay)
 
 
-def _with_history(rows: DataFrame, *keys: str) -> DataFrame:
-    """Add ``before``: the sum of ``fresh`` over the hour before each row's ``at``.
+def _windows(counts: DataFrame, *keys: str) -> DataFrame:
+    """``at, count, before`` of each key and 30-second window that has it: the sums of its intervals and of the hour before.
 
-    Rows go to their own hour and, as history, to the next, so the rows of a key never
-    meet in one task for more than two hours.
+    ``counts`` has ``start`` and ``count`` per key and interval.  Rows go to their own span of two hours
+    and, in its last hour, to the next one too, so the rows of a key never meet in one task for more than three hours.
     """
-    hour = F.floor(F.col("at") / HISTORY)
-    spread = rows.withColumn("hour", F.explode(F.array(hour, hour + 1)))
-    past = Window.partitionBy(*keys, "hour").orderBy("at").rangeBetween(-HISTORY, -1)
-    summed = spread.withColumn("before", F.coalesce(F.sum("fresh").over(past), F.lit(0)))
-    return summed.where(F.col("hour") == hour).drop("hour", "fresh")
+    span = lambda seconds: F.floor(seconds / SPAN)
+    start, last = F.col("start"), WINDOW - INTERVAL
+    spread = counts.withColumn("span", F.explode(F.array_distinct(F.array(span(start - last), span(start + HISTORY)))))
+    near = Window.partitionBy(*keys, "span").orderBy("start")
+    # as differences of running sums, since a moving frame would be added up anew for every row
+    until = lambda end: F.coalesce(F.sum("count").over(near.rangeBetween(Window.unboundedPreceding, end)), F.lit(0))
+    total = lambda first, end: until(end) - until(first - 1)
+    # the three windows that hold an interval
+    windows = F.array(*(
+        F.struct((start - step).alias("at"), total(-step, last - step).alias("count"), total(-step - HISTORY, -step - 1).alias("before"))
+        for step in range(0, WINDOW, INTERVAL)
+    ))
+    summed = spread.select(*keys, "span", F.lag("start").over(near).alias("previous"), windows.alias("windows"))
+    found = summed.select(*keys, "span", "previous", F.inline("windows"))
+    # windows that start by the previous interval come with that one
+    new = F.col("previous").isNull() | (F.col("at") > F.col("previous"))
+    return found.where(new & (span(F.col("at")) == F.col("span"))).select(*keys, "at", "count", "before")
 
 
 def find_bursts(counts: DataFrame, least: float = 3.0) -> DataFrame:
@@ -51,15 +64,11 @@ def find_bursts(counts: DataFrame, least: float = 3.0) -> DataFrame:
     -log10 of the chance that a Poisson variable with that mean is as high as ``count``; rows
     above ``least`` are returned: ``window_start, window_end, word, count, expected, surprise``.
     """
-    start = F.unix_seconds("batch_start")
-    steps = F.explode(F.array(*(F.lit(s) for s in range(0, WINDOW, INTERVAL)))).alias("step")
-    rows = counts.select("word", "count", start.alias("start"), steps).select(
-        "word", (F.col("start") - F.col("step")).alias("at"), "count", F.when(F.col("step") == 0, F.col("count")).otherwise(0).alias("fresh")
-    )
-    sums = [F.sum("count").alias("count"), F.sum("fresh").alias("fresh")]
-    words = _with_history(rows.groupBy("word", "at").agg(*sums), "word")
+    intervals = counts.select("word", F.unix_seconds("batch_start").alias("start"), "count")
+    words = _windows(intervals, "word")
     # one row per interval
-    totals = _with_history(rows.groupBy("at").agg(*sums)).select("at", F.col("count").alias("all"), F.col("before").alias("all_before"))
+    totals = _windows(intervals.groupBy("start").agg(F.sum("count").alias("count")))
+    totals = totals.select("at", F.col("count").alias("all"), F.col("before").alias("all_before"))
     judged = words.join(totals, "at").withColumn("expected", F.col("all") * (F.col("before") + 1) / (F.col("all_before") + 1))
     surprise = -poisson_log_tail("count", "expected") / math.log(10)
     # Below the mean nothing is surprising.  A tail is at least as likely as its first term, which

@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+import random
 import tempfile
 from collections import Counter
 
@@ -352,6 +353,33 @@ def test_tails_are_added_up_for_rare_counts_only(spark, monkeypatch):
     assert 0 < added.value < 10
 
 
+def test_burst_windows_add_up_their_intervals_and_the_hour_before(spark):
+    draw, border = random.Random(5), bursts.SPAN
+    # made-up counts with gaps around the border of two spans, and a day later; some rows come twice, one has no time
+    starts = [*range(border - 4200, border + 4200, 10), border + 86400]
+    rows = [(start, word, draw.randint(1, 9)) for start in starts for word in "abc" if draw.random() < 0.2] + [(border + 86400, "a", 1)]
+    rows += rows[::50]
+    counts = spark.createDataFrame([*rows, (None, "a", 5)], "start long, word string, count long").selectExpr(
+        "timestamp_seconds(start) AS batch_start", "timestamp_seconds(start + 10) AS batch_end", "word", "count"
+    )
+    expected = {}
+    for at, word in {(start - step, word) for start, word, _ in rows for step in (0, 10, 20)}:
+        total = lambda first, end, words: sum(n for start, w, n in rows if first <= start < end and w in words)
+        count, mean = total(at, at + 30, word), total(at, at + 30, "abc") * (total(at - 3600, at, word) + 1) / (total(at - 3600, at, "abc") + 1)
+        if count > mean:
+            expected[at, word] = (count, pytest.approx(mean))
+    found = bursts.find_bursts(counts, least=0.0).selectExpr("unix_seconds(window_start) AS at", "word", "count", "expected").collect()
+    assert len(found) == len(expected) and {(r.at, r.word): (r["count"], r.expected) for r in found} == expected
+
+
+def test_counts_of_words_are_shuffled_once_for_their_windows(spark):
+    counts = spark.range(9).selectExpr(
+        "timestamp_seconds(id * 10) AS batch_start", "timestamp_seconds(id * 10 + 10) AS batch_end", "string(id % 3) AS word", "id AS count"
+    )
+    plan = bursts.find_bursts(counts)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(word#") == 1, plan
+
+
 def test_bursts_are_found_once_over_many_files_and_a_stop(spark, monkeypatch):
     folder = tempfile.mkdtemp(prefix="bursts-")
     # made-up lines: two hours of the same words, with a surge of one of them
