@@ -272,6 +272,11 @@ def _unpacked(parts: list[bytes], kind: type) -> np.ndarray:
     return np.concatenate([np.zeros(0, kind), *(np.frombuffer(part, np.uint8).reshape(size, -1).T.copy().view(kind)[:, 0] for part in parts)])
 
 
+def _pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each pair of tokens."""
+    return textbuf.gram_hashes(np.stack([first, second], axis=1).ravel(), 2, np.arange(0, 2 * len(first), 2))
+
+
 class _Piece:
     """The tokens of some texts, and their pairs that have no weight in the model."""
 
@@ -286,8 +291,7 @@ class _Piece:
         first[self.borders[:-1]] = self.before[0]
         self.gains = model.gains_of(self.before, self.places)
         self.at = np.flatnonzero(self.gains == 0)
-        pairs = textbuf.gram_hashes(np.stack([first[self.at], tokens[self.at]], axis=1).ravel(), 2, np.arange(0, 2 * len(self.at), 2))
-        pairs, example, self.which = np.unique(pairs, return_index=True, return_inverse=True)
+        pairs, example, self.which = np.unique(_pair_hashes(first[self.at], tokens[self.at]), return_index=True, return_inverse=True)
         learned = np.repeat(row["learned"], row["lengths"])[self.at]
         counts = np.bincount(self.which, learned, len(pairs)).astype(np.uint32)
         first, rare = first[self.at][example], self.before[self.at][example] < 0
@@ -295,7 +299,8 @@ class _Piece:
         part = (np.where(rare, textbuf.mix(first), pairs) % np.uint64(parts)).astype(np.int64)
         self.order = np.argsort(part, kind="stable")
         self.parts, self.starts = np.unique(part[self.order], return_index=True)
-        self.asked = [values[self.order] for values in (pairs, first, counts)]
+        # both tokens instead of the pair's hash, since the places of frequent tokens take three bytes
+        self.asked = [values[self.order] for values in (first, tokens[self.at][example], counts)]
 
     def spread(self, answers: list[bytes]) -> np.ndarray:
         """The answers of all parts, in their order, at every token; 0 where nothing was asked."""
@@ -343,17 +348,20 @@ def _count_other_pairs(pieces: DataFrame, shared: Broadcast, parts: int, frequen
             if len(piece.parts):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(piece.parts), pa.array([row["piece"]] * len(piece.parts)), *map(pa.array, cut)],
-                    ["part", "piece", "pairs", "first", "counts"],
+                    ["part", "piece", "first", "second", "counts"],
                 )
 
     def answer(group: pa.Table) -> pa.Table:
         read = lambda name, kind: _unpacked(group.column(name).to_pylist(), kind)
-        pairs, example, which = np.unique(read("pairs", np.uint64), return_index=True, return_inverse=True)
+        # piece by piece, so that the tokens of all pairs are never in memory together
+        tokens = ([_unpacked([value.as_py()], np.uint64) for value in row] for row in zip(group.column("first"), group.column("second")))
+        pairs = np.concatenate([_pair_hashes(first, second) for first, second in tokens])
+        pairs, example, which = np.unique(pairs, return_index=True, return_inverse=True)
         counts = np.bincount(which, read("counts", np.uint32))
         first, owner = np.unique(read("first", np.uint64)[example], return_inverse=True)
         totals, followers = np.bincount(owner, counts), np.bincount(owner, counts > 0)
         known = first < frequent
-        ends = np.cumsum([len(pairs) // 8 for pairs in group.column("pairs").to_pylist()])[:-1]
+        ends = np.cumsum([len(asked) // 8 for asked in group.column("first").to_pylist()])[:-1]
         cut = lambda values: [_packed(part) for part in np.split(values.astype(np.uint32), ends)]
         rare = lambda values: cut(np.where(known, 0, values)[owner][which])
         last = lambda values: [_packed(values[known].astype(np.uint32))]
@@ -363,7 +371,7 @@ def _count_other_pairs(pieces: DataFrame, shared: Broadcast, parts: int, frequen
             "counts": [*cut(counts[which]), b""], "totals": rare(totals) + last(first), "followers": rare(followers) + last(followers),
         })
 
-    asked = pieces.mapInArrow(ask, "part bigint, piece bigint, pairs binary, first binary, counts binary")
+    asked = pieces.mapInArrow(ask, "part bigint, piece bigint, first binary, second binary, counts binary")
     return asked.groupBy("part").applyInArrow(answer, "piece bigint, part bigint, counts binary, totals binary, followers binary")
 
 

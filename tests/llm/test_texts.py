@@ -197,6 +197,16 @@ def test_language_model(docs, no_docs, texts):
     assert language_model.score_texts(no_docs, F.lit(True)).count() == 0
 
 
+def test_language_model_asks_for_pairs_by_short_numbers(spark):
+    # made-up texts, one of them empty
+    docs = spark.createDataFrame([(1, True, "a b c a c b"), (2, True, ""), (3, False, "c c a")], "doc_id long, learned boolean, text string").coalesce(1)
+    model = language_model.fit_model(docs, language_model.count_tokens(docs), classes=2, lexicon_size=10, pair_limit=0)
+    row = language_model._pieces(docs, language_model._shared(docs, model)).first().asDict()
+    first, second, counts = language_model._Piece(row, model, 1).asked
+    assert max(first.max(), second.max()) < len(model.lexicon.tokens) == 4
+    assert len(set(zip(first.tolist(), second.tolist()))) == len(first) == 11 and counts.sum() == 8
+
+
 def test_language_model_knows_what_follows_rare_tokens(spark):
     made = [f"left{i} right{i}" for i in range(40)] * 25 + [f"left{i} right{(i + 1) % 40}" for i in range(40)]
     docs = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
